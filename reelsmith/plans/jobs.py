@@ -15,8 +15,11 @@ from ..functions import text as TX
 from ..operators import dedup, enrichment, genres
 from ..operators.ratings import remap_ids
 from ..sources import feeds
+from ..sources import snapshots as S
 from . import reports
 from .catalogue import MovieLoad
+from .delta import MovieDelta, RatingDelta
+from .full_load import LoadRun, apply_removals, full_refresh
 from .rating_load import RatingLoad
 
 
@@ -364,3 +367,82 @@ def approx_heavy_movies(spark: SparkSession, folder: str) -> DataFrame:
 def approx_median_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
     m, r = _published(spark, folder)
     return reports.approx_median_rating_by_year(m.movies, r.ratings)
+
+
+# ---------------------------------------------------------------- publishing jobs
+
+def _full_refresh(spark: SparkSession, folder: str) -> LoadRun:
+    return full_refresh(spark, movies_raw(spark, folder), ratings_raw(spark, folder),
+                        lookup_responses(spark, folder), S.shared_root(spark))
+
+
+def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and publish all five tables; return the load counters."""
+    return _full_refresh(spark, folder).counters
+
+
+def load_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Every skipped, warned or rejected row of a full load."""
+    return _full_refresh(spark, folder).issues
+
+
+def issue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues of a full load counted by source, level and reason."""
+    return _full_refresh(spark, folder).issues.groupBy("source", "level", "reason").agg(
+        F.count(F.lit(1)).alias("issue_count"))
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, uniqueness, required-value and reference checks of the loaded tables."""
+    return _full_refresh(spark, folder).audit
+
+
+def scan_tables_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a load, open the latest snapshot as SQL views and run an ad hoc query on it."""
+    _full_refresh(spark, folder)
+    S.open_tables(spark, S.shared_root(spark))
+    return spark.sql(
+        """
+        SELECT g.name AS genre, ROUND(AVG(r.rating), 3) AS avg_rating, COUNT(*) AS rating_count,
+               COUNT(DISTINCT r.user_id) AS raters
+        FROM ratings r
+        JOIN movie_genres mg ON mg.movie_id = r.movie_id
+        JOIN genres g ON g.genre_id = mg.genre_id
+        JOIN users u ON u.user_id = r.user_id
+        JOIN movies m ON m.movie_id = r.movie_id
+        GROUP BY g.name
+        """
+    )
+
+
+def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the removal requests to a fresh load; return per-table row counts."""
+    run = _full_refresh(spark, folder)
+    requests = feeds.read_removals(spark, table_path(folder, "removal_requests"))
+    return apply_removals(spark, run.folder, requests, S.shared_root(spark))[1]
+
+
+def _movie_delta(spark: SparkSession, folder: str, enriched: bool = True) -> MovieDelta:
+    responses = lookup_responses(spark, folder) if enriched else None
+    base = MovieLoad(movies_raw(spark, folder), responses)
+    incoming = MovieLoad(feeds.read_movies(spark, table_path(folder, "movies_delta")), responses)
+    return MovieDelta(base, incoming)
+
+
+def movie_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue after applying the later movie file."""
+    return _movie_delta(spark, folder).movies
+
+
+def movie_delta_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies the later movie file adds or changes, with old and new title."""
+    return _movie_delta(spark, folder).changes()
+
+
+def rating_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings after merging the later rating file."""
+    md = _movie_delta(spark, folder, enriched=False)
+    base = RatingLoad(ratings_raw(spark, folder), md.base.movies.select("movie_id"), md.base.duplicate_map)
+    incoming = RatingLoad(feeds.read_ratings(spark, table_path(folder, "ratings_delta")),
+                          md.movies.select("movie_id"), md.duplicate_map)
+    return RatingDelta(base, incoming).ratings
