@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Rows of a narrow (id-sized) table that may be broadcast to every executor.
 # Two million 8-16 byte rows build a hash relation of well under 100 MB.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -16,6 +18,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The result survives the loss of executors, and counting it does not rerun the
     plan that produced it.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

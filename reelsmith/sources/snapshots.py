@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import checkpoint_root
+
 MARKER = "_PUBLISHED"
 TABLE_NAMES = ("movies", "genres", "movie_genres", "users", "ratings")
 
@@ -26,12 +28,7 @@ def shared_root(spark: SparkSession, subfolder: str = "reelsmith") -> str:
     The cluster names that folder in ``spark.checkpoint.dir``; a SparkContext
     checkpoint folder set at runtime is the fallback.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it names the shared folder for tables")
-    return f"{base.rstrip('/')}/{subfolder}"
+    return f"{checkpoint_root(spark)}/{subfolder}"
 
 
 def new_run_id() -> str:
