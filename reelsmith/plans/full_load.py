@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import metadata as M
 from ..operators import ratings as R
+from ..operators.joins import materialize
 from ..operators.tables import check_constraints, delete_cascade
 from ..sources import snapshots as S
 from .catalogue import MovieLoad
@@ -73,29 +74,10 @@ def rating_issues(r: RatingLoad, source: str = "ratings_raw") -> DataFrame:
     )
 
 
-def movie_counters(m: MovieLoad) -> DataFrame:
-    """movies_total, movies_ok, movies_err, genre_links_ok, genre_links_err."""
-    raw = m.raw.agg(
-        F.count(F.lit(1)).alias("movies_total"),
-        F.count_if(F.col("movieId").isNull() | F.col("title").isNull()).alias("movies_err"),
-    )
-    kept = m.kept.agg(F.count(F.lit(1)).alias("movies_ok"))
-    links = m.tokens.agg(F.count(F.lit(1)).alias("genre_links_ok"))
-    return raw.crossJoin(kept).crossJoin(links).withColumn(
-        "genre_links_err", F.lit(0).cast("bigint")
-    )
-
-
 COUNTER_ORDER = ["movies_total", "movies_ok", "movies_err", "genre_links_ok", "genre_links_err",
                  "ratings_total", "ratings_ok", "ratings_err", "users_ok", "users_err"]
 
 
-def counters_table(movie_side: DataFrame, rating_side: DataFrame) -> DataFrame:
-    """(metric, value) rows from the two one-row counter frames."""
-    wide = movie_side.crossJoin(rating_side)
-    return wide.unpivot([], [F.col(c).cast("bigint") for c in COUNTER_ORDER], "metric", "value")
-
-
 def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
     tables = {n: S.read_table(spark, folder, n) for n in S.TABLE_NAMES}
     return check_constraints(tables)
@@ -109,11 +91,53 @@ def gate(audit: DataFrame) -> None:
             f"{r.table_name}.{r.rule}={r.violations}" for r in bad))
 
 
+def load_counters(spark: SparkSession, m: MovieLoad, ratings_raw: DataFrame, issues: DataFrame) -> DataFrame:
+    """The ten load counters, from row counts and the (small) issue table.
+
+    The rating feed is only counted, which Parquet answers from file footers, so the
+    counters cost no extra pass over the largest input.
+    """
+    per_reason = {
+        (r.source, r.reason, r.missing_id): r.n
+        for r in issues.groupBy(
+            "source", "reason",
+            (F.col("user_id").isNull() | F.col("movie_id").isNull()).alias("missing_id"),
+        ).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+
+    def issues_of(source, reason=None, missing_id=None):
+        return sum(n for (s, r, mi), n in per_reason.items()
+                   if s == source and (reason is None or r == reason)
+                   and (missing_id is None or mi == missing_id))
+
+    movies_total = m.raw.count()
+    movies_err = issues_of("movies_raw", "invalid_movie")
+    ratings_total = ratings_raw.count()
+    ratings_err = issues_of("ratings_raw")
+    values = {
+        "movies_total": movies_total,
+        "movies_ok": movies_total - movies_err - issues_of("movies_raw", "duplicate"),
+        "movies_err": movies_err,
+        "genre_links_ok": m.tokens.count(),
+        "genre_links_err": 0,
+        "ratings_total": ratings_total,
+        "ratings_ok": ratings_total - ratings_err,
+        "ratings_err": ratings_err,
+        "users_ok": ratings_total - issues_of("ratings_raw", "invalid_rating", True)
+        - issues_of("ratings_raw", "orphan_rating"),
+        "users_err": 0,
+    }
+    return spark.createDataFrame([(k, values[k]) for k in COUNTER_ORDER], "metric string, value bigint")
+
+
 def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame,
                  responses: DataFrame | None, root: str, run_id: str | None = None) -> LoadRun:
     """Rebuild the five tables from the feeds and publish them as a new snapshot."""
     folder = S.snapshot_path(root, run_id or S.new_run_id())
     m = MovieLoad(movies_raw, responses)
+    # The keyed and enriched movie rows feed six outputs; compute them once.
+    m.tagged = materialize(m.tagged)
+    m.enriched = materialize(m.enriched)
     S.write_table(m.movies, folder, "movies")
     S.write_table(m.genre_table, folder, "genres")
     S.write_table(m.movie_genres, folder, "movie_genres")
@@ -123,16 +147,17 @@ def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFr
     mapping = S.read_table(spark, folder, "duplicate_map")
     r = RatingLoad(ratings_raw, movies.select("movie_id"), mapping)
     S.write_table(r.ratings, folder, "ratings")
-    S.write_table(r.users, folder, "users")
+    # Every accepted line leaves a pair in ratings, so its users are the accepted users.
+    S.write_table(S.read_table(spark, folder, "ratings").select("user_id").distinct(), folder, "users")
     S.write_table(movie_issues(m).unionByName(rating_issues(r)), folder, "issues")
-    S.write_table(counters_table(movie_counters(m), r.counters()), folder, "counters")
+    issues = S.read_table(spark, folder, "issues")
+    S.write_table(load_counters(spark, m, ratings_raw, issues), folder, "counters")
 
     S.write_table(audit_tables(spark, folder), folder, "audit")
     audit = S.read_table(spark, folder, "audit")
     gate(audit)
     S.publish(spark, folder)
-    return LoadRun(folder, S.read_table(spark, folder, "counters"), audit,
-                   S.read_table(spark, folder, "issues"))
+    return LoadRun(folder, S.read_table(spark, folder, "counters"), audit, issues)
 
 
 def apply_removals(spark: SparkSession, source_folder: str, requests: DataFrame, root: str,
