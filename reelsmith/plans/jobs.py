@@ -16,6 +16,7 @@ from ..operators import dedup, enrichment, genres
 from ..operators.ratings import remap_ids
 from ..sources import feeds
 from ..sources import snapshots as S
+from ..streaming import ingest
 from . import reports
 from .catalogue import MovieLoad
 from .delta import MovieDelta, RatingDelta
@@ -446,3 +447,28 @@ def rating_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
     incoming = RatingLoad(feeds.read_ratings(spark, table_path(folder, "ratings_delta")),
                           md.movies.select("movie_id"), md.duplicate_map)
     return RatingDelta(base, incoming).ratings
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+def _stream_state(spark: SparkSession, name: str) -> str:
+    return f"{S.shared_root(spark)}/streams/{name}-{S.new_run_id()}"
+
+
+def rating_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the rating feed as a stream against the loaded catalogue; return the ratings table."""
+    m = movie_load(spark, folder, enriched=False)
+    state = _stream_state(spark, "ratings")
+    query = ingest.start_rating_ingest(spark, folder, state, m.movies, m.duplicate_map,
+                                       pattern="ratings_raw.parquet")
+    query.awaitTermination()
+    return ingest.current_ratings(spark, state)
+
+
+def movie_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the movie feed as a stream, enriched from saved responses; return the movies table."""
+    state = _stream_state(spark, "movies")
+    query = ingest.start_movie_ingest(spark, folder, state, lookup_responses(spark, folder),
+                                      pattern="movies_raw.parquet")
+    query.awaitTermination()
+    return ingest.current_movies(spark, state)

@@ -272,6 +272,8 @@ FINAL = {
     "remap_collisions": """SELECT user_id, movie_id, list_sort(list(DISTINCT sent_movie_id)) AS sent_ids,
         count(*) AS lines FROM r_acc GROUP BY user_id, movie_id HAVING count(DISTINCT sent_movie_id) >= 2""",
     "rating_load": "SELECT * FROM t_ratings",
+    "rating_stream_ingest": "SELECT * FROM t_ratings",
+    "movie_stream_ingest": "SELECT * FROM t_movies",
     "user_dimension": "SELECT user_id FROM t_users",
     "load_issues": "SELECT source, seq, level, reason, movie_id, user_id FROM load_issues",
     "issue_summary": """SELECT source, level, reason, count(*) AS issue_count FROM load_issues
