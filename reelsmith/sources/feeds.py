@@ -8,8 +8,8 @@ Two layouts are supported:
 
 * Parquet feeds that already carry ``seq``, the position of each line in the file.
 * Raw CSV files, as the upstream exports them.  ``seq`` is then derived from the
-  file order: each split's rows are numbered from its byte offset, so the result
-  is unique and ordered without a global sort or a single-task window.
+  file order: each split's rows are numbered after the rows of earlier splits, so
+  the result is unique and ordered without a global sort of the rows.
 """
 
 from __future__ import annotations
@@ -46,18 +46,20 @@ def read_removals(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_feed(spark, path, schemas.REMOVAL_REQUESTS)
 
 
-def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: str) -> DataFrame:
+def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: str,
+                  multi_line: bool = False) -> DataFrame:
     """Read CSV text as strings by header name and number the lines in file order.
 
     The position of a line is its split's first-line number plus its rank within the
     split.  Rows are staged once to ``staging`` so that the numbering is computed on
     one fixed scan (monotonically_increasing_id is only stable within one scan).
+    ``multi_line`` allows quoted fields with line breaks; each file is then one split.
     """
     string_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .option("enforceSchema", False)
         .schema(string_schema)
         .csv(path)
@@ -88,9 +90,9 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
     )
 
 
-def read_movies_csv(spark: SparkSession, path: str, staging: str) -> DataFrame:
+def read_movies_csv(spark: SparkSession, path: str, staging: str, multi_line: bool = True) -> DataFrame:
     """Movie CSV (movieId,title,genres) with seq; ids typed, bad ids become null."""
-    df = _csv_with_seq(spark, path, ["movieId", "title", "genres"], staging)
+    df = _csv_with_seq(spark, path, ["movieId", "title", "genres"], staging, multi_line)
     return df.select(
         "seq",
         F.col("movieId").try_cast("bigint").alias("movieId"),
@@ -99,9 +101,9 @@ def read_movies_csv(spark: SparkSession, path: str, staging: str) -> DataFrame:
     )
 
 
-def read_ratings_csv(spark: SparkSession, path: str, staging: str) -> DataFrame:
+def read_ratings_csv(spark: SparkSession, path: str, staging: str, multi_line: bool = False) -> DataFrame:
     """Rating CSV (userId,movieId,rating,timestamp) with seq; bad numbers become null."""
-    df = _csv_with_seq(spark, path, ["userId", "movieId", "rating", "timestamp"], staging)
+    df = _csv_with_seq(spark, path, ["userId", "movieId", "rating", "timestamp"], staging, multi_line)
     return df.select(
         "seq",
         F.col("userId").try_cast("bigint").alias("userId"),
