@@ -75,22 +75,25 @@ def clean_metadata(decoded: DataFrame) -> DataFrame:
 
 
 def request_outcomes(responses: DataFrame) -> DataFrame:
-    """One row per saved request: its counting call's class and cleaned metadata."""
+    """One row per saved request: its counting call's class and cleaned metadata.
+
+    One pass: the latest call per request is classified and, when usable, cleaned,
+    so the body is parsed once and only for the calls that count.
+    """
     latest = classify_responses(latest_response(responses))
-    cleaned = clean_metadata(
-        latest.where(F.col("response_class") == M.OK).select(
-            "response_id",
-            *REQUEST_KEYS,
-            F.col("decoded")["imdbID"].alias("imdb_id"),
-            F.col("decoded")["Director"].alias("director"),
-            F.col("decoded")["Plot"].alias("plot"),
-            F.col("decoded")["BoxOffice"].alias("box_office_text"),
-            F.col("decoded")["Runtime"].alias("runtime_text"),
-        )
-    ).select("response_id", "omdb_imdb_id", "omdb_director", "omdb_plot",
-             "omdb_box_office", "omdb_runtime_minutes")
-    return latest.select("response_id", *REQUEST_KEYS, "response_class").join(
-        cleaned, "response_id", "left"
+    d = F.col("decoded")
+    ok = F.col("response_class") == M.OK
+
+    def when_ok(c):
+        return F.when(ok, c)
+
+    return latest.select(
+        "response_id", *REQUEST_KEYS, "response_class",
+        when_ok(M.null_sentinel(d["imdbID"])).alias("omdb_imdb_id"),
+        when_ok(M.null_sentinel(d["Director"])).alias("omdb_director"),
+        when_ok(M.null_sentinel(d["Plot"])).alias("omdb_plot"),
+        when_ok(M.box_office_dollars(d["BoxOffice"])).alias("omdb_box_office"),
+        when_ok(M.runtime_minutes(d["Runtime"])).alias("omdb_runtime_minutes"),
     )
 
 
