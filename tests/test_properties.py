@@ -66,3 +66,15 @@ def test_report_scan_reads_only_needed_columns(spark, folder):
     m = jobs.movie_load(spark, folder, enriched=False)
     text = reports.top_director(m.movies)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,movieId:bigint,title:string>" in text
+
+
+def test_hot_key_split_gives_the_same_tags(spark, folder):
+    from reelsmith.operators import dedup
+
+    valid, _ = dedup.reject_invalid_movies(jobs.movies_raw(spark, folder))
+    keyed = dedup.with_natural_key(valid)
+    cols = ["seq", "first_seq", "canonical_id"]
+    normal = sorted(spark_rows(dedup.tag_first_lines(keyed).select(*cols)))
+    every_repeat_hot = sorted(spark_rows(dedup.tag_first_lines(keyed, hot_rows=1).select(*cols)))
+    assert normal == every_repeat_hot
+    assert len(normal) == valid.count()
