@@ -14,6 +14,8 @@ Two layouts are supported:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,7 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
     """Read CSV text as strings by header name and number the lines in file order.
 
     The position of a line is its split's first-line number plus its rank within the
-    split.  Rows are staged once to ``staging`` so that the numbering is computed on
+    split.  Rows are staged once under ``staging`` so that the numbering is computed on
     one fixed scan (monotonically_increasing_id is only stable within one scan).
     ``multi_line`` allows quoted fields with line breaks; each file is then one split.
     """
@@ -70,8 +72,9 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
             F.monotonically_increasing_id().alias("_row"),
         )
     )
-    raw.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged_path = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    raw.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     splits = staged.groupBy("_file", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
     )

@@ -52,27 +52,36 @@ def snapshot_path(root: str, run_id: str) -> str:
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> None:
-    """Write one table of a run; a retried run overwrites its own folder only."""
-    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    """Write one table of a run into its new snapshot folder (never over existing data)."""
+    df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly under ``folder`` (none if it does not exist)."""
+    fs, base = _fs(spark, folder)
+    if not fs.exists(base):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()]
+
+
 def publish(spark: SparkSession, folder: str) -> None:
     """Mark a fully written and audited snapshot as readable."""
-    fs, p = _fs(spark, f"{folder}/{MARKER}")
-    fs.create(p, True).close()
+    touch(spark, f"{folder}/{MARKER}")
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest published snapshot folder under ``root``, or None."""
-    fs, base = _fs(spark, f"{root.rstrip('/')}/snapshots")
-    if not fs.exists(base):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()), reverse=True)
-    for name in names:
+    for name in sorted(subfolders(spark, f"{root.rstrip('/')}/snapshots"), reverse=True):
         folder = f"{root.rstrip('/')}/snapshots/{name}"
         if exists(spark, f"{folder}/{MARKER}"):
             return folder

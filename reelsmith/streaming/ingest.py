@@ -2,20 +2,23 @@
 
 Both ingests read a folder of Parquet feed files with Structured Streaming and
 handle each micro-batch with ``foreachBatch``.  A batch never rewrites a table:
-it appends its own rows to logs under ``<state>/<log>/batch_id=<id>``, written in
-overwrite mode, so a batch that is replayed after a crash replaces its own output
-and nothing is applied twice.  Progress (which files each batch read) is kept in
+it writes its own rows into a new folder ``<state>/batches/<id>-<attempt>`` and marks
+it done when complete.  A batch replayed after a crash writes a second, identical
+attempt beside the first; readers take one done attempt per batch, so nothing is
+applied twice and nothing written earlier is removed.  Progress (which files each batch read) is kept in
 the query's checkpoint folder, so a restart continues with the next files and no
 row is lost.  Tables are read from the logs: for every key the row with the
 highest ``seq`` wins, which makes the result independent of batch boundaries and
 of arrival order.
 
-Each batch reads only the state of earlier batches (``batch_id < id``), so a replay
-sees exactly what the first attempt saw.
+Each batch reads only the state of earlier finished batches, so a replay sees
+exactly what the first attempt saw.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,25 +31,43 @@ from ..operators import ratings as R
 from ..operators.joins import bounded_broadcast, null_safe_on
 from ..sources import snapshots as S
 
-BATCH = "batch_id"
+# ---------------------------------------------------------------- log helpers
 
+DONE = "_DONE"
+
+
+def _attempt_folder(state: str, batch_id: int) -> str:
+    """A new folder for one attempt at a batch; a replay writes beside, never over, it."""
+    return f"{state}/batches/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
-# ---------------------------------------------------------------- log helpers
 
-def _write_log(df: DataFrame, state: str, log: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{state}/{log}/{BATCH}={batch_id}")
+def _write_log(df: DataFrame, folder: str, log: str) -> None:
+    df.write.parquet(f"{folder}/{log}")
+
+
+def _finish(spark: SparkSession, folder: str) -> None:
+    """Mark an attempt complete; only complete attempts are ever read."""
+    S.touch(spark, f"{folder}/{DONE}")
+
+
+def finished_batches(spark: SparkSession, state: str, before: int | None = None) -> list[str]:
+    """One complete attempt folder per finished batch (attempts of a batch are identical)."""
+    chosen: dict[int, str] = {}
+    for name in S.subfolders(spark, f"{state}/batches"):
+        batch_id = int(name.split("-")[0])
+        folder = f"{state}/batches/{name}"
+        if (before is None or batch_id < before) and S.exists(spark, f"{folder}/{DONE}"):
+            chosen[batch_id] = min(chosen.get(batch_id, folder), folder)
+    return [chosen[k] for k in sorted(chosen)]
 
 
 def _read_log(spark: SparkSession, state: str, log: str, schema: str,
-              before: int | None = None) -> DataFrame:
-    """Rows of a log, optionally only those of batches before ``before``."""
-    path = f"{state}/{log}"
-    if not S.exists(spark, path):
+              before: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of a log from finished batches (those before ``before``) and ``extra`` folders."""
+    paths = [f"{f}/{log}" for f in (*finished_batches(spark, state, before), *extra)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    return df.drop(BATCH)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _latest_by_seq(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,7 +90,9 @@ ISSUE_LOG = "source string, seq bigint, level string, reason string, movie_id bi
 
 def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFrame,
                  mapping: DataFrame) -> None:
-    """Validate one batch of rating lines and append its winners, users and issues."""
+    """Validate one batch of rating lines and record its winners, users and issues."""
+    spark = batch.sparkSession
+    folder = _attempt_folder(state, batch_id)
     tagged = R.tag_ratings(batch, mapping, movie_ids)
     accepted = tagged.where(F.col("status") == R.ACCEPTED)
     winners = accepted.groupBy("user_id", "movie_id").agg(
@@ -77,8 +100,8 @@ def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFra
         F.max_by("rating", "seq").alias("rating"),
         F.max_by("timestamp", "seq").alias("timestamp"),
     )
-    _write_log(winners, state, "ratings_log", batch_id)
-    _write_log(accepted.select("user_id").distinct(), state, "users_log", batch_id)
+    _write_log(winners, folder, "ratings_log")
+    _write_log(accepted.select("user_id").distinct(), folder, "users_log")
     issues = tagged.where(F.col("status") != R.ACCEPTED).select(
         F.lit("ratings_raw").alias("source"), "seq",
         F.when(F.col("status") == R.ORPHAN, F.lit("SKIP")).otherwise(F.lit("ERROR")).alias("level"),
@@ -86,7 +109,8 @@ def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFra
         .otherwise(F.lit("invalid_rating")).alias("reason"),
         "movie_id", "user_id",
     )
-    _write_log(issues, state, "issues_log", batch_id)
+    _write_log(issues, folder, "issues_log")
+    _finish(spark, folder)
 
 
 def start_rating_ingest(spark: SparkSession, source_folder: str, state: str, movies: DataFrame,
@@ -135,6 +159,7 @@ REQUEST_LOG = ("lookup_title string, lookup_year bigint, response_class string,
 def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFrame | None) -> None:
     """Load one batch of movie lines (in seq order) against the state of earlier batches."""
     spark = batch.sparkSession
+    folder = _attempt_folder(state, batch_id)
     valid, rejected = dedup.reject_invalid_movies(batch)
     keyed = dedup.with_natural_key(valid)
 
@@ -150,8 +175,8 @@ def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFram
     tagged = dedup.tag_first_lines(fresh)
     kept = dedup.kept_lines(tagged)
     new_dups = dedup.duplicate_lines(tagged).select(F.col("movieId").alias("movie_id"), "canonical_id", "seq")
-    _write_log(kept.select("key_title", "key_year", "canonical_id", "first_seq"), state, "keys_log", batch_id)
-    _write_log(old_dups.unionByName(new_dups), state, "dup_log", batch_id)
+    _write_log(kept.select("key_title", "key_year", "canonical_id", "first_seq"), folder, "keys_log")
+    _write_log(old_dups.unionByName(new_dups), folder, "dup_log")
 
     # One lookup per request over all batches: only requests no earlier batch made.
     kept = enrichment.with_request(
@@ -165,14 +190,14 @@ def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFram
         looked_up = enrichment.enrich(new_requests, enrichment.request_outcomes(responses))
     else:
         looked_up = enrichment.enrich(new_requests, None)
-    _write_log(looked_up, state, "requests_log", batch_id)
-    outcomes = _read_log(spark, state, "requests_log", REQUEST_LOG, before=batch_id + 1)
+    _write_log(looked_up, folder, "requests_log")
+    outcomes = _read_log(spark, state, "requests_log", REQUEST_LOG, before=batch_id, extra=(folder,))
     enriched = enrichment.enrich(kept, outcomes if responses is not None else None)
     _write_log(
         enriched.select(
             "seq", F.col("movieId").alias("movie_id"), "title", "release_year",
             decade("release_year").alias("decade"), *schemas.METADATA_COLUMNS),
-        state, "movie_log", batch_id)
+        folder, "movie_log")
 
     # Genre ids never change: unseen names get ids after the highest known one.
     tokens = G.explode_tags(kept)
@@ -180,15 +205,16 @@ def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFram
     start = known.agg(F.coalesce(F.max("genre_id"), F.lit(0))).first()[0] + 1
     unseen = G.first_seen_names(tokens).join(known.select("name"), "name", "left_anti")
     _write_log(G.sequential_ids(unseen, [F.col("first")], "genre_id", start).select("genre_id", "name"),
-               state, "genre_log", batch_id)
-    all_genres = _read_log(spark, state, "genre_log", GENRE_LOG, before=batch_id + 1)
-    _write_log(G.build_bridge(G.resolve_ids(tokens, all_genres)), state, "link_log", batch_id)
+               folder, "genre_log")
+    all_genres = _read_log(spark, state, "genre_log", GENRE_LOG, before=batch_id, extra=(folder,))
+    _write_log(G.build_bridge(G.resolve_ids(tokens, all_genres)), folder, "link_log")
 
     issues = rejected.select(
         F.lit("movies_raw").alias("source"), "seq", F.lit("ERROR").alias("level"),
         F.lit("invalid_movie").alias("reason"), F.col("movieId").alias("movie_id"),
         F.lit(None).cast("bigint").alias("user_id"))
-    _write_log(issues, state, "issues_log", batch_id)
+    _write_log(issues, folder, "issues_log")
+    _finish(spark, folder)
 
 
 def start_movie_ingest(spark: SparkSession, source_folder: str, state: str,

@@ -51,8 +51,7 @@ def test_rating_stream_any_order_and_restart(spark, small, tmp_path):
     assert got == sorted(spark_rows(jobs.rating_load(spark, small)))
     assert sorted(spark_rows(ingest.current_users(spark, state))) == sorted(
         spark_rows(jobs.user_dimension(spark, small)))
-    batches = spark.read.parquet(state + "/ratings_log").select("batch_id").distinct().count()
-    assert batches == 5
+    assert len(ingest.finished_batches(spark, state)) == 5
 
 
 def test_rating_batch_replay_is_idempotent(spark, small, tmp_path):
@@ -61,6 +60,7 @@ def test_rating_batch_replay_is_idempotent(spark, small, tmp_path):
     state = str(tmp_path / "state")
     for _ in range(2):
         ingest.rating_batch(feed, 0, state, m.movies.select("movie_id"), m.duplicate_map)
+    assert len(ingest.finished_batches(spark, state)) == 1
     assert sorted(spark_rows(ingest.current_ratings(spark, state))) == sorted(
         spark_rows(jobs.rating_load(spark, small)))
 
@@ -79,5 +79,5 @@ def test_movie_stream_in_batches(spark, small, tmp_path):
         spark_rows(load.movie_genres))
     assert sorted(spark_rows(ingest.current_duplicate_map(spark, state))) == sorted(
         spark_rows(load.duplicate_map))
-    requests = spark.read.parquet(state + "/requests_log")
+    requests = spark.read.parquet(*[f + "/requests_log" for f in ingest.finished_batches(spark, state)])
     assert requests.count() == requests.select("lookup_title", "lookup_year").distinct().count()
