@@ -50,15 +50,32 @@ def _finish(spark: SparkSession, folder: str) -> None:
     S.touch(spark, f"{folder}/{DONE}")
 
 
+COMPACTED = "_COMPACTED"
+
+
+def _folder_id(name: str) -> int:
+    return int(name.split("-")[0])
+
+
 def finished_batches(spark: SparkSession, state: str, before: int | None = None) -> list[str]:
-    """One complete attempt folder per finished batch (attempts of a batch are identical)."""
+    """Folders to read for the finished batches before ``before``.
+
+    The newest compacted folder stands for every batch up to its id; later batches
+    contribute one done attempt each (attempts of one batch are identical).
+    """
+    names = [n for n in S.subfolders(spark, f"{state}/batches")
+             if before is None or _folder_id(n) < before]
+    done = [n for n in names if S.exists(spark, f"{state}/batches/{n}/{DONE}")]
+    compacted = [n for n in done if S.exists(spark, f"{state}/batches/{n}/{COMPACTED}")]
+    base = max(compacted, key=lambda n: (_folder_id(n), n), default=None)
+    covered = _folder_id(base) if base else -1
     chosen: dict[int, str] = {}
-    for name in S.subfolders(spark, f"{state}/batches"):
-        batch_id = int(name.split("-")[0])
-        folder = f"{state}/batches/{name}"
-        if (before is None or batch_id < before) and S.exists(spark, f"{folder}/{DONE}"):
-            chosen[batch_id] = min(chosen.get(batch_id, folder), folder)
-    return [chosen[k] for k in sorted(chosen)]
+    for n in done:
+        if n in compacted or _folder_id(n) <= covered:
+            continue
+        chosen[_folder_id(n)] = min(chosen.get(_folder_id(n), n), n)
+    folders = ([base] if base else []) + [chosen[k] for k in sorted(chosen)]
+    return [f"{state}/batches/{n}" for n in folders]
 
 
 def _read_log(spark: SparkSession, state: str, log: str, schema: str,
@@ -89,7 +106,7 @@ ISSUE_LOG = "source string, seq bigint, level string, reason string, movie_id bi
 
 
 def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFrame,
-                 mapping: DataFrame) -> None:
+                 mapping: DataFrame, compact_every: int = 0) -> None:
     """Validate one batch of rating lines and record its winners, users and issues."""
     spark = batch.sparkSession
     folder = _attempt_folder(state, batch_id)
@@ -111,17 +128,23 @@ def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFra
     )
     _write_log(issues, folder, "issues_log")
     _finish(spark, folder)
+    if _compact_due(batch_id, compact_every):
+        compact(spark, state, batch_id, RATING_LOGS)
 
 
 def start_rating_ingest(spark: SparkSession, source_folder: str, state: str, movies: DataFrame,
                         mapping: DataFrame, pattern: str | None = None, files_per_batch: int = 1,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the rating stream; ``movies`` and ``mapping`` are fixed inputs."""
+                        available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Start (or resume) the rating stream; ``movies`` and ``mapping`` are fixed inputs.
+
+    Every ``compact_every`` batches the finished batches are compacted (0 turns it off).
+    """
     movie_ids = bounded_broadcast(movies.select("movie_id"))
     fixed_map = bounded_broadcast(mapping.select("movie_id", "canonical_id"))
     writer = (
         _stream(spark, source_folder, pattern, schemas.RATINGS_FEED, files_per_batch)
-        .writeStream.foreachBatch(lambda df, bid: rating_batch(df, bid, state, movie_ids, fixed_map))
+        .writeStream.foreachBatch(
+            lambda df, bid: rating_batch(df, bid, state, movie_ids, fixed_map, compact_every))
         .option("checkpointLocation", f"{state}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -156,7 +179,8 @@ REQUEST_LOG = ("lookup_title string, lookup_year bigint, response_class string,
                "omdb_director string, omdb_plot string, omdb_box_office bigint, omdb_runtime_minutes bigint")
 
 
-def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFrame | None) -> None:
+def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFrame | None,
+                compact_every: int = 0) -> None:
     """Load one batch of movie lines (in seq order) against the state of earlier batches."""
     spark = batch.sparkSession
     folder = _attempt_folder(state, batch_id)
@@ -215,15 +239,21 @@ def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFram
         F.lit(None).cast("bigint").alias("user_id"))
     _write_log(issues, folder, "issues_log")
     _finish(spark, folder)
+    if _compact_due(batch_id, compact_every):
+        compact(spark, state, batch_id, MOVIE_LOGS)
 
 
 def start_movie_ingest(spark: SparkSession, source_folder: str, state: str,
                        responses: DataFrame | None, pattern: str | None = None,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the movie stream; files must arrive in seq order."""
+                       files_per_batch: int = 1, available_now: bool = True,
+                       compact_every: int = 50) -> StreamingQuery:
+    """Start (or resume) the movie stream; files must arrive in seq order.
+
+    Every ``compact_every`` batches the finished batches are compacted (0 turns it off).
+    """
     writer = (
         _stream(spark, source_folder, pattern, schemas.MOVIES_FEED, files_per_batch)
-        .writeStream.foreachBatch(lambda df, bid: movie_batch(df, bid, state, responses))
+        .writeStream.foreachBatch(lambda df, bid: movie_batch(df, bid, state, responses, compact_every))
         .option("checkpointLocation", f"{state}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -248,8 +278,51 @@ def current_duplicate_map(spark: SparkSession, state: str) -> DataFrame:
     return _latest_by_seq(log, ["movie_id"]).select("movie_id", "canonical_id")
 
 
+# How each log is reduced when batches are compacted.
+_RESOLVE = {
+    "ratings_log": (RATING_LOG, ["user_id", "movie_id"]),
+    "movie_log": (MOVIE_LOG, ["movie_id"]),
+    "dup_log": (DUP_LOG, ["movie_id"]),
+    "users_log": ("user_id bigint", None),
+    "link_log": (LINK_LOG, None),
+    "keys_log": (KEY_LOG, "append"),
+    "genre_log": (GENRE_LOG, "append"),
+    "requests_log": (REQUEST_LOG, "append"),
+    "issues_log": (ISSUE_LOG, "append"),
+}
+
+
+def compact(spark: SparkSession, state: str, upto: int, logs: list[str]) -> str:
+    """Merge all finished batches up to ``upto`` into one folder of resolved logs.
+
+    Last-wins logs keep only their winning rows, set-like logs their distinct rows,
+    and the rest are appended.  Earlier folders stay in place; readers move on to the
+    new folder once it is marked done.
+    """
+    folder = f"{state}/batches/{upto:012d}-compacted-{uuid.uuid4().hex[:12]}"
+    for log in logs:
+        schema, keys = _RESOLVE[log]
+        rows = _read_log(spark, state, log, schema, before=upto + 1)
+        if keys is None:
+            rows = rows.distinct()
+        elif keys != "append":
+            rows = _latest_by_seq(rows, keys)
+        _write_log(rows, folder, log)
+    S.touch(spark, f"{folder}/{COMPACTED}")
+    _finish(spark, folder)
+    return folder
+
+
+RATING_LOGS = ["ratings_log", "users_log", "issues_log"]
+MOVIE_LOGS = ["keys_log", "dup_log", "requests_log", "movie_log", "genre_log", "link_log", "issues_log"]
+
+
+def _compact_due(batch_id: int, every: int) -> bool:
+    return every > 0 and (batch_id + 1) % every == 0
+
+
 __all__ = [
     "start_rating_ingest", "start_movie_ingest", "rating_batch", "movie_batch",
     "current_ratings", "current_users", "stream_issues", "current_movies", "current_genres",
-    "current_movie_genres", "current_duplicate_map",
+    "current_movie_genres", "current_duplicate_map", "compact", "finished_batches",
 ]

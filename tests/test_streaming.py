@@ -42,16 +42,19 @@ def test_rating_stream_any_order_and_restart(spark, small, tmp_path):
         shutil.copy2(f, feed)
     m = jobs.movie_load(spark, small, enriched=False)
     state = str(tmp_path / "state")
-    ingest.start_rating_ingest(spark, str(feed), state, m.movies, m.duplicate_map).awaitTermination()
+    ingest.start_rating_ingest(spark, str(feed), state, m.movies, m.duplicate_map,
+                               compact_every=2).awaitTermination()
     for f in files[2:]:
         shutil.copy2(f, feed)
     # Restart from the same checkpoint: only the new files are read.
-    ingest.start_rating_ingest(spark, str(feed), state, m.movies, m.duplicate_map).awaitTermination()
+    ingest.start_rating_ingest(spark, str(feed), state, m.movies, m.duplicate_map,
+                               compact_every=2).awaitTermination()
     got = sorted(spark_rows(ingest.current_ratings(spark, state)))
     assert got == sorted(spark_rows(jobs.rating_load(spark, small)))
     assert sorted(spark_rows(ingest.current_users(spark, state))) == sorted(
         spark_rows(jobs.user_dimension(spark, small)))
-    assert len(ingest.finished_batches(spark, state)) == 5
+    # Batches 0-3 are compacted into one folder; batch 4 is read on its own.
+    assert len(ingest.finished_batches(spark, state)) == 2
 
 
 def test_rating_batch_replay_is_idempotent(spark, small, tmp_path):
@@ -71,7 +74,7 @@ def test_movie_stream_in_batches(spark, small, tmp_path):
     split_feed(os.path.join(small, "movies_raw.parquet"), str(feed), 4, [0, 1, 2, 3])
     state = str(tmp_path / "state")
     responses = jobs.lookup_responses(spark, small)
-    ingest.start_movie_ingest(spark, str(feed), state, responses).awaitTermination()
+    ingest.start_movie_ingest(spark, str(feed), state, responses, compact_every=3).awaitTermination()
     load = jobs.movie_load(spark, small)
     assert sorted(spark_rows(ingest.current_movies(spark, state))) == sorted(spark_rows(load.movies))
     assert sorted(spark_rows(ingest.current_genres(spark, state))) == sorted(spark_rows(load.genre_table))
