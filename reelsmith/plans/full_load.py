@@ -26,9 +26,6 @@ from ..sources import snapshots as S
 from .catalogue import MovieLoad
 from .rating_load import RatingLoad
 
-ISSUE_COLUMNS = ["source", "seq", "level", "reason", "movie_id", "user_id"]
-
-
 class AuditFailed(RuntimeError):
     """Raised when a staged snapshot breaks a key or reference rule; it stays unpublished."""
 
