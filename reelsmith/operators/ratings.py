@@ -87,9 +87,16 @@ def last_per_pair(accepted: DataFrame) -> DataFrame:
     )
 
 
-def upsert(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``incoming`` replace rows of ``existing`` with the same keys."""
-    kept = existing.join(incoming.select(*keys), keys, "left_anti")
+def upsert(existing: DataFrame, incoming: DataFrame, keys: list[str],
+           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``incoming`` replace rows of ``existing`` with the same keys.
+
+    A later file is usually far smaller than the published table, so its key set is
+    broadcast when its size allows and the published table is filtered in place,
+    without a shuffle.
+    """
+    replaced = bounded_broadcast(incoming.select(*keys).distinct(), max_broadcast_rows)
+    kept = existing.join(replaced, keys, "left_anti")
     return kept.unionByName(incoming.select(*existing.columns))
 
 
