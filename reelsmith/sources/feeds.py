@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions.conform import SECONDS, conform
 
 
 def read_parquet_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -96,21 +97,13 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
 def read_movies_csv(spark: SparkSession, path: str, staging: str, multi_line: bool = True) -> DataFrame:
     """Movie CSV (movieId,title,genres) with seq; ids typed, bad ids become null."""
     df = _csv_with_seq(spark, path, ["movieId", "title", "genres"], staging, multi_line)
-    return df.select(
-        "seq",
-        F.col("movieId").try_cast("bigint").alias("movieId"),
-        "title",
-        "genres",
-    )
+    return conform(df, [("movieId", "movieId", "bigint"), ("title", "title", "string"),
+                        ("genres", "genres", "string")], keep=("seq",))
 
 
 def read_ratings_csv(spark: SparkSession, path: str, staging: str, multi_line: bool = False) -> DataFrame:
     """Rating CSV (userId,movieId,rating,timestamp) with seq; bad numbers become null."""
     df = _csv_with_seq(spark, path, ["userId", "movieId", "rating", "timestamp"], staging, multi_line)
-    return df.select(
-        "seq",
-        F.col("userId").try_cast("bigint").alias("userId"),
-        F.col("movieId").try_cast("bigint").alias("movieId"),
-        F.col("rating").try_cast("double").alias("rating"),
-        F.col("timestamp").try_cast("double").try_cast("bigint").alias("timestamp"),
-    )
+    return conform(df, [("userId", "userId", "bigint"), ("movieId", "movieId", "bigint"),
+                        ("rating", "rating", "double"), ("timestamp", "timestamp", SECONDS)],
+                   keep=("seq",))

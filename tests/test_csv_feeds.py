@@ -53,3 +53,16 @@ def test_rating_csv_typing(spark, tmp_path):
     assert got[2][1:] == (11, 2, None, 1000000120)
     assert got[3][1:] == (12, 99, None, 1)
     assert got[4][3] != got[4][3] and got[4][4] == 99999999999
+
+
+def test_conform_rejects_fractional_ids(spark):
+    from reelsmith.functions.conform import SECONDS, conform
+
+    # Made-up raw text values for the test.
+    df = spark.createDataFrame([("1.5", "1.9", "4.5"), ("7", "99999999999", "x"), (" 8 ", "-1", "NaN")],
+                               "i string, t string, r string")
+    got = [tuple(r) for r in conform(df, [("i", "id", "bigint"), ("t", "ts", SECONDS),
+                                          ("r", "rating", "double")]).collect()]
+    assert got[0] == (None, 1, 4.5)
+    assert got[1] == (7, 99999999999, None)
+    assert got[2][:2] == (8, -1) and got[2][2] != got[2][2]
