@@ -279,93 +279,113 @@ def _published(spark: SparkSession, folder: str):
 
 
 def top_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest-rated movie by rounded mean, then by number of ratings."""
     m, r = _published(spark, folder)
     return reports.top_movie(m.movies, r.ratings)
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded mean rating and rating count of every rated movie."""
     m, r = _published(spark, folder)
     return reports.movie_rating_stats(m.movies, r.ratings)
 
 
 def top_movies_min_support(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-rated movies among those with at least ten ratings."""
     m, r = _published(spark, folder)
     return reports.top_movies_min_support(m.movies, r.ratings)
 
 
 def top_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-rated genres among those with at least ten ratings."""
     m, r = _published(spark, folder)
     return reports.top_genres(r.ratings, m.movie_genres, m.genre_table)
 
 
 def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded mean rating and rating count of every rated genre."""
     m, r = _published(spark, folder)
     return reports.genre_rating_stats(r.ratings, m.movie_genres, m.genre_table)
 
 
 def top_director(spark: SparkSession, folder: str) -> DataFrame:
+    """The director credited with the most movies, unknown directors as one."""
     return reports.top_director(movie_load(spark, folder).movies)
 
 
 def director_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies per director value, unknown directors as one group."""
     return reports.director_movie_counts(movie_load(spark, folder).movies)
 
 
 def rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of movies per release year, in year order."""
     m, r = _published(spark, folder)
     return reports.rating_by_year(m.movies, r.ratings)
 
 
 def rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of movies per release decade."""
     m, r = _published(spark, folder)
     return reports.rating_by_decade(m.movies, r.ratings)
 
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies without a rating, which drop out of the rating reports."""
     m, r = _published(spark, folder)
     return reports.unrated_movies(m.movies, r.ratings)
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per rating value with their share of all ratings."""
     return reports.rating_distribution(rating_load_of(spark, folder).ratings)
 
 
 def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's rating count, mean, and first and last rating time."""
     return reports.user_rating_stats(rating_load_of(spark, folder).ratings)
 
 
 def rating_by_rated_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per calendar year in which ratings were given."""
     return reports.rating_by_rated_year(rating_load_of(spark, folder).ratings)
 
 
 def runtime_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cleaned runtime of movies per release decade."""
     return reports.runtime_by_decade(movie_load(spark, folder).movies)
 
 
 def director_box_office(spark: SparkSession, folder: str) -> DataFrame:
+    """Total cleaned box office of movies per known director."""
     return reports.director_box_office(movie_load(spark, folder).movies)
 
 
 def genre_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies per decade and genre."""
     m = movie_load(spark, folder, enriched=False)
     return reports.genre_by_decade(m.movies, m.movie_genres, m.genre_table)
 
 
 def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies linked to both genres of each pair of genres."""
     m = movie_load(spark, folder, enriched=False)
     return reports.genre_cooccurrence(m.movie_genres, m.genre_table)
 
 
 def approx_distinct_raters_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per genre, from mergeable sketches."""
     m, r = _published(spark, folder)
     return reports.approx_distinct_raters_by_genre(r.ratings, m.movie_genres, m.genre_table)
 
 
 def approx_heavy_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies holding at least one percent of all ratings, with their counts."""
     return reports.heavy_movies(rating_load_of(spark, folder).ratings)
 
 
 def approx_median_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median rating per release year, with exact counts."""
     m, r = _published(spark, folder)
     return reports.approx_median_rating_by_year(m.movies, r.ratings)
 
