@@ -38,7 +38,7 @@ def decode_body(body: Column | str) -> Column:
 
 def is_json_object(body: Column, decoded: Column) -> Column:
     """True when the body parses as one JSON object and nothing else."""
-    outer = F.regexp_replace(body, r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
+    outer = F.btrim(body, F.lit(" \t\n\r"))
     return (
         decoded.isNotNull()
         & decoded[CORRUPT].isNull()
