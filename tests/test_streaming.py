@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
+from pyspark.sql import functions as F
 from reelsmith.plans import jobs
 from reelsmith.streaming import ingest
 
@@ -84,3 +85,18 @@ def test_movie_stream_in_batches(spark, small, tmp_path):
         spark_rows(load.duplicate_map))
     requests = spark.read.parquet(*[f + "/requests_log" for f in ingest.finished_batches(spark, state)])
     assert requests.count() == requests.select("lookup_title", "lookup_year").distinct().count()
+
+
+def test_unfinished_attempt_is_ignored(spark, small, tmp_path):
+    m = jobs.movie_load(spark, small, enriched=False)
+    feed = jobs.ratings_raw(spark, small)
+    state = str(tmp_path / "state")
+    ingest.rating_batch(feed, 0, state, m.movies.select("movie_id"), m.duplicate_map)
+    # A crashed attempt at batch 1: some rows written, never marked done.
+    crashed = ingest._attempt_folder(state, 1)
+    ingest._write_log(ingest.current_ratings(spark, state).select(
+        "user_id", "movie_id", "rating").withColumn("seq", F.lit(10**12)).withColumn(
+        "timestamp", F.lit(None).cast("bigint")), crashed, "ratings_log")
+    assert len(ingest.finished_batches(spark, state)) == 1
+    assert sorted(spark_rows(ingest.current_ratings(spark, state))) == sorted(
+        spark_rows(jobs.rating_load(spark, small)))
