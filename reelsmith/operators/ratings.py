@@ -1,8 +1,8 @@
 """Rating feed operators: remap, validate, keep the last line per user and movie.
 
 Skew: one movie can hold a tenth of all ratings.  The remap and known-movie joins
-broadcast the (id-only) movie side when its size is proven small; otherwise they
-are shuffle joins that adaptive execution splits on hot keys.  The last-line-wins
+broadcast the (id-only) movie side when its size is proven small; otherwise hot
+movies are split off into a broadcast join and only the rest is shuffled.  The last-line-wins
 upsert is a hash aggregate on (user_id, movie_id) with map-side combining.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import epoch_to_iso, is_missing_number
-from .joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from .joins import DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS, bounded_broadcast, skew_safe_join
 
 # Row status after validation, in the order the load tests them.
 INVALID_ID = "invalid_id"
@@ -21,41 +21,24 @@ INVALID_RATING = "invalid_rating"
 ACCEPTED = "accepted"
 
 
-def remap_ids(ratings: DataFrame, mapping: DataFrame,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows with both ids, with sent_movie_id and movie_id (canonical when mapped).
+def _with_ids(ratings: DataFrame) -> DataFrame:
+    return ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
 
-    One step only: the canonical id is never looked up again.
-    """
-    m = bounded_broadcast(
-        mapping.select(F.col("movie_id").alias("_dup"), "canonical_id"), max_broadcast_rows
-    )
-    with_ids = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-    return (
-        with_ids.join(m, with_ids["movieId"] == m["_dup"], "left")
-        .select(
-            "seq",
-            F.col("userId").alias("user_id"),
-            F.col("movieId").alias("sent_movie_id"),
-            F.coalesce("canonical_id", "movieId").alias("movie_id"),
-            "rating",
-            "timestamp",
-        )
-    )
 
+def _remapped(joined: DataFrame) -> DataFrame:
+    return joined.select(
+        "seq",
+        F.col("userId").alias("user_id"),
+        F.col("movieId").alias("sent_movie_id"),
+        F.coalesce("canonical_id", "movieId").alias("movie_id"),
+        "rating",
+        "timestamp",
+    )
 
-def tag_ratings(ratings: DataFrame, mapping: DataFrame, movie_ids: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Every feed row with user_id, sent_movie_id, movie_id and a ``status``.
 
-    status is invalid_id (a missing id), orphan (no such published movie after the
-    remap), invalid_rating (null or NaN rating) or accepted.  No range check.
-    """
-    remapped = remap_ids(ratings, mapping, max_broadcast_rows)
-    known = bounded_broadcast(
-        movie_ids.select(F.col("movie_id").alias("_known")).distinct(), max_broadcast_rows
-    )
-    checked = remapped.join(known, remapped["movie_id"] == known["_known"], "left").select(
+def _tagged(ratings: DataFrame, checked: DataFrame) -> DataFrame:
+    """Status of remapped lines joined to ``_known``, plus the lines missing an id."""
+    valid = checked.select(
         "seq", "user_id", "sent_movie_id", "movie_id", "rating", "timestamp",
         F.when(F.col("_known").isNull(), F.lit(ORPHAN))
         .when(is_missing_number("rating"), F.lit(INVALID_RATING))
@@ -70,7 +53,50 @@ def tag_ratings(ratings: DataFrame, mapping: DataFrame, movie_ids: DataFrame,
         "timestamp",
         F.lit(INVALID_ID).alias("status"),
     )
-    return checked.unionByName(missing_ids)
+    return valid.unionByName(missing_ids)
+
+
+def mapping_side(mapping: DataFrame) -> DataFrame:
+    """The duplicate map as the right side of the remap join."""
+    return mapping.select(F.col("movie_id").alias("_dup"), "canonical_id")
+
+
+def known_side(movie_ids: DataFrame) -> DataFrame:
+    """Published movie ids as the right side of the known-movie join."""
+    return movie_ids.select(F.col("movie_id").alias("_known")).distinct()
+
+
+def remap_ids(ratings: DataFrame, mapping: DataFrame,
+              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Rows with both ids, with sent_movie_id and movie_id (canonical when mapped).
+
+    One step only: the canonical id is never looked up again.
+    """
+    return _remapped(skew_safe_join(_with_ids(ratings), mapping_side(mapping), "movieId", "_dup",
+                                    "left", max_broadcast_rows, hot_rows))
+
+
+def tag_ratings(ratings: DataFrame, mapping: DataFrame, movie_ids: DataFrame,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every feed row with user_id, sent_movie_id, movie_id and a ``status``.
+
+    status is invalid_id (a missing id), orphan (no such published movie after the
+    remap), invalid_rating (null or NaN rating) or accepted.  No range check.
+    """
+    remapped = remap_ids(ratings, mapping, max_broadcast_rows, hot_rows)
+    checked = skew_safe_join(remapped, known_side(movie_ids), "movie_id", "_known", "left",
+                             max_broadcast_rows, hot_rows)
+    return _tagged(ratings, checked)
+
+
+def tag_ratings_prepared(ratings: DataFrame, mapping: DataFrame, known: DataFrame) -> DataFrame:
+    """As tag_ratings, with join sides from ``mapping_side`` and ``known_side`` that the
+    caller has sized once (for example for every batch of a stream)."""
+    remapped = _remapped(_with_ids(ratings).join(mapping, F.col("movieId") == F.col("_dup"), "left"))
+    checked = remapped.join(known, F.col("movie_id") == F.col("_known"), "left")
+    return _tagged(ratings, checked)
 
 
 def last_per_pair(accepted: DataFrame) -> DataFrame:

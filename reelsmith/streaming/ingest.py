@@ -107,10 +107,14 @@ ISSUE_LOG = "source string, seq bigint, level string, reason string, movie_id bi
 
 def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFrame,
                  mapping: DataFrame, compact_every: int = 0) -> None:
-    """Validate one batch of rating lines and record its winners, users and issues."""
+    """Validate one batch of rating lines and record its winners, users and issues.
+
+    ``movie_ids`` and ``mapping`` are join sides from ``known_side`` and ``mapping_side``,
+    sized once when the stream starts.
+    """
     spark = batch.sparkSession
     folder = _attempt_folder(state, batch_id)
-    tagged = R.tag_ratings(batch, mapping, movie_ids)
+    tagged = R.tag_ratings_prepared(batch, mapping, movie_ids)
     accepted = tagged.where(F.col("status") == R.ACCEPTED)
     winners = accepted.groupBy("user_id", "movie_id").agg(
         F.max("seq").alias("seq"),
@@ -139,8 +143,8 @@ def start_rating_ingest(spark: SparkSession, source_folder: str, state: str, mov
 
     Every ``compact_every`` batches the finished batches are compacted (0 turns it off).
     """
-    movie_ids = bounded_broadcast(movies.select("movie_id"))
-    fixed_map = bounded_broadcast(mapping.select("movie_id", "canonical_id"))
+    movie_ids = bounded_broadcast(R.known_side(movies))
+    fixed_map = bounded_broadcast(R.mapping_side(mapping))
     writer = (
         _stream(spark, source_folder, pattern, schemas.RATINGS_FEED, files_per_batch)
         .writeStream.foreachBatch(

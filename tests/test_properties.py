@@ -78,3 +78,14 @@ def test_hot_key_split_gives_the_same_tags(spark, folder):
     every_repeat_hot = sorted(spark_rows(dedup.tag_first_lines(keyed, hot_rows=1).select(*cols)))
     assert normal == every_repeat_hot
     assert len(normal) == valid.count()
+
+
+def test_rating_load_without_broadcast_splits_hot_movies(spark, folder):
+    m = jobs.movie_load(spark, folder, enriched=False)
+    ratings = jobs.ratings_raw(spark, folder)
+    normal = RatingLoad(ratings, m.movies.select("movie_id"), m.duplicate_map)
+    # No side may be broadcast whole, and every movie with over 50 lines counts as hot.
+    split = RatingLoad(ratings, m.movies.select("movie_id"), m.duplicate_map,
+                       max_broadcast_rows=0, hot_rows=50)
+    assert sorted(spark_rows(split.tagged)) == sorted(spark_rows(normal.tagged))
+    assert sorted(spark_rows(split.ratings)) == sorted(spark_rows(normal.ratings))
