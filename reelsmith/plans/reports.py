@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from ..operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, skew_safe_join
 
 UNKNOWN_DIRECTOR = "(Unknown)"
 
@@ -245,12 +245,11 @@ def approx_median_rating_by_year(movies: DataFrame, ratings: DataFrame,
                                  accuracy: int = 10000,
                                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Per release year: exact rating_count and approximate median rating."""
-    years = bounded_broadcast(
-        movies.where(F.col("release_year").isNotNull()).select("movie_id", "release_year"),
-        max_broadcast_rows,
-    )
+    years = movies.where(F.col("release_year").isNotNull()).select(
+        F.col("movie_id").alias("_movie"), "release_year")
     return (
-        ratings.select("movie_id", "rating").join(years, "movie_id")
+        skew_safe_join(ratings.select("movie_id", "rating"), years, "movie_id", "_movie", "inner",
+                       max_broadcast_rows)
         .groupBy("release_year")
         .agg(
             F.count(F.lit(1)).alias("rating_count"),
