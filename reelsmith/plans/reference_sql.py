@@ -226,8 +226,8 @@ SELECT {group}, {rounded_mean_sql('CAST(sum(rating * 4) AS BIGINT)', 'count(*)')
 FROM {table}"""
 
 
-# Final SELECT of each job, run after the prelude.
-FINAL = {
+# The SELECT that gives each job's result, run after the shared CTEs.
+RESULT_SQL = {
     "release_year": "SELECT seq, title, release_year FROM mv_y",
     "decade_label": f"SELECT seq, release_year, {_decade('release_year')} AS decade FROM mv_y",
     "natural_key": "SELECT seq, stripped AS key_title, release_year AS key_year FROM mv_y WHERE title IS NOT NULL",
@@ -360,7 +360,7 @@ FINAL = {
 }
 
 # Jobs whose reference needs the later movie and rating files as well.
-DELTA_FINAL = {
+DELTA_RESULT_SQL = {
     "movie_delta_upsert": "SELECT * FROM u_movies",
     "movie_delta_changes": """
         SELECT n.movie_id, CASE WHEN o.movie_id IS NULL THEN 'added' ELSE 'changed' END AS change,
@@ -382,13 +382,13 @@ _DELETE_AFTER = "SELECT table_name, rows_before, rows_deleted, rows_before - row
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job ``name``."""
-    if name in DELTA_FINAL:
-        return prelude(with_delta=True) + "\n" + DELTA_FINAL[name]
-    final = FINAL[name]
+    if name in DELTA_RESULT_SQL:
+        return prelude(with_delta=True) + "\n" + DELTA_RESULT_SQL[name]
+    final = RESULT_SQL[name]
     if name == "delete_cascade":
         final = _DELETE_AFTER.format(final)
     return prelude() + "\n" + final
 
 
 def names() -> list[str]:
-    return sorted(set(FINAL) | set(DELTA_FINAL))
+    return sorted(set(RESULT_SQL) | set(DELTA_RESULT_SQL))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, skew_safe_join
+from ..operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize, skew_safe_join
 
 UNKNOWN_DIRECTOR = "(Unknown)"
 
@@ -113,9 +113,13 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
-    """Published ratings per rating value with their share of all ratings."""
-    counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_count"))
-    total = ratings.count()
+    """Published ratings per rating value with their share of all ratings.
+
+    The per-value counts are computed once and the total is their sum, so the
+    ratings are not scanned a second time for the denominator.
+    """
+    counts = materialize(ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_count")))
+    total = counts.agg(F.sum("rating_count")).first()[0]
     return counts.select(
         "rating", "rating_count",
         (F.col("rating_count") / F.lit(total if total else None).cast("double")).alias("share"),
@@ -236,8 +240,8 @@ def heavy_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     The per-movie count is a map-side combined hash aggregate, so the counts are
     exact at the cost of one narrow shuffle; only the threshold needs the total.
     """
-    total = ratings.count()
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_count"))
+    counts = materialize(ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") >= F.lit(share * total))
 
 
