@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def explode_tags(df: DataFrame, column: str = "genres", sep: str = "|",
     Pieces are stripped of Unicode white space; empty pieces and the 'no genres'
     marker are dropped.  Order and repeats stay; a null text gives no rows.
     """
-    pieces = F.split(F.col(column), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
+    pieces = F.split(F.col(column), re.escape(sep), -1)
     cleaned = F.transform(pieces, lambda p: strip_ws(p))
     tokens = F.filter(cleaned, lambda p: (p != F.lit("")) & (F.lower(p) != F.lit(NO_GENRES)))
     return df.select(*keep, F.posexplode(tokens).alias("pos", "name"))
