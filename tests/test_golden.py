@@ -148,3 +148,27 @@ def test_delete_cascade(spark, run):
     assert all(r.rows_deleted == 0 for r in again.collect())
     ratings = S.read_table(spark, folder, "ratings")
     assert ratings.where(F.col("movie_id") == 7).count() == 0
+
+
+def test_audit_counts_broken_rows(spark):
+    from reelsmith.operators.tables import check_constraints
+
+    # Made-up tables that break each kind of rule once or more.
+    tables = {
+        "movies": spark.createDataFrame([(1, "A"), (1, "B"), (2, None)], "movie_id bigint, title string"),
+        "genres": spark.createDataFrame([(1, "Drama"), (2, "Drama"), (None, None)], "genre_id bigint, name string"),
+        "movie_genres": spark.createDataFrame([(1, 1), (1, 1), (9, 7)], "movie_id bigint, genre_id bigint"),
+        "users": spark.createDataFrame([(10,), (None,)], "user_id bigint"),
+        "ratings": spark.createDataFrame(
+            [(10, 1, 4.0), (10, 1, 3.0), (11, 2, float("nan")), (None, 3, 1.0)],
+            "user_id bigint, movie_id bigint, rating double"),
+    }
+    got = {(r.table_name, r.rule): r.violations for r in check_constraints(tables).collect()}
+    assert got == {
+        ("movies", "pk"): 2, ("movies", "title_not_null"): 1,
+        ("genres", "pk"): 1, ("genres", "name_unique"): 3, ("genres", "name_not_null"): 1,
+        ("movie_genres", "pk"): 2, ("movie_genres", "fk_movie"): 1, ("movie_genres", "fk_genre"): 1,
+        ("users", "pk"): 1,
+        ("ratings", "pk"): 3, ("ratings", "rating_not_null"): 1,
+        ("ratings", "fk_user"): 2, ("ratings", "fk_movie"): 1,
+    }
