@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import decade
-from ..operators import dedup, enrichment, genres
+from ..operators import dedup, enrichment
+from ..operators import genres as G
 from ..operators.joins import DEFAULT_BROADCAST_ROWS
 
 MOVIE_RECORD = schemas.MOVIE_COLUMNS
@@ -100,10 +101,10 @@ class MovieLoad:
     @cached_property
     def tokens(self) -> DataFrame:
         """Genre tokens of kept rows: seq, movieId, pos, name."""
-        return genres.explode_tags(self.kept)
+        return G.explode_tags(self.kept)
 
     def genres(self, existing: DataFrame | None = None) -> DataFrame:
-        return genres.build_dimension(self.tokens, existing)
+        return G.build_dimension(self.tokens, existing)
 
     @cached_property
     def genre_table(self) -> DataFrame:
@@ -111,8 +112,8 @@ class MovieLoad:
 
     @cached_property
     def resolved_tokens(self) -> DataFrame:
-        return genres.resolve_ids(self.tokens, self.genre_table)
+        return G.resolve_ids(self.tokens, self.genre_table)
 
     @cached_property
     def movie_genres(self) -> DataFrame:
-        return genres.build_bridge(self.resolved_tokens)
+        return G.build_bridge(self.resolved_tokens)
