@@ -18,15 +18,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..functions.text import decade
 from ..operators import dedup, enrichment
 from ..operators import genres as G
 from ..operators.joins import DEFAULT_BROADCAST_ROWS
 
-MOVIE_RECORD = schemas.MOVIE_COLUMNS
-
-
 class MovieLoad:
     """Lazily built outputs of loading one movie feed.
 
@@ -112,7 +108,7 @@ class MovieLoad:
 
     @cached_property
     def resolved_tokens(self) -> DataFrame:
-        return G.resolve_ids(self.tokens, self.genre_table)
+        return G.resolve_ids(self.tokens, self.genre_table, self.max_broadcast_rows)
 
     @cached_property
     def movie_genres(self) -> DataFrame:
