@@ -58,20 +58,21 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
     one fixed scan (monotonically_increasing_id is only stable within one scan).
     ``multi_line`` allows quoted fields with line breaks; each file is then one split.
     """
-    string_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    raw = (
+    # All columns are read as text by header name (no inference pass); an expected
+    # column the file lacks, such as an old feed without timestamps, becomes null.
+    text = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("enforceSchema", False)
-        .schema(string_schema)
+        .option("inferSchema", False)
         .csv(path)
-        .select(
-            *columns,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+    )
+    present = set(text.columns)
+    raw = text.select(
+        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns],
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
     staged_path = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
     raw.write.parquet(staged_path)

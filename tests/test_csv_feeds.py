@@ -66,3 +66,17 @@ def test_conform_rejects_fractional_ids(spark):
     assert got[0] == (None, 1, 4.5)
     assert got[1] == (7, 99999999999, None)
     assert got[2][:2] == (8, -1) and got[2][2] != got[2][2]
+
+
+def test_feeds_without_optional_columns(spark, tmp_path):
+    # Made-up feed lines for the test: no genres column, no timestamp column.
+    movies = tmp_path / "movies"
+    movies.mkdir()
+    (movies / "m.csv").write_text("movieId,title\n1,Alpha (1995)\n", encoding="utf-8")
+    ratings = tmp_path / "ratings"
+    ratings.mkdir()
+    (ratings / "r.csv").write_text("userId,movieId,rating\n10,1,4.0\n", encoding="utf-8")
+    m = feeds.read_movies_csv(spark, str(movies), str(tmp_path / "s1"))
+    r = feeds.read_ratings_csv(spark, str(ratings), str(tmp_path / "s2"))
+    assert [tuple(x) for x in m.collect()] == [(0, 1, "Alpha (1995)", None)]
+    assert [tuple(x) for x in r.collect()] == [(0, 10, 1, 4.0, None)]
