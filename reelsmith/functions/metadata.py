@@ -1,7 +1,7 @@
 """Column expressions for saved metadata lookup responses.
 
-A response body is decoded once with ``from_json`` against a fixed schema; the
-corrupt-record column tells a body that is not a JSON object apart from one that is.
+A response body is decoded once with ``from_json`` against a fixed schema; a body that is
+not a JSON object gives null.
 """
 
 from __future__ import annotations
@@ -18,12 +18,10 @@ HTTP_ERROR = "http_error"
 EXCEPTION = "exception"
 MISSING = "missing"
 
-CORRUPT = "_corrupt_record"
-
 # Members of the response body that the engine reads.
-BODY_SCHEMA = (
-    "Response string, Error string, imdbID string, Director string, Plot string, "
-    f"BoxOffice string, Runtime string, {CORRUPT} string"
+BODY_MEMBERS = (
+    "Response:string, Error:string, imdbID:string, Director:string, Plot:string, "
+    "BoxOffice:string, Runtime:string"
 )
 
 # Values that stand for 'no value' in the metadata text fields (any case).
@@ -31,27 +29,22 @@ SENTINELS = ("N/A", "")
 
 
 def decode_body(body: Column | str) -> Column:
-    """Struct of the body's members; the corrupt-record field is set for non-objects."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, BODY_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-
+    """Struct of the body's members; null unless the body is one JSON object and nothing else.
 
-def is_json_object(body: Column, decoded: Column) -> Column:
-    """True when the body parses as one JSON object and nothing else."""
-    outer = F.btrim(body, F.lit(" \t\n\r"))
-    return (
-        decoded.isNotNull()
-        & decoded[CORRUPT].isNull()
-        & outer.startswith("{")
-        & outer.endswith("}")
-    )
+    The body is parsed as the only item of an array, so that text after the object, which a
+    parser of single objects would not read, makes it invalid.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<struct<{BODY_MEMBERS}>>", strict)
+    return F.when(F.btrim(b, F.lit(" \t\n\r")).startswith("{") & (F.size(items) == 1), F.get(items, F.lit(0)))
 
 
 def response_class(status: Column, body: Column, decoded: Column) -> Column:
     """'http_error', 'exception', 'ok' or 'not_found' for one saved call."""
     return (
         F.when(status.isNotNull() & (status != 200), F.lit(HTTP_ERROR))
-        .when(status.isNull() | body.isNull() | ~is_json_object(body, decoded), F.lit(EXCEPTION))
+        .when(status.isNull() | body.isNull() | decoded.isNull(), F.lit(EXCEPTION))
         .when(decoded["Response"].eqNullSafe(F.lit("True")), F.lit(OK))
         .otherwise(F.lit(NOT_FOUND))
     )
@@ -76,7 +69,7 @@ def runtime_minutes(text: Column) -> Column:
 
 
 __all__ = [
-    "OK", "NOT_FOUND", "HTTP_ERROR", "EXCEPTION", "MISSING", "BODY_SCHEMA", "WS",
-    "decode_body", "is_json_object", "response_class", "null_sentinel",
+    "OK", "NOT_FOUND", "HTTP_ERROR", "EXCEPTION", "MISSING", "BODY_MEMBERS", "WS",
+    "decode_body", "response_class", "null_sentinel",
     "box_office_dollars", "runtime_minutes",
 ]

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 # Java regex class for the Unicode White_Space property.
 WS = r"\p{IsWhite_Space}"
 
-# One trailing ' (...)' group as the lookup title cut removes it: a space and an
-# opening parenthesis, then text with no further ' (' in it, ending in ')'.
-# The whole pattern matches the longest run of such groups at the end of the text.
-TRAILING_GROUPS = r"(?: \((?:[^ ]| +[^ (])* *\))+"
-
 # Epoch seconds that still convert to a date-time; beyond them the value is null.
 EPOCH_SECONDS_MIN = -9_223_372_036
 EPOCH_SECONDS_MAX = 9_223_372_036
@@ -64,7 +59,9 @@ def decade(year: Column | str) -> Column:
 
 def lookup_title(title: Column | str) -> Column:
     """Title sent to the metadata lookup: stripped, trailing ' (...)' groups removed."""
-    return F.regexp_replace(strip_ws(title), TRAILING_GROUPS + r"\z", "")
+    pieces = F.split(strip_ws(title), r" \(")
+    last_kept = F.array_max(F.transform(pieces, lambda piece, i: F.when(~piece.endswith(")"), i)))
+    return F.array_join(F.slice(pieces, 1, F.coalesce(last_kept, F.lit(0)) + 1), " (")
 
 
 def lookup_year(year: Column | str) -> Column:
@@ -96,8 +93,3 @@ def is_missing_number(c: Column | str) -> Column:
     """True for null and for NaN."""
     x = _col(c)
     return x.isNull() | F.isnan(x)
-
-
-def rounded_mean(c: Column | str, digits: int = 3) -> Column:
-    """Mean over the group rounded half up; exact for ratings on a quarter-star grid."""
-    return F.round(F.avg(_col(c)), digits)

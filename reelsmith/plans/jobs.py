@@ -475,12 +475,20 @@ def _stream_state(spark: SparkSession, name: str) -> str:
     return f"{S.shared_root(spark)}/streams/{name}-{S.new_run_id()}"
 
 
+def _stream_source(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Folder to stream a table from, and the file name to pick in it where the table is one file."""
+    path = f"{folder}/{table}.parquet"
+    if not S.exists(spark, path):
+        raise FileNotFoundError(path)
+    return (path, None) if S.is_folder(spark, path) else (folder, f"{table}.parquet")
+
+
 def rating_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the rating feed as a stream against the loaded catalogue; return the ratings table."""
     m = movie_load(spark, folder, enriched=False)
     state = _stream_state(spark, "ratings")
-    query = ingest.start_rating_ingest(spark, folder, state, m.movies, m.duplicate_map,
-                                       pattern="ratings_raw.parquet")
+    source, pattern = _stream_source(spark, folder, "ratings_raw")
+    query = ingest.start_rating_ingest(spark, source, state, m.movies, m.duplicate_map, pattern=pattern)
     query.awaitTermination()
     return ingest.current_ratings(spark, state)
 
@@ -488,7 +496,9 @@ def rating_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def movie_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the movie feed as a stream, enriched from saved responses; return the movies table."""
     state = _stream_state(spark, "movies")
-    query = ingest.start_movie_ingest(spark, folder, state, lookup_responses(spark, folder),
-                                      pattern="movies_raw.parquet")
+    source, pattern = _stream_source(spark, folder, "movies_raw")
+    # Part files need not come in seq order, so they are taken together.
+    query = ingest.start_movie_ingest(spark, source, state, lookup_responses(spark, folder),
+                                      pattern=pattern, files_per_batch=None)
     query.awaitTermination()
     return ingest.current_movies(spark, state)

@@ -16,14 +16,19 @@ from ..operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materia
 UNKNOWN_DIRECTOR = "(Unknown)"
 
 
+def _exact(rating: str = "rating") -> F.Column:
+    """The rating as a decimal, so that sums don't depend on the order of the rows."""
+    return F.col(rating).cast("decimal(38,18)")
+
+
 def _mean(total: str = "rating_sum", count: str = "rating_count") -> F.Column:
-    return F.round(F.col(total) / F.col(count), 3)
+    return F.round(F.col(total) / F.col(count), 3).cast("double")
 
 
 def per_movie(ratings: DataFrame) -> DataFrame:
     """movie_id, rating_sum, rating_count of the published ratings."""
     return ratings.groupBy("movie_id").agg(
-        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
+        F.sum(_exact()).alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
     )
 
 
@@ -141,7 +146,7 @@ def rating_by_rated_year(ratings: DataFrame) -> DataFrame:
     return (
         ratings.where(F.col("rated_at").isNotNull())
         .groupBy(F.substring("rated_at", 1, 4).cast("bigint").alias("rated_year"))
-        .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
+        .agg(F.sum(_exact()).alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
         .select("rated_year", _mean().alias("avg_rating"), "rating_count")
     )
 

@@ -47,6 +47,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def snapshot_path(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{run_id}"
 

@@ -92,8 +92,10 @@ def _latest_by_seq(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def _stream(spark: SparkSession, folder: str, pattern: str | None, schema, files_per_batch: int):
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def _stream(spark: SparkSession, folder: str, pattern: str | None, schema, files_per_batch: int | None):
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -137,7 +139,7 @@ def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFra
 
 
 def start_rating_ingest(spark: SparkSession, source_folder: str, state: str, movies: DataFrame,
-                        mapping: DataFrame, pattern: str | None = None, files_per_batch: int = 1,
+                        mapping: DataFrame, pattern: str | None = None, files_per_batch: int | None = 1,
                         available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Start (or resume) the rating stream; ``movies`` and ``mapping`` are fixed inputs.
 
@@ -249,7 +251,7 @@ def movie_batch(batch: DataFrame, batch_id: int, state: str, responses: DataFram
 
 def start_movie_ingest(spark: SparkSession, source_folder: str, state: str,
                        responses: DataFrame | None, pattern: str | None = None,
-                       files_per_batch: int = 1, available_now: bool = True,
+                       files_per_batch: int | None = 1, available_now: bool = True,
                        compact_every: int = 50) -> StreamingQuery:
     """Start (or resume) the movie stream; files must arrive in seq order.
 

@@ -116,3 +116,13 @@ def test_response_class(spark, status, body, expected):
     decoded = M.decode_body("body")
     got = df.select(M.response_class(F.col("status"), F.col("body"), decoded).alias("c")).first().c
     assert got == expected
+
+
+def test_only_one_strict_json_object_is_a_response(spark):
+    # Deliberately malformed bodies, made up for the test.
+    bodies = ["{'Response':'True'}", '{"Response":"True","x":NaN}', '{"Response":"True"} {"a":1}', '{"Response":"True"}}',
+              '["Response"]', "", '{"Response":"True"', ' {"Response":"True"} ']
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    decoded = M.decode_body("body")
+    got = df.select(M.response_class(F.lit(200), F.col("body"), decoded)).collect()
+    assert [r[0] for r in got] == ["exception"] * 7 + ["ok"]

@@ -33,3 +33,11 @@ def test_top_genres_support_and_ties(spark):
     got = [tuple(r) for r in reports.top_genres(ratings, links, genres).collect()]
     # Noir has nine ratings and misses the minimum; Comedy and Drama tie and sort by name.
     assert got == [("Comedy", 3.0, 10), ("Drama", 3.0, 10)]
+
+
+def test_means_do_not_depend_on_row_order(spark):
+    values = [3.8, 1.9, 3.3, 3.6, 4.0, 1.9, 2.7, 1.9]
+    movies = spark.createDataFrame([(1, "Heat")], "movie_id long, title string")
+    for order in (values, sorted(values), sorted(values, reverse=True)):
+        ratings = spark.createDataFrame([(1, v) for v in order], "movie_id long, rating double").coalesce(1)
+        assert reports.movie_rating_stats(movies, ratings).first().avg_rating == 2.888

@@ -102,3 +102,14 @@ def test_unfinished_attempt_is_ignored(spark, small, tmp_path):
     assert len(ingest.finished_batches(spark, state)) == 1
     assert sorted(spark_rows(ingest.current_ratings(spark, state))) == sorted(
         spark_rows(jobs.rating_load(spark, small)))
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    for table in ("movies_raw", "ratings_raw", "lookup_responses"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    folder = str(tmp_path)
+    for streamed, loaded in ((jobs.rating_stream_ingest, jobs.rating_load), (jobs.movie_stream_ingest, jobs.movie_catalogue_load)):
+        expected = loaded(spark, folder)
+        got = streamed(spark, folder).select(*expected.columns)
+        assert got.count() > 0
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
