@@ -13,13 +13,13 @@ import json
 import math
 import os
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ WORD_END = "</w>"
 #: Encoded words, and runs of text between white space, that a Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
 
-#: Tokens that are decoded at once, which bounds the memory for a very long text.
-DECODED_TOKENS = 1 << 20
+#: Tokens whose bytes are looked up at once, which bounds the memory that takes.
+DECODED_TOKENS = 1 << 18
 
 
 class PairTable(dict):
@@ -62,8 +62,36 @@ class PairTable(dict):
         return found
 
 
-class BytePairCodec:
-    """Encoder and decoder for a tokenizer file whose words are split before they are merged.
+class TokenTexts:
+    """The texts of all tokens in one run of bytes, and the offsets at which they begin."""
+
+    def __init__(self, specification: str):
+        spec = json.loads(specification)
+        tokens = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
+        texts = {token: text.encode() for text, token in tokens.items()}
+        texts = [texts.get(token, b"") + b" " for token in range(max(texts) + 1)]
+        self._bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self._offsets = np.cumsum([0, *map(len, texts)])
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes and bounds of texts, given the ids of all their tokens and the bounds of each text's ids.
+
+        The file names no decoder, so a text is its tokens' texts joined by one space.
+        """
+        size = self._offsets[ids + 1] - self._offsets[ids]
+        size[bounds[1:][np.diff(bounds) > 0] - 1] -= 1  # no space after the last token
+        ends = np.append(0, np.cumsum(size))
+        texts = np.empty(ends[-1], np.uint8)
+        for at in range(0, len(ids), DECODED_TOKENS):
+            some = slice(at, at + DECODED_TOKENS)
+            place = np.repeat(self._offsets[ids[some]] - ends[:-1][some], size[some])
+            place += np.arange(ends[at], ends[at] + len(place))
+            texts[ends[at] : ends[at] + len(place)] = self._bytes[place]
+        return texts, ends[bounds]
+
+
+class BytePairEncoder:
+    """Encoder for a tokenizer file whose words are split before they are merged.
 
     ``specification`` is the text of the file.  Inside, a word is a string of symbols: each of
     its bytes is one character, and its last byte has 256 added, as the word's end belongs to it.
@@ -102,11 +130,6 @@ class BytePairCodec:
         self.encode_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
         self.encode_run = lru_cache(REMEMBERED_WORDS)(self._encode_run)
 
-        texts = {token: text.encode() for text, token in (vocabulary | self._special).items()}
-        texts = [texts.get(token, b"") + b" " for token in range(max(texts) + 1)]
-        self._characters = np.frombuffer(b"".join(texts), np.uint8)
-        self._offsets = np.cumsum([0, *map(len, texts)])
-
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the file's special tokens are recognised where they stand in it.
 
@@ -114,16 +137,6 @@ class BytePairCodec:
         """
         return list(chain.from_iterable(map(self.encode_run, text.encode().split())))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' texts joined by one space, looked up in one table of characters by their offsets."""
-        parts = []
-        for at in range(0, len(ids), DECODED_TOKENS):
-            some = ids[at : at + DECODED_TOKENS]
-            begin, size = self._offsets[some], self._offsets[some + 1] - self._offsets[some]
-            skipped = np.repeat(begin - np.cumsum(size) + size, size)
-            parts.append(self._characters[np.arange(len(skipped)) + skipped].tobytes())
-        return b"".join(parts)[:-1].decode()
-
     def _encode_run(self, run: bytes) -> tuple[int, ...]:
         ids: list[int] = []
         for i, part in enumerate(self._special_text.split(run.decode())):
@@ -180,38 +193,48 @@ def _normalizer(step: dict):
 
 
 @lru_cache(1)
-def codec_of(specification: str) -> BytePairCodec:
-    """The codec of a file's text, built once in each Python worker."""
-    return BytePairCodec(specification)
+def encoder_of(specification: str) -> BytePairEncoder:
+    """The encoder for a file's text, built once in each Python worker."""
+    return BytePairEncoder(specification)
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``docs`` with the column ``token_ids`` (array of int) of the whole ``text``; null counts as empty.
+@lru_cache(1)
+def token_texts_of(specification: str) -> TokenTexts:
+    """The decoding table for a file's text, built once in each Python worker."""
+    return TokenTexts(specification)
 
-    The file is read once, by the driver, and sent to the executors.
-    """
+
+def _sent(spark: SparkSession, tokenizer_file: str):
+    """The file's text for all executors; only the driver reads the file."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        specification = docs.sparkSession.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(file.read())
+
+
+def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``docs`` with the column ``token_ids`` (array of int) of the whole ``text``; null counts as empty."""
+    specification = _sent(docs.sparkSession, tokenizer_file)
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = codec_of(specification.value)
-        for some in texts:
-            yield pd.Series([np.array(codec.encode(text or ""), np.int32) for text in some], dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        encoder = encoder_of(specification.value)
+        found = [np.array(encoder.encode(text.as_py() or ""), np.int32) for text in texts]
+        bounds = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.concatenate([np.empty(0, np.int32), *found]))
 
-    return docs.withColumn("token_ids", ids("text"))
+    # Declared nondeterministic so that Spark does not encode again for every use of the column.
+    return docs.withColumn("token_ids", ids.asNondeterministic()("text"))
 
 
 def decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with the column ``decoded_text`` of the array ``token_ids``; null counts as empty."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        specification = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    @F.pandas_udf("string")
-    def texts(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = codec_of(specification.value)
-        for some in ids:
-            yield pd.Series(["" if one is None else codec.decode(np.asarray(one)) for one in some], dtype=object)
+    specification = _sent(docs.sparkSession, tokenizer_file)
+
+    @F.arrow_udf("string")
+    def texts(ids: pa.Array) -> pa.Array:
+        bounds = np.cumsum(np.append(0, pc.list_value_length(ids).fill_null(0)))
+        data, bounds = token_texts_of(specification.value).decode(np.asarray(ids.flatten()), bounds)
+        whole = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
+        return whole.cast(pa.string())
 
     return docs.withColumn("decoded_text", texts("token_ids"))
 
