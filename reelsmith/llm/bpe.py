@@ -210,17 +210,24 @@ def _sent(spark: SparkSession, tokenizer_file: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def _encoded(texts: pa.Array, specification: str) -> pa.Array:
+    encoder = encoder_of(specification)
+    found = [np.array(encoder.encode(text.as_py() or ""), np.int32) for text in texts]
+    bounds = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.concatenate([np.empty(0, np.int32), *found]))
+
+
+def _decoded(ids: pa.Array, specification: str) -> pa.Array:
+    bounds = np.cumsum(np.append(0, pc.list_value_length(ids).fill_null(0)))
+    data, bounds = token_texts_of(specification).decode(np.asarray(ids.flatten()), bounds)
+    texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
+    return texts.cast(pa.string())
+
+
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with the column ``token_ids`` (array of int) of the whole ``text``; null counts as empty."""
     specification = _sent(docs.sparkSession, tokenizer_file)
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = encoder_of(specification.value)
-        found = [np.array(encoder.encode(text.as_py() or ""), np.int32) for text in texts]
-        bounds = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.concatenate([np.empty(0, np.int32), *found]))
-
+    ids = F.arrow_udf(lambda texts: _encoded(texts, specification.value), "array<int>")
     # Declared nondeterministic so that Spark does not encode again for every use of the column.
     return docs.withColumn("token_ids", ids.asNondeterministic()("text"))
 
@@ -228,15 +235,23 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with the column ``decoded_text`` of the array ``token_ids``; null counts as empty."""
     specification = _sent(docs.sparkSession, tokenizer_file)
+    texts = F.arrow_udf(lambda ids: _decoded(ids, specification.value), "string")
+    return docs.withColumn("decoded_text", texts("token_ids"))
 
-    @F.arrow_udf("string")
-    def texts(ids: pa.Array) -> pa.Array:
-        bounds = np.cumsum(np.append(0, pc.list_value_length(ids).fill_null(0)))
-        data, bounds = token_texts_of(specification.value).decode(np.asarray(ids.flatten()), bounds)
-        whole = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
-        return whole.cast(pa.string())
 
-    return docs.withColumn("decoded_text", texts("token_ids"))
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``docs`` with the struct column ``coded``: ``token_ids`` and the ``decoded_text`` made from them.
+
+    One Python worker does both, which takes half the memory of two columns made one by one.
+    """
+    specification = _sent(docs.sparkSession, tokenizer_file)
+
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, specification.value)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, specification.value)], ["token_ids", "decoded_text"])
+
+    both = F.arrow_udf(coded, "struct<token_ids:array<int>,decoded_text:string>")
+    return docs.withColumn("coded", both("text"))
 
 
 def word_tokenizer_file() -> str:
@@ -246,7 +261,7 @@ def word_tokenizer_file() -> str:
 
 def token_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them."""
-    coded = decode(encode(docs.select("doc_id", "text"), tokenizer_file).drop("text"), tokenizer_file)
+    coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file).select("doc_id", "coded.*")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
