@@ -18,10 +18,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import metadata as M
 from ..functions.text import decade
 from ..operators import dedup, enrichment
 from ..operators import genres as G
-from ..operators.joins import DEFAULT_BROADCAST_ROWS
+from ..operators.joins import DEFAULT_BROADCAST_ROWS, materialize, null_safe_on
+from ..sources.lookup_service import Lookup, fetch_metadata
+
 
 class MovieLoad:
     """Lazily built outputs of loading one movie feed.
@@ -113,3 +116,19 @@ class MovieLoad:
     @cached_property
     def movie_genres(self) -> DataFrame:
         return G.build_bridge(self.resolved_tokens)
+
+
+def backfilled_load(movies_raw: DataFrame, responses: DataFrame, lookup: Lookup, answers_path: str) -> MovieLoad:
+    """Movie load enriched from usable saved responses and, for all other requests, from ``lookup``.
+
+    Fetched answers are kept under ``answers_path``, so a repeated run calls for none of them again.
+    """
+    load = MovieLoad(movies_raw, responses)
+    usable = materialize(enrichment.request_outcomes(responses).where(F.col("response_class") == M.OK))
+    requests = load.requests
+    have = usable.select(F.col("lookup_title").alias("_t"), F.col("lookup_year").alias("_y"))
+    missing = requests.join(have, null_safe_on(requests, have, [("lookup_title", "_t"), ("lookup_year", "_y")]), "left_anti")
+    first_id = 1 + (responses.agg(F.max("response_id")).first()[0] or 0)
+    fetched = fetch_metadata(missing, lookup, answers_path, first_id=first_id)
+    load.outcomes = usable.unionByName(enrichment.request_outcomes(fetched))
+    return load

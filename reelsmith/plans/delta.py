@@ -12,20 +12,37 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import genres as G
+from ..operators.joins import materialize
 from ..operators.ratings import insert_missing, upsert
+from ..sources import snapshots as S
 from .catalogue import MovieLoad
+from .full_load import audit_tables, compute_once, gate, movie_issues, rating_issues
 from .rating_load import RatingLoad
 
 
+class StoredTables:
+    """Tables of a written snapshot, as the base that later files are merged into."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    movies = property(lambda self: S.read_table(self.spark, self.folder, "movies"))
+    genre_table = property(lambda self: S.read_table(self.spark, self.folder, "genres"))
+    movie_genres = property(lambda self: S.read_table(self.spark, self.folder, "movie_genres"))
+    duplicate_map = property(lambda self: S.read_table(self.spark, self.folder, "duplicate_map"))
+    ratings = property(lambda self: S.read_table(self.spark, self.folder, "ratings"))
+    users = property(lambda self: S.read_table(self.spark, self.folder, "users"))
+
+
 class MovieDelta:
     """Published catalogue (``base``) merged with a later movie file (``incoming``)."""
 
-    def __init__(self, base: MovieLoad, incoming: MovieLoad):
+    def __init__(self, base: MovieLoad | StoredTables, incoming: MovieLoad):
         self.base = base
         self.incoming = incoming
 
@@ -68,7 +85,7 @@ class MovieDelta:
 class RatingDelta:
     """Published ratings merged with the accepted pairs of a later rating file."""
 
-    def __init__(self, base: RatingLoad, incoming: RatingLoad):
+    def __init__(self, base: RatingLoad | StoredTables, incoming: RatingLoad):
         self.base = base
         self.incoming = incoming
 
@@ -79,3 +96,64 @@ class RatingDelta:
     @cached_property
     def users(self) -> DataFrame:
         return insert_missing(self.base.users, self.incoming.users, ["user_id"])
+
+
+def merge_movie_file(spark: SparkSession, stored: str, feed: DataFrame, responses: DataFrame | None,
+                     folder: str) -> MovieLoad:
+    """Merge a later movie file into the catalogue in ``stored``; write all its tables to ``folder``."""
+    incoming = compute_once(MovieLoad(feed, responses))
+    delta = MovieDelta(StoredTables(spark, stored), incoming)
+    S.write_table(delta.movies, folder, "movies")
+    S.write_table(delta.genres, folder, "genres")
+    delta.genres = S.read_table(spark, folder, "genres")
+    S.write_table(delta.movie_genres, folder, "movie_genres")
+    S.write_table(delta.duplicate_map, folder, "duplicate_map")
+    return incoming
+
+
+def merge_rating_file(spark: SparkSession, stored: str, feed: DataFrame, folder: str) -> RatingLoad:
+    """Merge a later rating file into the ratings in ``stored``; write ratings and users to ``folder``.
+
+    The file is checked against the movies and the duplicate map that ``folder`` already holds.
+    """
+    catalogue = StoredTables(spark, folder)
+    incoming = RatingLoad(feed, catalogue.movies.select("movie_id"), catalogue.duplicate_map)
+    incoming.tagged = materialize(incoming.tagged)
+    delta = RatingDelta(StoredTables(spark, stored), incoming)
+    S.write_table(delta.ratings, folder, "ratings")
+    S.write_table(delta.users, folder, "users")
+    return incoming
+
+
+def changed_rows(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> int:
+    """Stored rows that ``incoming`` replaces with other values (null equals null)."""
+    def values(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*keys, F.struct(*[c for c in stored.columns if c not in keys]).alias(name))
+    return values(stored, "old").join(values(incoming, "new"), keys).where("NOT old <=> new").count()
+
+
+def incremental_refresh(spark: SparkSession, stored: str, movies: DataFrame, ratings: DataFrame,
+                        responses: DataFrame | None, root: str, run_id: str | None = None) -> tuple[str, DataFrame]:
+    """Merge a later movie file and a later rating file into the snapshot ``stored``.
+
+    All tables go to a new snapshot, which is published only after a clean audit.  Returns its
+    folder and, per table, the rows before, added, changed and after.
+    """
+    folder = S.snapshot_path(root, run_id or S.new_run_id())
+    m = merge_movie_file(spark, stored, movies, responses, folder)
+    r = merge_rating_file(spark, stored, ratings, folder)
+    S.write_table(movie_issues(m, "movies_delta").unionByName(rating_issues(r, "ratings_delta")), folder, "issues")
+    S.write_table(audit_tables(spark, folder), folder, "audit")
+    gate(S.read_table(spark, folder, "audit"))
+    base, rows = StoredTables(spark, stored), []
+    # Rows of the other tables are only ever added.
+    changed = {"movies": changed_rows(base.movies, m.movies, ["movie_id"]),
+               "ratings": changed_rows(base.ratings, r.ratings, ["user_id", "movie_id"])}
+    for name in S.TABLE_NAMES:
+        before, after = (S.read_table(spark, where, name).count() for where in (stored, folder))
+        rows.append((name, before, after - before, changed.get(name, 0), after))
+    S.write_table(spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_added bigint, rows_changed bigint, rows_after bigint"),
+        folder, "changes")
+    S.publish(spark, folder)
+    return folder, S.read_table(spark, folder, "changes")

@@ -38,17 +38,17 @@ class LoadRun:
     issues: DataFrame
 
 
-def movie_issues(m: MovieLoad) -> DataFrame:
+def movie_issues(m: MovieLoad, source: str = "movies_raw") -> DataFrame:
     """Rejected, duplicate and not-enriched movie rows."""
     def tag(df, level, reason):
         return df.select(
-            F.lit("movies_raw").alias("source"), "seq",
+            F.lit(source).alias("source"), "seq",
             F.lit(level).alias("level"), F.lit(reason).alias("reason"),
             F.col("movieId").alias("movie_id"), F.lit(None).cast("bigint").alias("user_id"),
         )
 
     lookups = m.enriched.where(F.col("response_class") != M.OK).select(
-        F.lit("movies_raw").alias("source"), "seq",
+        F.lit(source).alias("source"), "seq",
         F.when(F.col("response_class") == M.EXCEPTION, F.lit("ERROR")).otherwise(F.lit("WARN")).alias("level"),
         F.col("response_class").alias("reason"),
         F.col("movieId").alias("movie_id"), F.lit(None).cast("bigint").alias("user_id"),
@@ -127,25 +127,42 @@ def load_counters(spark: SparkSession, m: MovieLoad, ratings_raw: DataFrame, iss
     return spark.createDataFrame([(k, values[k]) for k in COUNTER_ORDER], "metric string, value bigint")
 
 
-def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame,
-                 responses: DataFrame | None, root: str, run_id: str | None = None) -> LoadRun:
-    """Rebuild the five tables from the feeds and publish them as a new snapshot."""
-    folder = S.snapshot_path(root, run_id or S.new_run_id())
-    m = MovieLoad(movies_raw, responses)
-    # The keyed and enriched movie rows feed six outputs; compute them once.
+def compute_once(m: MovieLoad) -> MovieLoad:
+    """Materialize the keyed and enriched movie rows, which feed six outputs."""
     m.tagged = materialize(m.tagged)
     m.enriched = materialize(m.enriched)
+    return m
+
+
+def write_catalogue(m: MovieLoad, folder: str) -> None:
+    """Write movies, genres, their links and the duplicate map of a movie load."""
+    compute_once(m)
     S.write_table(m.movies, folder, "movies")
     S.write_table(m.genre_table, folder, "genres")
     S.write_table(m.movie_genres, folder, "movie_genres")
     S.write_table(m.duplicate_map, folder, "duplicate_map")
 
-    movies = S.read_table(spark, folder, "movies")
-    mapping = S.read_table(spark, folder, "duplicate_map")
-    r = RatingLoad(ratings_raw, movies.select("movie_id"), mapping)
+
+def write_ratings(spark: SparkSession, ratings_raw: DataFrame, folder: str) -> RatingLoad:
+    """Load a rating feed against the catalogue written in ``folder``; write ratings and users beside it."""
+    r = RatingLoad(ratings_raw, S.read_table(spark, folder, "movies").select("movie_id"),
+                   S.read_table(spark, folder, "duplicate_map"))
     S.write_table(r.ratings, folder, "ratings")
     # Every accepted line leaves a pair in ratings, so its users are the accepted users.
     S.write_table(S.read_table(spark, folder, "ratings").select("user_id").distinct(), folder, "users")
+    return r
+
+
+def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame, responses: DataFrame | None,
+                 root: str, run_id: str | None = None, publish: bool = True) -> LoadRun:
+    """Rebuild the five tables from the feeds and publish them as a new snapshot.
+
+    With ``publish`` false the snapshot is written and audited, but readers don't see it.
+    """
+    folder = S.snapshot_path(root, run_id or S.new_run_id())
+    m = MovieLoad(movies_raw, responses)
+    write_catalogue(m, folder)
+    r = write_ratings(spark, ratings_raw, folder)
     S.write_table(movie_issues(m).unionByName(rating_issues(r)), folder, "issues")
     issues = S.read_table(spark, folder, "issues")
     S.write_table(load_counters(spark, m, ratings_raw, issues), folder, "counters")
@@ -153,7 +170,8 @@ def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFr
     S.write_table(audit_tables(spark, folder), folder, "audit")
     audit = S.read_table(spark, folder, "audit")
     gate(audit)
-    S.publish(spark, folder)
+    if publish:
+        S.publish(spark, folder)
     return LoadRun(folder, S.read_table(spark, folder, "counters"), audit, issues)
 
 

@@ -19,8 +19,10 @@ from ..sources import snapshots as S
 from ..streaming import ingest
 from . import reports
 from .catalogue import MovieLoad
-from .delta import MovieDelta, RatingDelta
-from .full_load import LoadRun, apply_removals, full_refresh
+from . import delta
+from .full_load import (
+    LoadRun, apply_removals, full_refresh, movie_issues, rating_issues, write_catalogue, write_ratings,
+)
 from .rating_load import RatingLoad
 
 
@@ -179,9 +181,17 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalogue tables
 
+def _new_load(spark: SparkSession) -> str:
+    """Folder for the tables of a partial load, which readers of published snapshots don't see."""
+    return S.snapshot_path(S.shared_root(spark), S.new_run_id())
+
+
 def movie_catalogue_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Published movies table of the movie feed, enriched from saved responses."""
-    return movie_load(spark, folder).movies
+    """Load the movie feed, enriched from saved responses, into the catalogue tables; return the movies."""
+    m, target = movie_load(spark, folder), _new_load(spark)
+    write_catalogue(m, target)
+    S.write_table(movie_issues(m), target, "issues")
+    return S.read_table(spark, target, "movies")
 
 
 def movies_unenriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,8 +271,11 @@ def remap_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Published ratings table of the rating feed."""
-    return rating_load_of(spark, folder).ratings
+    """Load the rating feed into the ratings, users and issue tables; return the ratings."""
+    target = _new_load(spark)
+    write_catalogue(movie_load(spark, folder, enriched=False), target)
+    S.write_table(rating_issues(write_ratings(spark, ratings_raw(spark, folder), target)), target, "issues")
+    return S.read_table(spark, target, "ratings")
 
 
 def user_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,9 +405,9 @@ def approx_median_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing jobs
 
-def _full_refresh(spark: SparkSession, folder: str) -> LoadRun:
+def _full_refresh(spark: SparkSession, folder: str, publish: bool = True) -> LoadRun:
     return full_refresh(spark, movies_raw(spark, folder), ratings_raw(spark, folder),
-                        lookup_responses(spark, folder), S.shared_root(spark))
+                        lookup_responses(spark, folder), S.shared_root(spark), publish=publish)
 
 
 def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,18 +417,18 @@ def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Every skipped, warned or rejected row of a full load."""
-    return _full_refresh(spark, folder).issues
+    return _full_refresh(spark, folder, publish=False).issues
 
 
 def issue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Issues of a full load counted by source, level and reason."""
-    return _full_refresh(spark, folder).issues.groupBy("source", "level", "reason").agg(
+    return _full_refresh(spark, folder, publish=False).issues.groupBy("source", "level", "reason").agg(
         F.count(F.lit(1)).alias("issue_count"))
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key, uniqueness, required-value and reference checks of the loaded tables."""
-    return _full_refresh(spark, folder).audit
+    return _full_refresh(spark, folder, publish=False).audit
 
 
 def scan_tables_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,36 +450,52 @@ def scan_tables_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the removal requests to a fresh load; return per-table row counts."""
-    run = _full_refresh(spark, folder)
+    """Publish a load without what the removal requests name; return per-table row counts."""
+    run = _full_refresh(spark, folder, publish=False)
     requests = feeds.read_removals(spark, table_path(folder, "removal_requests"))
     return apply_removals(spark, run.folder, requests, S.shared_root(spark))[1]
 
 
-def _movie_delta(spark: SparkSession, folder: str, enriched: bool = True) -> MovieDelta:
-    responses = lookup_responses(spark, folder) if enriched else None
-    base = MovieLoad(movies_raw(spark, folder), responses)
-    incoming = MovieLoad(feeds.read_movies(spark, table_path(folder, "movies_delta")), responses)
-    return MovieDelta(base, incoming)
+def movies_delta(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.read_movies(spark, table_path(folder, "movies_delta"))
+
+
+def ratings_delta(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.read_ratings(spark, table_path(folder, "ratings_delta"))
 
 
 def movie_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue after applying the later movie file."""
-    return _movie_delta(spark, folder).movies
+    """Load the catalogue, then merge the later movie file into its stored tables; return the movies."""
+    stored, target = _new_load(spark), _new_load(spark)
+    write_catalogue(movie_load(spark, folder), stored)
+    m = delta.merge_movie_file(spark, stored, movies_delta(spark, folder), lookup_responses(spark, folder), target)
+    S.write_table(movie_issues(m, "movies_delta"), target, "issues")
+    return S.read_table(spark, target, "movies")
 
 
 def movie_delta_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Movies the later movie file adds or changes, with old and new title."""
-    return _movie_delta(spark, folder).changes()
+    incoming = MovieLoad(movies_delta(spark, folder), lookup_responses(spark, folder))
+    return delta.MovieDelta(movie_load(spark, folder), incoming).changes()
 
 
 def rating_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings after merging the later rating file."""
-    md = _movie_delta(spark, folder, enriched=False)
-    base = RatingLoad(ratings_raw(spark, folder), md.base.movies.select("movie_id"), md.base.duplicate_map)
-    incoming = RatingLoad(feeds.read_ratings(spark, table_path(folder, "ratings_delta")),
-                          md.movies.select("movie_id"), md.duplicate_map)
-    return RatingDelta(base, incoming).ratings
+    """Load ratings, then merge the later rating file into the stored tables; return the ratings."""
+    stored, target = _new_load(spark), _new_load(spark)
+    write_catalogue(movie_load(spark, folder, enriched=False), stored)
+    write_ratings(spark, ratings_raw(spark, folder), stored)
+    delta.merge_movie_file(spark, stored, movies_delta(spark, folder), None, target)
+    r = delta.merge_rating_file(spark, stored, ratings_delta(spark, folder), target)
+    S.write_table(rating_issues(r, "ratings_delta"), target, "issues")
+    return S.read_table(spark, target, "ratings")
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the later movie and rating files into a stored snapshot; return what changed per table."""
+    stored = _full_refresh(spark, folder).folder
+    return delta.incremental_refresh(
+        spark, stored, movies_delta(spark, folder), ratings_delta(spark, folder),
+        lookup_responses(spark, folder), S.shared_root(spark))[1]
 
 
 # ---------------------------------------------------------------- streaming jobs

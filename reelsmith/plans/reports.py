@@ -39,6 +39,16 @@ def movie_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_overview(movies: DataFrame, ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
+    """Every movie with its genre names in id order, its number of ratings and their rounded mean."""
+    named = movie_genres.join(genres, "genre_id").groupBy("movie_id").agg(
+        F.array_sort(F.collect_list(F.struct("genre_id", "name"))).alias("linked"))
+    return movies.join(named, "movie_id", "left").join(per_movie(ratings), "movie_id", "left").select(
+        "movie_id", "title", "release_year", "omdb_director",
+        F.coalesce(F.col("linked.name"), F.array().cast("array<string>")).alias("genres"),
+        F.coalesce("rating_count", F.lit(0)).cast("bigint").alias("rating_count"), _mean().alias("avg_rating"))
+
+
 def top_movie(movies: DataFrame, ratings: DataFrame, k: int = 1) -> DataFrame:
     """Highest rounded mean, then most ratings, then lowest id."""
     return movie_rating_stats(movies, ratings).orderBy(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,48 +49,62 @@ def read_removals(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_feed(spark, path, schemas.REMOVAL_REQUESTS)
 
 
+#: A CSV file may have at most so many columns; a wider one fails instead of losing values.
+MAX_CSV_COLUMNS = 16
+
+
+def _file_order(path: Column) -> Column:
+    """Sort key of a file path in which numbers count by value, so file 10 follows file 9."""
+    def part(text: Column) -> Column:
+        digits = F.ltrim(text, F.lit("0"))
+        return F.when(text.rlike("^[0-9]"), F.concat(F.lpad(F.length(digits).cast("string"), 4, "0"), digits)).otherwise(text)
+    return F.transform(F.regexp_extract_all(path, F.lit("([0-9]+|[^0-9]+)")), part)
+
+
 def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: str,
                   multi_line: bool = False) -> DataFrame:
-    """Read CSV text as strings by header name and number the lines in file order.
+    """Read CSV text as strings by each file's own header and number the lines in file order.
 
+    Files may have their columns in any order; a column that a file lacks becomes null.
     The position of a line is its split's first-line number plus its rank within the
     split.  Rows are staged once under ``staging`` so that the numbering is computed on
     one fixed scan (monotonically_increasing_id is only stable within one scan).
     ``multi_line`` allows quoted fields with line breaks; each file is then one split.
     """
-    # All columns are read as text by header name (no inference pass); an expected
-    # column the file lacks, such as an old feed without timestamps, becomes null.
+    names = [f"c{i}" for i in range(MAX_CSV_COLUMNS + 1)]
     text = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .csv(path)
+        spark.read.schema(", ".join(f"{name} string" for name in names))
+        .option("header", False).option("escape", '"').option("multiLine", multi_line)
+        # Only a blank field is null; a value that no text holds keeps quoted empty text apart from it.
+        .option("nullValue", "\uffff").csv(path)
     )
-    present = set(text.columns)
-    raw = text.select(
-        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns],
+    staged_path = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    text.select(
+        F.array(*names).alias("_fields"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-    )
-    staged_path = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    raw.write.parquet(staged_path)
+    ).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    splits = staged.groupBy("_file", "_block").agg(
-        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
-    )
+
     # Splits are few (input bytes / split size); a running sum over them is cheap.
-    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_file", "_block", "_first_row",
-        F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_offset"),
-    )
+    header = (F.col("_block") == 0).cast("bigint")
+    splits = staged.groupBy("_file", "_block").agg(F.min("_row").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    order = Window.orderBy(_file_order(F.col("_file")), "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "_file", "_block", "_top", (F.col("_top") + header).alias("_first_row"),
+        F.coalesce(F.sum(F.col("_n") - header).over(order), F.lit(0)).alias("_offset"))
+    tops = splits.where("_block = 0").select("_file", F.col("_top").alias("_row"))
+    too_wide = F.get("_fields", F.lit(MAX_CSV_COLUMNS)).isNotNull()
+    fields = F.when(too_wide, F.raise_error(F.concat(F.lit("too many columns in "), "_file"))).otherwise(F.col("_fields"))
+    places = staged.join(F.broadcast(tops), ["_file", "_row"]).select("_file", fields.alias("_names")).select(
+        "_file", *[(F.array_position("_names", F.lit(c)) - 1).cast("int").alias(f"_at_{c}") for c in columns])
     return (
-        staged.join(F.broadcast(offsets), ["_file", "_block"])
+        staged.join(F.broadcast(splits.drop("_top").join(places, "_file")), ["_file", "_block"])
+        .where("_row >= _first_row")
         .select(
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("seq"),
-            *columns,
+            *[F.get("_fields", F.col(f"_at_{c}")).alias(c) for c in columns],
         )
     )
 

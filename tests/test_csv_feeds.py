@@ -80,3 +80,23 @@ def test_feeds_without_optional_columns(spark, tmp_path):
     r = feeds.read_ratings_csv(spark, str(ratings), str(tmp_path / "s2"))
     assert [tuple(x) for x in m.collect()] == [(0, 1, "Alpha (1995)", None)]
     assert [tuple(x) for x in r.collect()] == [(0, 10, 1, 4.0, None)]
+
+
+def test_each_file_has_its_own_column_order(spark, tmp_path):
+    # Made-up feed lines for the test; file 10 comes after file 9.
+    source = tmp_path / "ratings"
+    source.mkdir()
+    (source / "r-10.csv").write_text("rating,movieId,userId\n2.0,7,12\n", encoding="utf-8")
+    (source / "r-9.csv").write_text("movieId,timestamp,userId,rating\n5,60,11,4.5\n6,,11,1.0\n", encoding="utf-8")
+    got = feeds.read_ratings_csv(spark, str(source), str(tmp_path / "staged")).orderBy("seq")
+    assert [tuple(r) for r in got.collect()] == [(0, 11, 5, 4.5, 60), (1, 11, 6, 1.0, None), (2, 12, 7, 2.0, None)]
+
+
+def test_text_of_movie_files_is_unchanged(spark, tmp_path):
+    titles = ["NA", "null", "", " x ", 'a "b", c', "two\nlines", "back\\slash", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "movieId long, title string")
+    out = str(tmp_path / "movies")
+    (rows.coalesce(1).write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(out))
+    got = feeds.read_movies_csv(spark, out, str(tmp_path / "staged")).orderBy("seq")
+    assert [r.title for r in got.collect()] == titles
