@@ -28,6 +28,18 @@ BODY_MEMBERS = (
 SENTINELS = ("N/A", "")
 
 
+# A body up to its next member value that is a number, and that number.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NEXT_NUMBER = (
+    rf'(?s)\G((?:{_STRING}|[^":]++|:(?![ \t\r\n]*+-?[0-9]))*+:[ \t\r\n]*+)'
+    r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,}])')
+
+
+def quote_numbers(body: Column) -> Column:
+    """JSON text with the numbers among its member values made strings, which keeps their digits as written."""
+    return F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
+
+
 def decode_body(body: Column | str) -> Column:
     """Struct of the body's members; null unless the body is one JSON object and nothing else.
 
@@ -36,7 +48,7 @@ def decode_body(body: Column | str) -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<struct<{BODY_MEMBERS}>>", strict)
+    items = F.from_json(F.concat(F.lit("["), quote_numbers(b), F.lit("]")), f"array<struct<{BODY_MEMBERS}>>", strict)
     return F.when(F.btrim(b, F.lit(" \t\n\r")).startswith("{") & (F.size(items) == 1), F.get(items, F.lit(0)))
 
 

@@ -6,8 +6,8 @@ lines are duplicates whose ids are remapped to it.
 
 Skew: one natural key may hold a large share of the lines.  The first line per key
 is found with a hash aggregate (map-side combined, so a hot key costs one row per
-task), and lines are then tagged by joining that one-row-per-key table back, with
-hot keys split off into a broadcast join.
+task), and lines are then tagged by joining that one-row-per-key table back, a join
+in which Spark can split a hot key's lines over many tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import release_year, strip_ws
-from .joins import bounded_broadcast, materialize, null_safe_on
-
-# Lines of one natural key above which the key is handled as a hot key.
-HOT_KEY_ROWS = 1_000_000
+from .joins import null_safe_on
 
 MISSING_ID = "missing_id"
 MISSING_TITLE = "missing_title"
@@ -45,41 +42,18 @@ def with_natural_key(movies: DataFrame) -> DataFrame:
 
 
 def key_firsts(keyed: DataFrame) -> DataFrame:
-    """One row per natural key: first_seq, canonical_id (id of the first line), row_count."""
+    """One row per natural key: first_seq and canonical_id (id of the first line)."""
     return keyed.groupBy("key_title", "key_year").agg(
         F.min("seq").alias("first_seq"),
         F.min_by("movieId", "seq").alias("canonical_id"),
-        F.count(F.lit(1)).alias("row_count"),
     )
 
 
-def tag_first_lines(keyed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Each valid keyed line with first_seq and canonical_id of its natural key.
-
-    Keys with more than ``hot_rows`` lines are split off: there are at most
-    (lines / hot_rows) of them, so their one-row summaries are broadcast and their
-    lines are tagged without a shuffle.  All other lines meet their key's summary in
-    a shuffle join whose partitions then hold at most ``hot_rows`` lines per key.
-    """
-    firsts = materialize(key_firsts(keyed))
-    summary = firsts.select(
-        F.col("key_title").alias("_kt"), F.col("key_year").alias("_ky"),
-        "first_seq", "canonical_id", (F.col("row_count") > hot_rows).alias("_hot"),
-    )
-    hot = bounded_broadcast(summary.where("_hot").select(
-        F.col("_kt").alias("_h_kt"), F.col("_ky").alias("_h_ky"),
-        F.col("first_seq").alias("_hfirst_seq"), F.col("canonical_id").alias("_hcanonical_id")))
-    marked = keyed.join(
-        hot, null_safe_on(keyed, hot, [("key_title", "_h_kt"), ("key_year", "_h_ky")]), "left")
-    hot_lines = marked.where(F.col("_h_kt").isNotNull()).select(
-        *keyed.columns,
-        F.col("_hfirst_seq").alias("first_seq"), F.col("_hcanonical_id").alias("canonical_id"))
-    cold = summary.where(~F.col("_hot")).drop("_hot")
-    rest = marked.where(F.col("_h_kt").isNull()).select(*keyed.columns)
-    cold_lines = rest.join(
-        cold, null_safe_on(rest, cold, [("key_title", "_kt"), ("key_year", "_ky")]), "inner"
-    ).drop("_kt", "_ky")
-    return hot_lines.unionByName(cold_lines)
+def tag_first_lines(keyed: DataFrame) -> DataFrame:
+    """Each valid keyed line with first_seq and canonical_id of its natural key."""
+    firsts = key_firsts(keyed).select(
+        F.col("key_title").alias("_kt"), F.col("key_year").alias("_ky"), "first_seq", "canonical_id")
+    return keyed.join(firsts, null_safe_on(keyed, firsts, [("key_title", "_kt"), ("key_year", "_ky")])).drop("_kt", "_ky")
 
 
 def kept_lines(tagged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from .joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
+from .joins import materialize
 
 # Genre text that means 'no genres' (compared ignoring case).
 NO_GENRES = "(no genres listed)"
@@ -81,11 +81,9 @@ def build_dimension(tokens: DataFrame, existing: DataFrame | None = None) -> Dat
     return existing.select("genre_id", "name").unionByName(numbered)
 
 
-def resolve_ids(tokens: DataFrame, dimension: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Tokens with the genre_id of their exact name (the dimension broadcast when small)."""
-    return tokens.join(bounded_broadcast(dimension.select("name", "genre_id"), max_broadcast_rows),
-                       "name", "inner")
+def resolve_ids(tokens: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Tokens with the genre_id of their exact name."""
+    return tokens.join(dimension.select("name", "genre_id"), "name")
 
 
 def build_bridge(resolved: DataFrame, existing: DataFrame | None = None) -> DataFrame:

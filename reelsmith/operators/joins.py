@@ -1,16 +1,18 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Intermediate tables and join conditions.
+
+Joins are left to Spark: it broadcasts a side below ``spark.sql.autoBroadcastJoinThreshold``
+bytes and splits the partitions of hot keys otherwise.  For that it must know a side's size,
+which ``stored`` gives it.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-# Rows of a narrow (id-sized) table that may be broadcast to every executor.
-# Two million 8-16 byte rows build a hash relation of well under 100 MB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and cut its lineage.
@@ -22,17 +24,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The side is materialized first so that the count is exact and cheap.  Above the
-    bound the plain DataFrame is returned, and the join falls back to a shuffle join
-    that adaptive execution can still split when keys are skewed.
-    """
-    df = materialize(df)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the session's shared folder and read back, with a known size."""
+    path = f"{checkpoint_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
@@ -42,34 +38,3 @@ def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]
         c = left[lc].eqNullSafe(right[rc])
         cond = c if cond is None else (cond & c)
     return cond
-
-
-# Lines of one key above which a shuffle join would be skewed by that key.
-HOT_KEY_ROWS = 1_000_000
-
-
-def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Join ``big`` to ``small`` on one key; ``small_key`` must not be a column of ``big``.
-
-    ``small`` is broadcast when its size allows.  Otherwise keys holding more than
-    ``hot_rows`` lines of ``big`` are found by a map-side combined count; there are at
-    most (lines / hot_rows) of them, so their rows of ``small`` are broadcast and their
-    lines joined without a shuffle, while all other lines take a shuffle join in which
-    no key holds more than ``hot_rows`` lines.
-    """
-    small = materialize(small)
-    cond = F.col(big_key) == F.col(small_key)
-    if small.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(small), cond, how)
-    hot = bounded_broadcast(
-        big.groupBy(big_key).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows).select(F.col(big_key).alias("_hot_key")),
-        max_broadcast_rows)
-    marked = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left")
-    hot_lines = marked.where(F.col("_hot_key").isNotNull()).drop("_hot_key")
-    cold_lines = marked.where(F.col("_hot_key").isNull()).drop("_hot_key")
-    hot_small = bounded_broadcast(small.join(hot, F.col(small_key) == F.col("_hot_key"), "left_semi"),
-                                  max_broadcast_rows)
-    return hot_lines.join(hot_small, cond, how).unionByName(cold_lines.join(small, cond, how))

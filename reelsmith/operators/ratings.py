@@ -1,9 +1,9 @@
 """Rating feed operators: remap, validate, keep the last line per user and movie.
 
-Skew: one movie can hold a tenth of all ratings.  The remap and known-movie joins
-broadcast the (id-only) movie side when its size is proven small; otherwise hot
-movies are split off into a broadcast join and only the rest is shuffled.  The last-line-wins
-upsert is a hash aggregate on (user_id, movie_id) with map-side combining.
+Skew: one movie can hold a tenth of all ratings.  Lines meet the movies in a single join
+with a table of movie ids, after which they are dealt out anew by user and movie, so Spark
+may split a hot movie's lines over many tasks.  The last-line-wins upsert is a hash aggregate
+on (user_id, movie_id) with map-side combining.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import epoch_to_iso, is_missing_number
-from .joins import DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS, bounded_broadcast, skew_safe_join
+from .joins import stored
 
 # Row status after validation, in the order the load tests them.
 INVALID_ID = "invalid_id"
@@ -21,82 +21,39 @@ INVALID_RATING = "invalid_rating"
 ACCEPTED = "accepted"
 
 
-def _with_ids(ratings: DataFrame) -> DataFrame:
-    return ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+def rating_targets(mapping: DataFrame, movies: DataFrame) -> DataFrame:
+    """Where a line goes that names a movie id: the id it counts for, and whether that is published.
 
-
-def _remapped(joined: DataFrame) -> DataFrame:
-    return joined.select(
-        "seq",
-        F.col("userId").alias("user_id"),
-        F.col("movieId").alias("sent_movie_id"),
-        F.coalesce("canonical_id", "movieId").alias("movie_id"),
-        "rating",
-        "timestamp",
-    )
-
-
-def _tagged(ratings: DataFrame, checked: DataFrame) -> DataFrame:
-    """Status of remapped lines joined to ``_known``, plus the lines missing an id."""
-    valid = checked.select(
-        "seq", "user_id", "sent_movie_id", "movie_id", "rating", "timestamp",
-        F.when(F.col("_known").isNull(), F.lit(ORPHAN))
-        .when(is_missing_number("rating"), F.lit(INVALID_RATING))
-        .otherwise(F.lit(ACCEPTED)).alias("status"),
-    )
-    missing_ids = ratings.where(F.col("userId").isNull() | F.col("movieId").isNull()).select(
-        "seq",
-        F.col("userId").alias("user_id"),
-        F.lit(None).cast("bigint").alias("sent_movie_id"),
-        F.col("movieId").alias("movie_id"),
-        "rating",
-        "timestamp",
-        F.lit(INVALID_ID).alias("status"),
-    )
-    return valid.unionByName(missing_ids)
-
-
-def mapping_side(mapping: DataFrame) -> DataFrame:
-    """The duplicate map as the right side of the remap join."""
-    return mapping.select(F.col("movie_id").alias("_dup"), "canonical_id")
-
-
-def known_side(movie_ids: DataFrame) -> DataFrame:
-    """Published movie ids as the right side of the known-movie join."""
-    return movie_ids.select(F.col("movie_id").alias("_known")).distinct()
-
-
-def remap_ids(ratings: DataFrame, mapping: DataFrame,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Rows with both ids, with sent_movie_id and movie_id (canonical when mapped).
-
-    One step only: the canonical id is never looked up again.
+    Duplicate ids go to their canonical id, in one step: that id is never looked up again.
     """
-    return _remapped(skew_safe_join(_with_ids(ratings), mapping_side(mapping), "movieId", "_dup",
-                                    "left", max_broadcast_rows, hot_rows))
+    known = movies.select("movie_id").distinct()
+    targets = known.join(mapping, "movie_id", "full").select(
+        F.col("movie_id").alias("_sent"), F.coalesce("canonical_id", "movie_id").alias("_target"))
+    published = known.select(F.col("movie_id").alias("_target"), F.lit(True).alias("_published"))
+    return stored(targets.join(published, "_target", "left"))
 
 
-def tag_ratings(ratings: DataFrame, mapping: DataFrame, movie_ids: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def tag_ratings(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     """Every feed row with user_id, sent_movie_id, movie_id and a ``status``.
 
     status is invalid_id (a missing id), orphan (no such published movie after the
     remap), invalid_rating (null or NaN rating) or accepted.  No range check.
     """
-    remapped = remap_ids(ratings, mapping, max_broadcast_rows, hot_rows)
-    checked = skew_safe_join(remapped, known_side(movie_ids), "movie_id", "_known", "left",
-                             max_broadcast_rows, hot_rows)
-    return _tagged(ratings, checked)
+    user, movie = F.col("userId"), F.col("movieId")
+    return ratings.join(targets, movie == F.col("_sent"), "left").select(
+        "seq", user.alias("user_id"), movie.alias("sent_movie_id"),
+        F.when(user.isNotNull(), F.coalesce("_target", movie)).otherwise(movie).alias("movie_id"),
+        "rating", "timestamp",
+        F.when(user.isNull() | movie.isNull(), F.lit(INVALID_ID))
+        .when(F.col("_published").isNull(), F.lit(ORPHAN))
+        .when(is_missing_number("rating"), F.lit(INVALID_RATING))
+        .otherwise(F.lit(ACCEPTED)).alias("status"),
+    )
 
 
-def tag_ratings_prepared(ratings: DataFrame, mapping: DataFrame, known: DataFrame) -> DataFrame:
-    """As tag_ratings, with join sides from ``mapping_side`` and ``known_side`` that the
-    caller has sized once (for example for every batch of a stream)."""
-    remapped = _remapped(_with_ids(ratings).join(mapping, F.col("movieId") == F.col("_dup"), "left"))
-    checked = remapped.join(known, F.col("movie_id") == F.col("_known"), "left")
-    return _tagged(ratings, checked)
+def accepted_lines(tagged: DataFrame) -> DataFrame:
+    # The null checks follow from the status, but only as such do they reach the scan.
+    return tagged.where(F.col("user_id").isNotNull() & F.col("sent_movie_id").isNotNull() & (F.col("status") == ACCEPTED))
 
 
 def last_per_pair(accepted: DataFrame) -> DataFrame:
@@ -113,17 +70,10 @@ def last_per_pair(accepted: DataFrame) -> DataFrame:
     )
 
 
-def upsert(existing: DataFrame, incoming: DataFrame, keys: list[str],
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``incoming`` replace rows of ``existing`` with the same keys.
-
-    A later file is usually far smaller than the published table, so its key set is
-    broadcast when its size allows and the published table is filtered in place,
-    without a shuffle.
-    """
-    replaced = bounded_broadcast(incoming.select(*keys).distinct(), max_broadcast_rows)
-    kept = existing.join(replaced, keys, "left_anti")
-    return kept.unionByName(incoming.select(*existing.columns))
+def upsert(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``incoming`` replace rows of ``existing`` with the same keys."""
+    incoming = stored(incoming.select(*existing.columns))
+    return existing.join(incoming.select(*keys), keys, "left_anti").select(*existing.columns).unionByName(incoming)
 
 
 def insert_missing(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from ..functions import metadata as M
 from ..functions.text import decade
 from ..operators import dedup, enrichment
 from ..operators import genres as G
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, materialize, null_safe_on
+from ..operators.joins import materialize, null_safe_on, stored
 from ..sources.lookup_service import Lookup, fetch_metadata
 
 
@@ -32,11 +32,9 @@ class MovieLoad:
     ``responses`` are the saved lookup calls; None switches enrichment off.
     """
 
-    def __init__(self, movies_raw: DataFrame, responses: DataFrame | None,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, movies_raw: DataFrame, responses: DataFrame | None):
         self.raw = movies_raw
         self.responses = responses
-        self.max_broadcast_rows = max_broadcast_rows
         self.valid, self.rejected = dedup.reject_invalid_movies(movies_raw)
 
     @cached_property
@@ -107,11 +105,11 @@ class MovieLoad:
 
     @cached_property
     def genre_table(self) -> DataFrame:
-        return self.genres()
+        return stored(self.genres())
 
     @cached_property
     def resolved_tokens(self) -> DataFrame:
-        return G.resolve_ids(self.tokens, self.genre_table, self.max_broadcast_rows)
+        return G.resolve_ids(self.tokens, self.genre_table)
 
     @cached_property
     def movie_genres(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as TX
 from ..operators import dedup, enrichment, genres
-from ..operators.ratings import remap_ids
+from ..operators import ratings as R
 from ..sources import feeds
 from ..sources import snapshots as S
 from ..streaming import ingest
@@ -227,8 +227,7 @@ def epoch_to_iso(spark: SparkSession, folder: str) -> DataFrame:
 
 def remap_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings pointed at canonical movie ids."""
-    m = movie_load(spark, folder, enriched=False)
-    return remap_ids(ratings_raw(spark, folder), m.duplicate_map).select(
+    return rating_load_of(spark, folder).tagged.where(F.col("status") != R.INVALID_ID).select(
         "seq", "user_id", "sent_movie_id", "movie_id"
     )
 
@@ -346,7 +345,7 @@ def rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Movies without a rating, which drop out of the rating reports."""
     m, r = _published(spark, folder)
-    return reports.unrated_movies(m.movies, r.ratings)
+    return reports.unrated_movies(m.movies, r.accepted)
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +388,7 @@ def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_raters_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct raters per genre, from mergeable sketches."""
     m, r = _published(spark, folder)
-    return reports.approx_distinct_raters_by_genre(r.ratings, m.movie_genres, m.genre_table)
+    return reports.approx_distinct_raters_by_genre(r.accepted, m.movie_genres, m.genre_table)
 
 
 def approx_heavy_movies(spark: SparkSession, folder: str) -> DataFrame:

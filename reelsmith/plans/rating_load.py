@@ -15,28 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import ratings as R
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, HOT_KEY_ROWS
 
 
 class RatingLoad:
     """Lazily built outputs of loading one rating feed against published movies."""
 
-    def __init__(self, ratings_raw: DataFrame, movies: DataFrame, duplicate_map: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_rows: int = HOT_KEY_ROWS):
+    def __init__(self, ratings_raw: DataFrame, movies: DataFrame, duplicate_map: DataFrame):
         self.raw = ratings_raw
         self.movies = movies
         self.mapping = duplicate_map
-        self.max_broadcast_rows = max_broadcast_rows
-        self.hot_rows = hot_rows
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return R.tag_ratings(self.raw, self.mapping, self.movies.select("movie_id"),
-                             self.max_broadcast_rows, self.hot_rows)
+        return R.tag_ratings(self.raw, R.rating_targets(self.mapping, self.movies))
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.tagged.where(F.col("status") == R.ACCEPTED)
+        return R.accepted_lines(self.tagged)
 
     @cached_property
     def pairs(self) -> DataFrame:

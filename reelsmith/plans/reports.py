@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize, skew_safe_join
+from ..operators.joins import materialize, stored
 
 UNKNOWN_DIRECTOR = "(Unknown)"
 
@@ -70,7 +70,7 @@ def top_movies_min_support(movies: DataFrame, ratings: DataFrame, k: int = 10,
 def genre_rating_stats(ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Every genre with a rating: genre, avg_rating, rating_count (once per linked genre)."""
     linked = per_movie(ratings).join(movie_genres, "movie_id").join(
-        bounded_broadcast(genres.select("genre_id", "name")), "genre_id"
+        genres.select("genre_id", "name"), "genre_id"
     )
     return (
         linked.groupBy(F.col("name").alias("genre"))
@@ -190,9 +190,9 @@ def genre_by_decade(movies: DataFrame, movie_genres: DataFrame, genres: DataFram
     return (
         movies.select("movie_id", "decade")
         .join(movie_genres, "movie_id")
-        .join(bounded_broadcast(genres.select("genre_id", "name")), "genre_id")
+        .join(genres.select("genre_id", "name"), "genre_id")
         .groupBy("decade", F.col("name").alias("genre"))
-        .agg(F.count_distinct("movie_id").alias("movie_count"))
+        .agg(F.count(F.lit(1)).alias("movie_count"))
     )
 
 
@@ -220,7 +220,7 @@ def genre_cooccurrence(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     ).groupBy(F.col("p.x").alias("x"), F.col("p.y").alias("y")).agg(
         F.sum("movies").alias("movie_count")
     )
-    names = bounded_broadcast(genres.select("genre_id", "name"))
+    names = genres.select("genre_id", "name")
     nx = names.select(F.col("genre_id").alias("x"), F.col("name").alias("nx"))
     ny = names.select(F.col("genre_id").alias("y"), F.col("name").alias("ny"))
     named = pairs.join(nx, "x").join(ny, "y")
@@ -234,18 +234,15 @@ def genre_cooccurrence(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
 
 def approx_distinct_raters_by_genre(ratings: DataFrame, movie_genres: DataFrame,
                                     genres: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct raters per genre from mergeable per-movie HLL sketches.
+    """Estimated distinct raters per genre; ``ratings`` may name a user and movie more than once.
 
-    Each movie's raters become one sketch; sketches are unioned per genre, so the
-    fact table is never multiplied by the bridge.
+    Each task sketches the raters it sees of each genre, so only sketches are shuffled.
     """
-    sketches = ratings.groupBy("movie_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
+    links = stored(movie_genres.join(genres, "genre_id").select("movie_id", F.col("name").alias("genre")))
     return (
-        sketches.join(movie_genres, "movie_id")
-        .join(bounded_broadcast(genres.select("genre_id", "name")), "genre_id")
-        .groupBy(F.col("name").alias("genre"))
-        .agg(F.hll_union_agg("sk").alias("sk"))
-        .select("genre", F.hll_sketch_estimate("sk").alias("raters"))
+        ratings.select("user_id", "movie_id").join(links, "movie_id")
+        .groupBy("genre")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("raters"))
     )
 
 
@@ -261,18 +258,14 @@ def heavy_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_median_rating_by_year(movies: DataFrame, ratings: DataFrame,
-                                 accuracy: int = 10000,
-                                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                 accuracy: int = 10000) -> DataFrame:
     """Per release year: exact rating_count and approximate median rating."""
-    years = movies.where(F.col("release_year").isNotNull()).select(
-        F.col("movie_id").alias("_movie"), "release_year")
+    years = stored(movies.where(F.col("release_year").isNotNull()).select("movie_id", "release_year"))
     return (
-        skew_safe_join(ratings.select("movie_id", "rating"), years, "movie_id", "_movie", "inner",
-                       max_broadcast_rows)
+        ratings.select("movie_id", "rating").join(years, "movie_id")
         .groupBy("release_year")
         .agg(
             F.count(F.lit(1)).alias("rating_count"),
             F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
         )
     )
-

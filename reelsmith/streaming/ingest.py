@@ -28,7 +28,7 @@ from ..functions.text import decade, epoch_to_iso
 from ..operators import dedup, enrichment
 from ..operators import genres as G
 from ..operators import ratings as R
-from ..operators.joins import bounded_broadcast, null_safe_on
+from ..operators.joins import null_safe_on
 from ..sources import snapshots as S
 
 # ---------------------------------------------------------------- log helpers
@@ -107,17 +107,16 @@ RATING_LOG = "user_id bigint, movie_id bigint, seq bigint, rating double, timest
 ISSUE_LOG = "source string, seq bigint, level string, reason string, movie_id bigint, user_id bigint"
 
 
-def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFrame,
-                 mapping: DataFrame, compact_every: int = 0) -> None:
+def rating_batch(batch: DataFrame, batch_id: int, state: str, targets: DataFrame,
+                 compact_every: int = 0) -> None:
     """Validate one batch of rating lines and record its winners, users and issues.
 
-    ``movie_ids`` and ``mapping`` are join sides from ``known_side`` and ``mapping_side``,
-    sized once when the stream starts.
+    ``targets`` come from ``rating_targets``, made once when the stream starts.
     """
     spark = batch.sparkSession
     folder = _attempt_folder(state, batch_id)
-    tagged = R.tag_ratings_prepared(batch, mapping, movie_ids)
-    accepted = tagged.where(F.col("status") == R.ACCEPTED)
+    tagged = R.tag_ratings(batch, targets).persist()
+    accepted = R.accepted_lines(tagged)
     winners = accepted.groupBy("user_id", "movie_id").agg(
         F.max("seq").alias("seq"),
         F.max_by("rating", "seq").alias("rating"),
@@ -133,6 +132,7 @@ def rating_batch(batch: DataFrame, batch_id: int, state: str, movie_ids: DataFra
         "movie_id", "user_id",
     )
     _write_log(issues, folder, "issues_log")
+    tagged.unpersist()
     _finish(spark, folder)
     if _compact_due(batch_id, compact_every):
         compact(spark, state, batch_id, RATING_LOGS)
@@ -145,12 +145,11 @@ def start_rating_ingest(spark: SparkSession, source_folder: str, state: str, mov
 
     Every ``compact_every`` batches the finished batches are compacted (0 turns it off).
     """
-    movie_ids = bounded_broadcast(R.known_side(movies))
-    fixed_map = bounded_broadcast(R.mapping_side(mapping))
+    targets = R.rating_targets(mapping, movies)
     writer = (
         _stream(spark, source_folder, pattern, schemas.RATINGS_FEED, files_per_batch)
         .writeStream.foreachBatch(
-            lambda df, bid: rating_batch(df, bid, state, movie_ids, fixed_map, compact_every))
+            lambda df, bid: rating_batch(df, bid, state, targets, compact_every))
         .option("checkpointLocation", f"{state}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

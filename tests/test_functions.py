@@ -126,3 +126,22 @@ def test_only_one_strict_json_object_is_a_response(spark):
     decoded = M.decode_body("body")
     got = df.select(M.response_class(F.lit(200), F.col("body"), decoded)).collect()
     assert [r[0] for r in got] == ["exception"] * 7 + ["ok"]
+
+
+@pytest.mark.parametrize("member,expected", [
+    ("1.50", "1.50"), ("1e2", "1e2"), (" -0.10 ", "-0.10"), ("12345678901234567890.0", "12345678901234567890.0"),
+    ('"a \\" : 1.50, b"', 'a " : 1.50, b'), ("null", None), ("01", "invalid"), ("1.", "invalid"),
+])
+def test_numbers_in_responses_stay_as_written(spark, member, expected):
+    body = f'{{"Response":"True","Plot":": 7.0","BoxOffice":{member},"Runtime":2.0}}'  # made up for the test
+    row = spark.createDataFrame([(body,)], "body string").select(M.decode_body("body").alias("d")).first()
+    if expected == "invalid":
+        assert row.d is None
+    else:
+        assert (row.d.BoxOffice, row.d.Runtime, row.d.Plot) == (expected, "2.0", ": 7.0")
+
+
+def test_long_response_texts_are_no_trouble(spark):
+    plot = 'word \\" : 1, ' * 20_000
+    row = spark.createDataFrame([(f'{{"Plot":"{plot}","Runtime":1.0}}',)], "body string").select(M.decode_body("body").alias("d")).first()
+    assert row.d.Runtime == "1.0" and len(row.d.Plot) == 20_000 * 12

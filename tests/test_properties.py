@@ -19,7 +19,8 @@ def test_counter_laws(spark, folder):
     c = dict(spark_rows(jobs.full_refresh_load(spark, folder)))
     assert c["ratings_total"] == c["ratings_ok"] + c["ratings_err"]
     dups = jobs.duplicate_map(spark, folder)
-    assert c["movies_total"] >= c["movies_ok"] + c["movies_err"]
+    repeats = jobs.movie_load(spark, folder, enriched=False).duplicates.count()
+    assert c["movies_total"] == c["movies_ok"] + c["movies_err"] + repeats
     assert c["genre_links_ok"] == jobs.resolve_genre_ids(spark, folder).count()
     assert dups.count() <= c["movies_total"] - c["movies_ok"] - c["movies_err"]
 
@@ -68,24 +69,23 @@ def test_report_scan_reads_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<seq:bigint,movieId:bigint,title:string>" in text
 
 
-def test_hot_key_split_gives_the_same_tags(spark, folder):
-    from reelsmith.operators import dedup
+def test_joins_without_broadcast_give_the_same_tables(spark, folder):
+    ratings = jobs.ratings_raw(spark, folder)
 
-    valid, _ = dedup.reject_invalid_movies(jobs.movies_raw(spark, folder))
-    keyed = dedup.with_natural_key(valid)
-    cols = ["seq", "first_seq", "canonical_id"]
-    normal = sorted(spark_rows(dedup.tag_first_lines(keyed).select(*cols)))
-    every_repeat_hot = sorted(spark_rows(dedup.tag_first_lines(keyed, hot_rows=1).select(*cols)))
-    assert normal == every_repeat_hot
-    assert len(normal) == valid.count()
+    def results():
+        m = jobs.movie_load(spark, folder, enriched=False)
+        r = RatingLoad(ratings, m.movies, m.duplicate_map)
+        return [sorted(spark_rows(df), key=repr) for df in (m.tagged, r.tagged, r.ratings)]
 
+    normal = results()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert results() == normal
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
-def test_rating_load_without_broadcast_splits_hot_movies(spark, folder):
-    m = jobs.movie_load(spark, folder, enriched=False)
-    ratings = jobs.ratings_raw(spark, folder)
-    normal = RatingLoad(ratings, m.movies.select("movie_id"), m.duplicate_map)
-    # No side may be broadcast whole, and every movie with over 50 lines counts as hot.
-    split = RatingLoad(ratings, m.movies.select("movie_id"), m.duplicate_map,
-                       max_broadcast_rows=0, hot_rows=50)
-    assert sorted(spark_rows(split.tagged)) == sorted(spark_rows(normal.tagged))
-    assert sorted(spark_rows(split.ratings)) == sorted(spark_rows(normal.ratings))
+
+def test_rating_feed_is_scanned_once_for_all_its_lines(spark, folder):
+    text = jobs.rating_load_of(spark, folder).tagged._jdf.queryExecution().executedPlan().toString()
+    assert text.count("ratings_raw.parquet") == 1

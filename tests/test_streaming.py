@@ -63,9 +63,9 @@ def test_rating_batch_replay_is_idempotent(spark, small, tmp_path):
     m = jobs.movie_load(spark, small, enriched=False)
     feed = jobs.ratings_raw(spark, small)
     state = str(tmp_path / "state")
-    known, mapping = R.known_side(m.movies), R.mapping_side(m.duplicate_map)
+    targets = R.rating_targets(m.duplicate_map, m.movies)
     for _ in range(2):
-        ingest.rating_batch(feed, 0, state, known, mapping)
+        ingest.rating_batch(feed, 0, state, targets)
     assert len(ingest.finished_batches(spark, state)) == 1
     assert sorted(spark_rows(ingest.current_ratings(spark, state))) == sorted(
         spark_rows(jobs.rating_load(spark, small)))
@@ -93,7 +93,7 @@ def test_unfinished_attempt_is_ignored(spark, small, tmp_path):
     m = jobs.movie_load(spark, small, enriched=False)
     feed = jobs.ratings_raw(spark, small)
     state = str(tmp_path / "state")
-    ingest.rating_batch(feed, 0, state, R.known_side(m.movies), R.mapping_side(m.duplicate_map))
+    ingest.rating_batch(feed, 0, state, R.rating_targets(m.duplicate_map, m.movies))
     # A crashed attempt at batch 1: some rows written, never marked done.
     crashed = ingest._attempt_folder(state, 1)
     ingest._write_log(ingest.current_ratings(spark, state).select(
