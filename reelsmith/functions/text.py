@@ -35,6 +35,16 @@ def parse_int64(c: Column | str) -> Column:
     return digits.try_cast("bigint")
 
 
+def parse_number(c: Column | str) -> Column:
+    """Finite number from decimal text in ASCII digits, with optional outer white space, sign and exponent.
+
+    Anything else gives null.
+    """
+    form = rf"^{WS}*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?){WS}*\z"
+    number = F.regexp_extract(_col(c), form, 1).try_cast("double")
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def release_year(title: Column | str) -> Column:
     """Year in the last parenthetical of a title, or null.
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import genres as G
-from ..operators.joins import materialize
-from ..operators.ratings import insert_missing, upsert
+from ..operators.joins import materialize, stored
+from ..operators.ratings import insert_missing, rating_targets, upsert
 from ..sources import snapshots as S
 from .catalogue import MovieLoad
 from .full_load import audit_tables, compute_once, gate, movie_issues, rating_issues
@@ -125,6 +125,41 @@ def merge_rating_file(spark: SparkSession, stored: str, feed: DataFrame, folder:
     return incoming
 
 
+def merge_rating_run(spark: SparkSession, current: str, incoming: RatingLoad, source: str, folder: str) -> str:
+    """One run of a later rating file over the ratings, users and issues in ``current``.
+
+    The merged tables go to ``folder``, which is returned.  A run that changes nothing, such as a
+    repeated one, writes no tables; ``current`` is returned then.
+    """
+    base, pair = StoredTables(spark, current), ["user_id", "movie_id"]
+    issues = S.read_table(spark, current, "issues")
+    incoming.tagged = materialize(incoming.tagged)
+    new_issues = rating_issues(incoming, source).join(issues.select("source", "seq"), ["source", "seq"], "left_anti")
+    rows = stored(incoming.ratings)
+    changes = stored(rows.subtract(base.ratings.join(rows.select(*pair), pair, "left_semi").select(*rows.columns)))
+    if changes.isEmpty() and new_issues.isEmpty():
+        return current
+    S.write_table(upsert(base.ratings, changes, pair), folder, "ratings")
+    S.write_table(insert_missing(base.users, changes, ["user_id"]), folder, "users")
+    S.write_table(issues.unionByName(new_issues.select(*issues.columns)), folder, "issues")
+    return folder
+
+
+def merge_rating_files(spark: SparkSession, catalogue: str, lines: DataFrame, root: str, runs: int = 1) -> str:
+    """Merge later rating files in the order of their ``file_no``, each ``runs`` times; return the last folder.
+
+    ``catalogue`` holds the movies and the duplicate map, and the ratings, users and issues to start from.
+    """
+    base, current = StoredTables(spark, catalogue), catalogue
+    targets = rating_targets(base.duplicate_map, base.movies)
+    for (number,) in lines.select("file_no").distinct().orderBy("file_no").collect():
+        for _ in range(runs):
+            incoming = RatingLoad(lines.where(F.col("file_no") == number), base.movies, base.duplicate_map)
+            incoming.targets = targets
+            current = merge_rating_run(spark, current, incoming, f"rating_file_{number}", S.snapshot_path(root, S.new_run_id()))
+    return current
+
+
 def changed_rows(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> int:
     """Stored rows that ``incoming`` replaces with other values (null equals null)."""
     def values(df: DataFrame, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes a SparkSession and a folder holding the input tables.
 
 The folder holds one Parquet dataset per input, named ``<table>.parquet``:
-movies_raw, ratings_raw, lookup_responses, movies_delta, ratings_delta and
-removal_requests.  Every job reads the whole inputs and returns a DataFrame; jobs
+movies_raw, ratings_raw, lookup_responses, movies_delta, ratings_delta,
+rating_files and removal_requests.  Every job reads the whole inputs and returns a DataFrame; jobs
 that publish tables write them under the session's shared checkpoint folder.
 """
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ..functions import text as TX
 from ..operators import dedup, enrichment, genres
 from ..operators import ratings as R
+from ..operators.joins import stored
 from ..sources import feeds
 from ..sources import snapshots as S
 from ..streaming import ingest
-from . import reports
+from . import recommend, reports
 from .catalogue import MovieLoad
 from . import delta
 from .full_load import (
@@ -402,6 +403,12 @@ def approx_median_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_median_rating_by_year(m.movies, r.ratings)
 
 
+def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten unrated movies that each user would probably rate highest."""
+    m, r = _published(spark, folder)
+    return recommend.recommendations(m.movies, stored(r.ratings))
+
+
 # ---------------------------------------------------------------- publishing jobs
 
 def _full_refresh(spark: SparkSession, folder: str, publish: bool = True) -> LoadRun:
@@ -489,6 +496,15 @@ def rating_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_table(spark, target, "ratings")
 
 
+def upsert_ratings_across_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge several later rating files into the stored ratings, each file run three times; return the ratings."""
+    loaded = _new_load(spark)
+    write_catalogue(movie_load(spark, folder, enriched=False), loaded)
+    S.write_table(rating_issues(write_ratings(spark, ratings_raw(spark, folder), loaded)), loaded, "issues")
+    lines = feeds.read_rating_files(spark, table_path(folder, "rating_files"))
+    return S.read_table(spark, delta.merge_rating_files(spark, loaded, lines, S.shared_root(spark), runs=3), "ratings")
+
+
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the later movie and rating files into a stored snapshot; return what changed per table."""
     stored = _full_refresh(spark, folder).folder

@@ -25,9 +25,13 @@ class RatingLoad:
         self.movies = movies
         self.mapping = duplicate_map
 
+    @cached_property
+    def targets(self) -> DataFrame:
+        return R.rating_targets(self.mapping, self.movies)
+
     @cached_property
     def tagged(self) -> DataFrame:
-        return R.tag_ratings(self.raw, R.rating_targets(self.mapping, self.movies))
+        return R.tag_ratings(self.raw, self.targets)
 
     @cached_property
     def accepted(self) -> DataFrame:

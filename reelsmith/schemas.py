@@ -17,6 +17,15 @@ RATINGS_FEED = T.StructType([
     T.StructField("timestamp", T.LongType()),
 ])
 
+LATER_RATING_FILES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("file_no", T.LongType()),
+    T.StructField("userId", T.LongType()),
+    T.StructField("movieId", T.LongType()),
+    T.StructField("rating", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+])
+
 LOOKUP_RESPONSES = T.StructType([
     T.StructField("response_id", T.LongType()),
     T.StructField("lookup_title", T.StringType()),

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.conform import SECONDS, conform
+from ..functions.text import parse_number
 
 
 def read_parquet_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -39,6 +40,11 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_feed(spark, path, schemas.RATINGS_FEED)
 
 
+def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of several later rating files, each with its file_no; ratings that are no numbers become null."""
+    return read_parquet_feed(spark, path, schemas.LATER_RATING_FILES).withColumn("rating", parse_number("rating"))
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Saved answers of the metadata lookup service."""
     return read_parquet_feed(spark, path, schemas.LOOKUP_RESPONSES)

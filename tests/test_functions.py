@@ -145,3 +145,11 @@ def test_long_response_texts_are_no_trouble(spark):
     plot = 'word \\" : 1, ' * 20_000
     row = spark.createDataFrame([(f'{{"Plot":"{plot}","Runtime":1.0}}',)], "body string").select(M.decode_body("body").alias("d")).first()
     assert row.d.Runtime == "1.0" and len(row.d.Plot) == 20_000 * 12
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("4", 4.0), (" 4.00\t", 4.0), ("-1e1", -10.0), ("+.5", 0.5), ("4,5", None), ("4.5f", None), ("four", None), ("nan", None),
+    ("", None), (None, None), ("1e999", None), ("\uff13.\uff15", None),
+])
+def test_numbers_from_text(spark, text, expected):
+    assert spark.createDataFrame([(text,)], "t string").select(TX.parse_number("t")).first()[0] == expected

@@ -1,7 +1,7 @@
 """Later files merged into stored tables; every row is made up for the test."""
 
 from reelsmith import schemas
-from reelsmith.plans.delta import incremental_refresh
+from reelsmith.plans.delta import incremental_refresh, merge_rating_files
 from reelsmith.plans.full_load import full_refresh
 from reelsmith.sources import snapshots as S
 
@@ -38,3 +38,23 @@ def test_later_files_update_the_stored_snapshot(spark, tmp_path):
     again, changes = incremental_refresh(spark, folder, new_movies, new_ratings, None, root)
     assert S.latest_snapshot(spark, root) == again
     assert all(r.rows_added == r.rows_changed == 0 for r in changes.collect())
+
+
+def test_rating_files_are_merged_one_after_another(spark, tmp_path):
+    root = str(tmp_path)
+    first = full_refresh(
+        spark, spark.createDataFrame([(0, 1, "Alpha (1995)", "Drama"), (1, 2, "Alpha (1995)", None), (2, 3, "Beta", None)], schemas.MOVIES_FEED),
+        spark.createDataFrame([(0, 10, 1, 4.0, 0), (1, 11, 3, 3.0, 0)], schemas.RATINGS_FEED), None, root)
+    lines = spark.createDataFrame(
+        [(0, 10, 10, 2, 2.5, None), (1, 9, 10, 1, 1.0, 60), (2, 9, 12, 3, 5.0, 0), (3, 9, 12, 3, None, 0), (4, 9, 13, 7, 1.0, 0)],
+        "seq long, file_no long, userId long, movieId long, rating double, timestamp long")
+    once = merge_rating_files(spark, first.folder, lines, root)
+    thrice = merge_rating_files(spark, first.folder, lines, root, runs=3)
+    assert merge_rating_files(spark, first.folder, lines.limit(0), root) == first.folder
+    for folder in (once, thrice):
+        tables = {name: S.read_table(spark, folder, name) for name in ("ratings", "users", "issues")}
+        assert sorted(rows(tables["ratings"]), key=repr) == [
+            (10, 1, 2.5, None), (11, 3, 3.0, "1970-01-01T00:00:00"), (12, 3, 5.0, "1970-01-01T00:00:00")]
+        assert rows(tables["users"]) == [(10,), (11,), (12,)]
+        assert rows(tables["issues"].where("source LIKE 'rating_file%'"), "source", "seq", "reason") == [
+            ("rating_file_9", 3, "invalid_rating"), ("rating_file_9", 4, "orphan_rating")]
