@@ -133,10 +133,9 @@ def merge_rating_run(spark: SparkSession, current: str, incoming: RatingLoad, so
     """
     base, pair = StoredTables(spark, current), ["user_id", "movie_id"]
     issues = S.read_table(spark, current, "issues")
-    incoming.tagged = materialize(incoming.tagged)
     new_issues = rating_issues(incoming, source).join(issues.select("source", "seq"), ["source", "seq"], "left_anti")
     rows = stored(incoming.ratings)
-    changes = stored(rows.subtract(base.ratings.join(rows.select(*pair), pair, "left_semi").select(*rows.columns)))
+    changes = rows.subtract(base.ratings.join(rows.select(*pair), pair, "left_semi").select(*rows.columns))
     if changes.isEmpty() and new_issues.isEmpty():
         return current
     S.write_table(upsert(base.ratings, changes, pair), folder, "ratings")

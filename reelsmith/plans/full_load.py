@@ -154,11 +154,8 @@ def write_ratings(spark: SparkSession, ratings_raw: DataFrame, folder: str) -> R
 
 
 def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame, responses: DataFrame | None,
-                 root: str, run_id: str | None = None, publish: bool = True) -> LoadRun:
-    """Rebuild the five tables from the feeds and publish them as a new snapshot.
-
-    With ``publish`` false the snapshot is written and audited, but readers don't see it.
-    """
+                 root: str, run_id: str | None = None) -> LoadRun:
+    """Rebuild the five tables from the feeds and publish them as a new snapshot."""
     folder = S.snapshot_path(root, run_id or S.new_run_id())
     m = MovieLoad(movies_raw, responses)
     write_catalogue(m, folder)
@@ -170,8 +167,7 @@ def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFr
     S.write_table(audit_tables(spark, folder), folder, "audit")
     audit = S.read_table(spark, folder, "audit")
     gate(audit)
-    if publish:
-        S.publish(spark, folder)
+    S.publish(spark, folder)
     return LoadRun(folder, S.read_table(spark, folder, "counters"), audit, issues)
 
 

@@ -22,7 +22,8 @@ from . import recommend, reports
 from .catalogue import MovieLoad
 from . import delta
 from .full_load import (
-    LoadRun, apply_removals, full_refresh, movie_issues, rating_issues, write_catalogue, write_ratings,
+    LoadRun, apply_removals, audit_tables, compute_once, full_refresh, movie_issues, rating_issues, write_catalogue,
+    write_ratings,
 )
 from .rating_load import RatingLoad
 
@@ -411,9 +412,17 @@ def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing jobs
 
-def _full_refresh(spark: SparkSession, folder: str, publish: bool = True) -> LoadRun:
+def _full_refresh(spark: SparkSession, folder: str) -> LoadRun:
     return full_refresh(spark, movies_raw(spark, folder), ratings_raw(spark, folder),
-                        lookup_responses(spark, folder), S.shared_root(spark), publish=publish)
+                        lookup_responses(spark, folder), S.shared_root(spark))
+
+
+def _loaded_tables(spark: SparkSession, folder: str) -> str:
+    """Folder with the tables of a load that readers of published snapshots don't see."""
+    target = _new_load(spark)
+    write_catalogue(movie_load(spark, folder), target)
+    write_ratings(spark, ratings_raw(spark, folder), target)
+    return target
 
 
 def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,33 +432,35 @@ def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Every skipped, warned or rejected row of a full load."""
-    return _full_refresh(spark, folder, publish=False).issues
+    m = compute_once(movie_load(spark, folder))
+    return movie_issues(m).unionByName(rating_issues(rating_load_of(spark, folder, m)))
 
 
 def issue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Issues of a full load counted by source, level and reason."""
-    return _full_refresh(spark, folder, publish=False).issues.groupBy("source", "level", "reason").agg(
+    return load_issues(spark, folder).groupBy("source", "level", "reason").agg(
         F.count(F.lit(1)).alias("issue_count"))
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key, uniqueness, required-value and reference checks of the loaded tables."""
-    return _full_refresh(spark, folder, publish=False).audit
+    return audit_tables(spark, _loaded_tables(spark, folder))
 
 
 def scan_tables_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish a load, open the latest snapshot as SQL views and run an ad hoc query on it."""
-    _full_refresh(spark, folder)
+    """Open the latest published snapshot as SQL views, after a first load if there is none, and query it."""
+    if S.latest_snapshot(spark, S.shared_root(spark)) is None:
+        _full_refresh(spark, folder)
     S.open_tables(spark, S.shared_root(spark))
     return spark.sql(
         """
-        SELECT g.name AS genre, ROUND(AVG(r.rating), 3) AS avg_rating, COUNT(*) AS rating_count,
-               COUNT(DISTINCT r.user_id) AS raters
-        FROM ratings r
-        JOIN movie_genres mg ON mg.movie_id = r.movie_id
+        WITH rated AS (SELECT movie_id, SUM(rating) AS total, COUNT(*) AS n FROM ratings GROUP BY movie_id)
+        SELECT g.name AS genre, COUNT(*) AS movies, COUNT(r.n) AS rated_movies,
+               COALESCE(SUM(r.n), 0) AS rating_count, ROUND(SUM(r.total) / SUM(r.n), 3) AS avg_rating
+        FROM movies m
+        JOIN movie_genres mg ON mg.movie_id = m.movie_id
         JOIN genres g ON g.genre_id = mg.genre_id
-        JOIN users u ON u.user_id = r.user_id
-        JOIN movies m ON m.movie_id = r.movie_id
+        LEFT JOIN rated r ON r.movie_id = m.movie_id
         GROUP BY g.name
         """
     )
@@ -457,9 +468,9 @@ def scan_tables_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a load without what the removal requests name; return per-table row counts."""
-    run = _full_refresh(spark, folder, publish=False)
+    loaded = _loaded_tables(spark, folder)
     requests = feeds.read_removals(spark, table_path(folder, "removal_requests"))
-    return apply_removals(spark, run.folder, requests, S.shared_root(spark))[1]
+    return apply_removals(spark, loaded, requests, S.shared_root(spark))[1]
 
 
 def movies_delta(spark: SparkSession, folder: str) -> DataFrame:

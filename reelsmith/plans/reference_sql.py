@@ -4,7 +4,7 @@ Each statement restates what a job returns in plain, row-at-a-time SQL (window
 functions, a recursive title cut, JSON functions), independently of the Spark
 plans.  Tests run both and compare.  The input tables are expected as views
 named after them: movies_raw, ratings_raw, lookup_responses, movies_delta,
-ratings_delta, removal_requests.
+ratings_delta, removal_requests, rating_files.
 """
 
 from __future__ import annotations
@@ -376,6 +376,14 @@ DELTA_RESULT_SQL = {
           SELECT 1 FROM dr_t_ratings d WHERE d.user_id = r.user_id AND d.movie_id = r.movie_id)""",
 }
 
+_NUMBER = rf"{WS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{WS}*"
+
+# All lines of the rating feed and of the later files as one feed, in the order in which they are merged.
+ALL_RATING_LINES = f"""(
+  SELECT seq::HUGEINT AS seq, userId, movieId, rating, "timestamp" FROM ratings_raw
+  UNION ALL SELECT file_no::HUGEINT * 18446744073709551616 + seq, userId, movieId,
+    CASE WHEN regexp_full_match(rating, '{_NUMBER}') THEN TRY_CAST({_strip('rating')} AS DOUBLE) END, "timestamp" FROM rating_files)"""
+
 # delete_cascade's row counts after deletion follow from the two columns above.
 _DELETE_AFTER = "SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM ({})"
 
@@ -384,6 +392,8 @@ def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job ``name``."""
     if name in DELTA_RESULT_SQL:
         return prelude(with_delta=True) + "\n" + DELTA_RESULT_SQL[name]
+    if name == "upsert_ratings_across_runs":
+        return prelude() + "," + rating_chain(ALL_RATING_LINES, "all_", "t_movies", "dup_map") + "\nSELECT * FROM all_t_ratings"
     final = RESULT_SQL[name]
     if name == "delete_cascade":
         final = _DELETE_AFTER.format(final)
@@ -391,4 +401,4 @@ def reference_sql(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(set(RESULT_SQL) | set(DELTA_RESULT_SQL))
+    return sorted({*RESULT_SQL, *DELTA_RESULT_SQL, "upsert_ratings_across_runs"})

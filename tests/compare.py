@@ -9,7 +9,7 @@ import os
 import duckdb
 
 INPUT_TABLES = ["movies_raw", "ratings_raw", "lookup_responses", "movies_delta",
-                "ratings_delta", "removal_requests"]
+                "ratings_delta", "removal_requests", "rating_files"]
 
 
 def data_root() -> str:

@@ -89,3 +89,11 @@ def test_joins_without_broadcast_give_the_same_tables(spark, folder):
 def test_rating_feed_is_scanned_once_for_all_its_lines(spark, folder):
     text = jobs.rating_load_of(spark, folder).tagged._jdf.queryExecution().executedPlan().toString()
     assert text.count("ratings_raw.parquet") == 1
+
+
+def test_snapshot_query_covers_all_genres_with_movies(spark, folder):
+    jobs.full_refresh_load(spark, folder)
+    found = spark_rows(jobs.scan_tables_sql(spark, folder).select("genre", "movies"))
+    links = jobs.movie_load(spark, folder, enriched=False)
+    named = links.movie_genres.join(links.genre_table, "genre_id").groupBy("name").count()
+    assert sorted(found) == sorted(spark_rows(named))
