@@ -1,18 +1,19 @@
 """Removal of runs of lines that occur earlier in the corpus, with DataFrame functions only.
 
-A gram is the shortest run of lines that ends at a given line and has a number of words.  Of
-the grams that end close together the one with the smallest hash is kept as a fingerprint, so
-two documents that share a long enough run also share a fingerprint in it.  Fingerprints are
-joined with their first place in the corpus, and each match is extended line by line both ways.
+For every line, the shortest runs of lines that end and that start with it and have enough words
+are hashed, and each is compared with the first place of its hash in the corpus.  Every line of a
+longer repeated run lies in one of these short ones, so the whole run is found, whatever
+surrounds it elsewhere, and no pairs of documents are formed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-#: Words of the shortest run that is surely found and removed, and words of a gram.
-RUN_WORDS, GRAM_WORDS = 50, 25
+#: Words of the shortest run that is removed.
+RUN_WORDS = 50
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -27,46 +28,30 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("until", until).withColumn("since", F.col("until") - F.col("words"))
 
 
-def fingerprints(lines: DataFrame, run_words: int = RUN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """The winnowed grams of every document with the lines around their last one.
+def shortest_runs(lines: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
+    """The shortest runs of at least ``run_words`` words that end or start with each line, and their hashes."""
+    ending = Window.partitionBy("row_key").orderBy("until").rangeBetween(1 - run_words, 0)
+    starting = Window.partitionBy("row_key").orderBy("since").rangeBetween(0, run_words - 1)
 
-    Every run of lines with at least ``run_words`` words holds a whole gram that is chosen by
-    nothing but the run's own lines.
-    """
-    by_end = Window.partitionBy("row_key").orderBy("until")
-    by_start = Window.partitionBy("row_key").orderBy("since")
-    line = F.struct("hash", "line", "words")
-    lines = lines.select(
-        "*", F.when(F.col("until") >= gram_words, F.xxhash64(F.collect_list("hash").over(by_end.rangeBetween(1 - gram_words, 0)))).alias("gram"),
-        F.collect_list(line).over(by_end.rangeBetween(1, run_words)).alias("below"),
-        F.collect_list(line).over(by_start.rangeBetween(-run_words, -1)).alias("above"))
-    gram = F.when(F.col("gram").isNotNull(), F.struct("gram", "line", "words", "above", "below"))
-    chosen = F.min(gram).over(by_end.rangeBetween(1 + gram_words - run_words, 0))
-    return (lines.select("row_key", "doc_id", F.when(F.col("until") >= run_words, chosen).alias("chosen")).where("chosen IS NOT NULL")
-            .select("row_key", "doc_id", "chosen.*").dropDuplicates(["row_key", "line"]))
-
-
-def _common(mine: Column, others: Column) -> Column:
-    """The leading items of ``mine`` whose lines are equal to those of ``others``."""
-    differs = F.array_position(F.zip_with(mine, others, lambda a, b: a["hash"].eqNullSafe(b["hash"])), False)
-    return F.when(differs > 0, F.slice(mine, F.lit(1), (differs - 1).cast("int"))).otherwise(mine)
-
-
-def repeated_runs(prints: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
+    def run(window: WindowSpec) -> Column:
+        return F.struct(F.xxhash64(F.collect_list("hash").over(window)).alias("run"),
+                        F.first("line").over(window).alias("from"), F.last("line").over(window).alias("to"))
+
+    # A run that is also the shortest one to end with its last line is listed as that.
+    more = F.last("until").over(starting) - F.col("until") >= run_words
+    runs = lines.select("row_key", "doc_id", F.array_compact(F.array(
+        F.when(F.col("until") >= run_words, run(ending)), F.when(more, run(starting)))).alias("runs"))
+    return runs.select("row_key", "doc_id", F.inline("runs"))
+
+
+def repeated_runs(runs: DataFrame) -> DataFrame:
     """For each document, the line ranges ``from`` to ``to`` that repeat an earlier run."""
-    place = F.struct("doc_id", "row_key", "line", "above", "below")
-    firsts = prints.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    matches = prints.join(firsts, "gram").where("row_key != first.row_key OR line != first.line")
-    matches = matches.select("row_key", "line", "words", _common(F.reverse("above"), F.reverse("first.above")).alias("above"),
-                             _common(F.col("below"), F.col("first.below")).alias("below"))
-    words = F.aggregate(F.concat("above", "below"), F.col("words"), lambda total, line: total + line["words"])
-    reach = F.transform(F.concat("above", "below"), lambda line: line["line"])
-    run = F.struct(F.least("line", F.coalesce(F.array_min(reach), "line")).alias("from"),
-                   F.greatest("line", F.coalesce(F.array_max(reach), "line")).alias("to"))
-    return matches.where(words >= run_words).groupBy("row_key").agg(F.collect_set(run).alias("runs"))
-
-
-def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
+    firsts = runs.groupBy("run").agg(F.min(F.struct("doc_id", "row_key", "from")).alias("first"), F.count("*").alias("n"))
+    later = runs.join(firsts.where("n > 1").drop("n"), "run").where("row_key != first.row_key OR from != first.from")
+    return later.groupBy("row_key").agg(F.collect_set(F.struct("from", "to")).alias("runs"))
+
+
+def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """``docs`` without the runs of lines, of ``run_words`` words or more, that occur earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one.  The
@@ -80,7 +65,7 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS, gram_word
     """
     columns = [name for name in docs.columns if name != "removed_lines"]
     key = F.xxhash64("doc_id", "text")
-    runs = repeated_runs(fingerprints(_lines(docs.select(key.alias("row_key"), "doc_id", "text")), run_words, gram_words), run_words)
+    runs = repeated_runs(shortest_runs(_lines(docs.select(key.alias("row_key"), "doc_id", "text")), run_words))
     rows = docs.select(key.alias("row_key"), F.struct(*columns).alias("row")).join(runs, "row_key", "left")
     lines = F.split("row.text", "\n")
     inside = F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["from"], run["to"]))))

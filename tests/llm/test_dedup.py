@@ -1,6 +1,7 @@
 """Deduplication operators against brute-force versions on small odd corpora."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -94,6 +95,25 @@ def test_later_runs_of_lines_are_deleted(spark):
     assert got[3].removed_lines == [2, 3, 4, 5, 6, 7] and got[3].runs == "x"
 
 
+def test_all_lines_of_repeated_runs_are_deleted_whatever_surrounds_their_first_places(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"l{i}w{j}" for j in range(n)) for i, n in enumerate([30, 22, 8, 60, 3, 17, 45, 1])]
+    texts = [lines[0], f"{lines[1]}\n{lines[0]}\nb", f"{lines[1]}\n{lines[0]}\nc"]
+    texts += ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 9))) for _ in range(60)]
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts, 1):
+        found, removed = text.split("\n"), set()
+        for start in range(len(found)):
+            for end in range(start + 1, len(found) + 1):
+                run = tuple(found[start:end])
+                if sum(len(words(line)) for line in run) >= 50:
+                    removed |= set(range(start, end)) if run in seen else set()
+                    seen.add(run)
+        expected[doc_id] = sorted(removed)
+    got = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got == expected and got[3] == [0, 1]
+
+
 @pytest.mark.parametrize("operator", [
     substring_dedup.remove_repeated_passages, simhash.near_duplicates, line_dedup.remove_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
