@@ -2,22 +2,28 @@
 
 Tokens are counted for each combination of source, language and topic.  Iterative proportional
 fitting (raking) then scales the combinations until the sums over each of the three match
-their targets, and every document is drawn with the probability of its combination.
+their targets, and every document is drawn with the probability of its combination.  A table of
+few possible combinations is scaled as an array, a larger one by Spark, with the same result.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import materialize
+from ..operators.joins import null_safe_on, stored
 
 #: Target weight of a value: its share of all tokens to this power, so rarer ones gain.
 EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 
-#: Values with a smaller share of the tokens are weighted as one; this bounds the combinations.
-LEAST_SHARE = 0.001
+#: Possible combinations up to which their table is scaled as an array.
+ARRAY_CELLS = 1 << 18
+
+#: Rounds of scaling at most, and the relative error of the sums at which it ends.
+ROUNDS, TOLERANCE = 200, 1e-6
 
 #: Share of the tokens to keep.
 KEEP = 0.5
@@ -39,7 +45,7 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
+def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = ROUNDS, tolerance: float = TOLERANCE) -> np.ndarray:
     """Scale ``tokens`` along each axis in turn until its sums have the shares in ``targets``.
 
     A value without tokens gets none; the others share its weight.  Stops when all sums are
@@ -69,30 +75,57 @@ def inclusion(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarra
     return np.minimum(1, high * ratio)
 
 
+def _array_chances(cells: DataFrame, exponents: dict[str, float], keep: float) -> DataFrame:
+    """``cells`` with the probability of each combination, found in an array of all possible ones."""
+    rows = cells.collect()  # at most ARRAY_CELLS
+    places = [{value: i for i, value in enumerate(dict.fromkeys(row[name] for row in rows))} for name in exponents]
+    at = tuple(np.array([place[row[name]] for row in rows], int) for name, place in zip(exponents, places))
+    tokens = np.zeros([len(place) for place in places])
+    tokens[at] = [row.tokens for row in rows]
+    sums = [tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis)) for axis in range(tokens.ndim)]
+    chance = inclusion(tokens, rake(tokens, [n**exponent for n, exponent in zip(sums, exponents.values())]), keep)
+    schema = cells.drop("tokens").schema.add("probability", "double")
+    return F.broadcast(cells.sparkSession.createDataFrame(
+        [(*(row[name] for name in exponents), float(p)) for row, p in zip(rows, chance[at])], schema))
+
+
+def _table_chances(cells: DataFrame, exponents: dict[str, float], keep: float) -> DataFrame:
+    """``cells`` with the probability of each combination, found by one grouped sum per column and round."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+    norms = {name: cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("n")).agg(F.sum("n")).first()[0]
+             for name, exponent in exponents.items()}
+    cells = cells.withColumn("weight", F.col("tokens") / total)
+    for _ in range(ROUNDS):
+        cells = cells.withColumn("error", F.lit(0.0))
+        for name, exponent in exponents.items():
+            factors = cells.groupBy(F.col(name).alias("value")).agg(
+                (F.pow(F.sum("tokens"), F.lit(exponent)) / norms[name] / F.sum("weight")).alias("factor"))
+            cells = stored(cells.join(factors, null_safe_on(cells, factors, [(name, "value")])).select(
+                *exponents, "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
+                F.greatest("error", F.abs(F.col("factor") - 1)).alias("error")))
+        if cells.agg(F.max("error")).first()[0] < TOLERANCE:
+            break
+    # Combinations that are kept whole leave more to the others, which may then be kept whole too.
+    scale, whole = 0.0, -1
+    while True:
+        full = scale * F.col("weight") >= F.col("tokens")
+        n, tokens, rest = cells.agg(F.count_if(full), F.sum(F.when(full, F.col("tokens")).otherwise(0.0)),
+                                    F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
+        if n == whole or not rest:
+            break
+        scale, whole = (keep * total - tokens) / rest, n
+    return cells.select(*exponents, F.least(F.lit(1.0), scale * F.col("weight") / F.col("tokens")).alias("probability"))
+
+
 def sampling_probabilities(docs: DataFrame, exponents: dict[str, float] = EXPONENTS, keep: float = KEEP) -> DataFrame:
     """``docs``, which has ``n_tokens`` and the columns of ``exponents``, with ``probability``."""
     names = list(exponents)
-    counts = materialize(docs.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")))
-    total = counts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    common = {name: [row[0] for row in counts.groupBy(name).agg(F.sum("n_tokens").alias("n")).where(
-        F.col(name).isNotNull() & (F.col("n") >= LEAST_SHARE * total)).sort(name).collect()] for name in names}
-
-    def place(name: str) -> Column:
-        """Number of a common value; all others and null share the last one."""
-        places = F.array_position(F.array(*map(F.lit, common[name])).cast("array<string>"), F.col(name).cast("string"))
-        return F.when(places > 0, places - 1).otherwise(len(common[name]))
-
-    cells = [place(name).alias(f"cell_{i}") for i, name in enumerate(names)]
-    tokens = np.zeros([len(common[name]) + 1 for name in names])
-    for *at, n in counts.groupBy(*cells).agg(F.sum("n_tokens")).collect():  # common values only, so few rows
-        tokens[tuple(at)] = n
-    sums = [tokens.sum(axis=tuple(i for i in range(len(names)) if i != axis)) for axis in range(len(names))]
-    chance = inclusion(tokens, rake(tokens, [n**exponents[name] for n, name in zip(sums, names)]), keep)
-    table = F.broadcast(docs.sparkSession.createDataFrame(
-        [(*map(int, at), float(chance[at])) for at in zip(*np.nonzero(tokens))],
-        ", ".join(f"cell_{i} long" for i in range(len(names))) + ", probability double"))
-    keys = [f"cell_{i}" for i in range(len(names))]
-    return docs.select("*", *cells).join(table, keys, "left").drop(*keys)
+    cells = stored(docs.groupBy(*names).agg(F.sum("n_tokens").cast("double").alias("tokens")).where("tokens > 0"))
+    values = cells.agg(*(F.count_distinct(F.struct(name)) for name in names)).first()
+    chances = (_array_chances if math.prod(values) <= ARRAY_CELLS else _table_chances)(cells, exponents, keep)
+    chances = chances.select(*(F.col(name).alias(f"cell_{i}") for i, name in enumerate(names)), "probability")
+    pairs = [(name, f"cell_{i}") for i, name in enumerate(names)]
+    return docs.join(chances, null_safe_on(docs, chances, pairs), "left").drop(*(cell for _, cell in pairs))
 
 
 def mix(docs: DataFrame, exponents: dict[str, float] = EXPONENTS, keep: float = KEEP, seed: int = SEED) -> DataFrame:
@@ -100,7 +133,7 @@ def mix(docs: DataFrame, exponents: dict[str, float] = EXPONENTS, keep: float =
 
     Tokens are runs of anything but ASCII white space.  Whether a document is sampled depends on
     its id, its text and ``seed`` alone, so a repeated run draws the same ones and repeated rows
-    share their fate.  Null values of source or language are weighted together with rare ones.  A
+    share their fate.  Null counts as a value of source or language like any other.  A
     document without words has no weight in any target; it is sampled if its combination is, and
     left out where its combination has no words at all.  Only a column named ``mixture`` would
     be replaced.

@@ -132,6 +132,29 @@ def test_raking_meets_all_targets():
     assert (tokens * mixture.inclusion(tokens, weights, 0.3)).sum() == pytest.approx(0.3 * tokens.sum(), rel=1e-6)
 
 
+@pytest.mark.parametrize("cells", [mixture.ARRAY_CELLS, 0])
+def test_rare_sources_have_target_weights_of_their_own(spark, monkeypatch, cells):
+    monkeypatch.setattr(mixture, "ARRAY_CELLS", cells)
+    sizes = {None: 9, "large": 40_000, **{f"rare{i}": 4 + i % 9 for i in range(1500)}}
+    docs = spark.createDataFrame([(source, "en", n) for source, n in sizes.items()], "source string, lang string, n_tokens long")
+    got = mixture.sampling_probabilities(docs, {"source": 0.5, "lang": 0.7}, 0.01).collect()
+    weights = {row.source: row.probability * row.n_tokens for row in got}
+    scale = 0.01 * sum(sizes.values()) / sum(n**0.5 for n in sizes.values())
+    assert weights == pytest.approx({source: scale * n**0.5 for source, n in sizes.items()}, rel=1e-4)
+
+
+def test_tables_are_scaled_like_arrays(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(f"s{a}", None if b == 1 else f"l{b}", int(rng.integers(0, 900))) for a in range(9) for b in range(4)]
+    docs = spark.createDataFrame(rows, "source string, lang string, n_tokens long")
+    found = []
+    for cells in (mixture.ARRAY_CELLS, 0):
+        monkeypatch.setattr(mixture, "ARRAY_CELLS", cells)
+        rows = mixture.sampling_probabilities(docs, {"source": 0.1, "lang": 0.3}, 0.8).collect()
+        found.append({(row.source, row.lang): row.probability or 0 for row in rows})
+    assert found[0] == pytest.approx(found[1], rel=1e-4) and 1 in found[0].values()
+
+
 def test_mixing_keeps_columns_and_repeats_its_choice(spark):
     docs = documents(spark, cell_0="x", probability=2)
     first, again = (mixture.mix(docs).orderBy("doc_id").collect() for _ in range(2))
