@@ -167,7 +167,8 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> int
 
 
 def incremental_refresh(spark: SparkSession, stored: str, movies: DataFrame, ratings: DataFrame,
-                        responses: DataFrame | None, root: str, run_id: str | None = None) -> tuple[str, DataFrame]:
+                        responses: DataFrame | None, root: str, run_id: str | None = None,
+                        inputs: str | None = None) -> tuple[str, DataFrame]:
     """Merge a later movie file and a later rating file into the snapshot ``stored``.
 
     All tables go to a new snapshot, which is published only after a clean audit.  Returns its
@@ -189,5 +190,5 @@ def incremental_refresh(spark: SparkSession, stored: str, movies: DataFrame, rat
     S.write_table(spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_added bigint, rows_changed bigint, rows_after bigint"),
         folder, "changes")
-    S.publish(spark, folder)
+    S.publish(spark, folder, inputs)
     return folder, S.read_table(spark, folder, "changes")

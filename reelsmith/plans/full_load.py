@@ -154,8 +154,8 @@ def write_ratings(spark: SparkSession, ratings_raw: DataFrame, folder: str) -> R
 
 
 def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame, responses: DataFrame | None,
-                 root: str, run_id: str | None = None) -> LoadRun:
-    """Rebuild the five tables from the feeds and publish them as a new snapshot."""
+                 root: str, run_id: str | None = None, inputs: str | None = None) -> LoadRun:
+    """Rebuild the five tables from the feeds, which lie in ``inputs``, and publish them as a new snapshot."""
     folder = S.snapshot_path(root, run_id or S.new_run_id())
     m = MovieLoad(movies_raw, responses)
     write_catalogue(m, folder)
@@ -167,12 +167,12 @@ def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFr
     S.write_table(audit_tables(spark, folder), folder, "audit")
     audit = S.read_table(spark, folder, "audit")
     gate(audit)
-    S.publish(spark, folder)
+    S.publish(spark, folder, inputs)
     return LoadRun(folder, S.read_table(spark, folder, "counters"), audit, issues)
 
 
 def apply_removals(spark: SparkSession, source_folder: str, requests: DataFrame, root: str,
-                   run_id: str | None = None) -> tuple[str, DataFrame]:
+                   run_id: str | None = None, inputs: str | None = None) -> tuple[str, DataFrame]:
     """Write a new snapshot without the requested rows; return it and per-table counts."""
     before = {n: S.read_table(spark, source_folder, n) for n in S.TABLE_NAMES}
     after = delete_cascade(before, requests)
@@ -189,5 +189,5 @@ def apply_removals(spark: SparkSession, source_folder: str, requests: DataFrame,
     summary = spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
     S.write_table(summary, folder, "removal_summary")
-    S.publish(spark, folder)
+    S.publish(spark, folder, inputs)
     return folder, S.read_table(spark, folder, "removal_summary")

@@ -414,7 +414,7 @@ def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _full_refresh(spark: SparkSession, folder: str) -> LoadRun:
     return full_refresh(spark, movies_raw(spark, folder), ratings_raw(spark, folder),
-                        lookup_responses(spark, folder), S.shared_root(spark))
+                        lookup_responses(spark, folder), S.shared_root(spark), inputs=folder)
 
 
 def _loaded_tables(spark: SparkSession, folder: str) -> str:
@@ -448,10 +448,10 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_tables_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """Open the latest published snapshot as SQL views, after a first load if there is none, and query it."""
-    if S.latest_snapshot(spark, S.shared_root(spark)) is None:
+    """Open the latest snapshot published from ``folder`` as SQL views, after a first load if there is none, and query it."""
+    if S.latest_snapshot(spark, S.shared_root(spark), folder) is None:
         _full_refresh(spark, folder)
-    S.open_tables(spark, S.shared_root(spark))
+    S.open_tables(spark, S.shared_root(spark), inputs=folder)
     return spark.sql(
         """
         WITH rated AS (SELECT movie_id, SUM(rating) AS total, COUNT(*) AS n FROM ratings GROUP BY movie_id)
@@ -470,7 +470,7 @@ def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a load without what the removal requests name; return per-table row counts."""
     loaded = _loaded_tables(spark, folder)
     requests = feeds.read_removals(spark, table_path(folder, "removal_requests"))
-    return apply_removals(spark, loaded, requests, S.shared_root(spark))[1]
+    return apply_removals(spark, loaded, requests, S.shared_root(spark), inputs=folder)[1]
 
 
 def movies_delta(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,7 +521,7 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     stored = _full_refresh(spark, folder).folder
     return delta.incremental_refresh(
         spark, stored, movies_delta(spark, folder), ratings_delta(spark, folder),
-        lookup_responses(spark, folder), S.shared_root(spark))[1]
+        lookup_responses(spark, folder), S.shared_root(spark), inputs=folder)[1]
 
 
 # ---------------------------------------------------------------- streaming jobs

@@ -3,7 +3,8 @@
 A load writes every table of a run into a new folder ``<root>/snapshots/<run_id>``
 and, once all tables are written and audited, a ``_PUBLISHED`` marker.  Readers
 open the latest folder that has the marker, so a failed or interrupted run never
-replaces what readers see, and a rerun never appends to an earlier snapshot.
+replaces what readers see, and a rerun never appends to an earlier snapshot.  The marker
+names the input folder that the tables were built from, where they come from one.
 
 Paths go through Hadoop's FileSystem API, so the same code works on HDFS, object
 stores and local disks.
@@ -65,10 +66,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a marker file, which is empty or holds ``text``."""
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    file = fs.create(p, True)
+    file.write(bytearray(text, "utf-8"))
+    file.close()
+
+
+def _text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    file = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    finally:
+        file.close()
+
+
+def _full_path(spark: SparkSession, folder: str) -> str:
+    fs, p = _fs(spark, folder)
+    return fs.makeQualified(p).toString()
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
@@ -79,25 +96,26 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()]
 
 
-def publish(spark: SparkSession, folder: str) -> None:
-    """Mark a fully written and audited snapshot as readable."""
-    touch(spark, f"{folder}/{MARKER}")
+def publish(spark: SparkSession, folder: str, inputs: str | None = None) -> None:
+    """Mark a fully written and audited snapshot, built from the folder ``inputs``, as readable."""
+    touch(spark, f"{folder}/{MARKER}", _full_path(spark, inputs) if inputs else "")
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The newest published snapshot folder under ``root``, or None."""
+def latest_snapshot(spark: SparkSession, root: str, inputs: str | None = None) -> str | None:
+    """The newest published snapshot folder under ``root``, of those built from ``inputs`` if given, or None."""
+    wanted = _full_path(spark, inputs) if inputs else None
     for name in sorted(subfolders(spark, f"{root.rstrip('/')}/snapshots"), reverse=True):
         folder = f"{root.rstrip('/')}/snapshots/{name}"
-        if exists(spark, f"{folder}/{MARKER}"):
+        if exists(spark, f"{folder}/{MARKER}") and wanted in (None, _text(spark, f"{folder}/{MARKER}")):
             return folder
     return None
 
 
-def open_tables(spark: SparkSession, root: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
-    """Register the latest published tables as temp views for ad hoc SQL and return them."""
-    folder = latest_snapshot(spark, root)
+def open_tables(spark: SparkSession, root: str, names=TABLE_NAMES, inputs: str | None = None) -> dict[str, DataFrame]:
+    """Register the latest published tables, of ``inputs`` if given, as temp views for ad hoc SQL and return them."""
+    folder = latest_snapshot(spark, root, inputs)
     if folder is None:
-        raise FileNotFoundError(f"no published snapshot under {root}")
+        raise FileNotFoundError(f"no published snapshot {f'of {inputs} ' if inputs else ''}under {root}")
     tables = {}
     for name in names:
         df = read_table(spark, folder, name)

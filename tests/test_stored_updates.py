@@ -1,6 +1,7 @@
 """Later files merged into stored tables; every row is made up for the test."""
 
 from reelsmith import schemas
+from reelsmith.plans import jobs
 from reelsmith.plans.delta import incremental_refresh, merge_rating_files
 from reelsmith.plans.full_load import full_refresh
 from reelsmith.sources import snapshots as S
@@ -58,3 +59,15 @@ def test_rating_files_are_merged_one_after_another(spark, tmp_path):
         assert rows(tables["users"]) == [(10,), (11,), (12,)]
         assert rows(tables["issues"].where("source LIKE 'rating_file%'"), "source", "seq", "reason") == [
             ("rating_file_9", 3, "invalid_rating"), ("rating_file_9", 4, "orphan_rating")]
+
+
+def test_sql_reads_the_tables_of_the_given_folder(spark, tmp_path):
+    for name, movies in {"small": 1, "large": 3}.items():
+        feeds = {"movies_raw": ([(i, i, f"Film {i} (1999)", "Drama") for i in range(1, movies + 1)], schemas.MOVIES_FEED),
+                 "ratings_raw": ([(0, 10, 1, 4.0, 0)], schemas.RATINGS_FEED), "lookup_responses": ([], schemas.LOOKUP_RESPONSES)}
+        for table, (lines, schema) in feeds.items():
+            spark.createDataFrame(lines, schema).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+    counts = [jobs.scan_tables_sql(spark, f"{tmp_path}/{name}").first().movies for name in ("small", "large", "small")]
+    assert counts == [1, 3, 1]
+    root = S.shared_root(spark)
+    assert S.latest_snapshot(spark, root) == S.latest_snapshot(spark, root, f"{tmp_path}/large")
