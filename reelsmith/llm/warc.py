@@ -8,6 +8,7 @@ and the record's place in the unpacked frame.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import struct
 import uuid
@@ -64,17 +65,21 @@ def pack_record(page_id: int | None, url: str | None, payload: bytes, digest: st
 
 
 def unpack_record(record: bytes) -> dict:
-    """The parts of a record written by ``pack_record``."""
+    """The parts of a record written by ``pack_record``.
+
+    Size and digest are those of the payload as read; only a revisit, which has none, states them in its head.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
+    payload = block.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None
     page_id, refers_to = (re.sub(r"\D*(-?\d*)>$", r"\1", fields.get(name, ">")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
     return {
         "page_id": int(page_id) if page_id else None, "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"], "refers_to": int(refers_to) if refers_to else None,
-        "payload_bytes": int(fields["X-Payload-Length"]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "payload": block.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None}
+        "payload_bytes": int(fields["X-Payload-Length"]) if payload is None else len(payload),
+        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if payload is None else hashlib.sha256(payload).hexdigest(),
+        "payload": payload}
 
 
 class BundleWriter:

@@ -96,6 +96,17 @@ def test_archives_give_back_all_records(spark, tmp_path, monkeypatch):
         assert got[page_id].payload == (None if page_id in (5, 7) else payload)
 
 
+def test_size_and_digest_are_those_of_the_payload_read():
+    digest = hashlib.sha256(b"a whole page").hexdigest()
+    record = warc.pack_record(1, "u", b"a whole page", digest, None, "2024-01-01T00:00:00Z")
+    # Both damaged records are made up for the test.
+    for damaged, payload in ((record.replace(b"whole", b"wh0le"), b"a wh0le page"), (record[:-8], b"a whole ")):
+        got = warc.unpack_record(damaged)
+        assert (got["payload_bytes"], got["payload_digest"]) == (len(payload), hashlib.sha256(payload).hexdigest())
+    revisit = warc.unpack_record(warc.pack_record(2, "u", b"a whole page", digest, 1, "2024-01-01T00:00:00Z"))
+    assert (revisit["payload_bytes"], revisit["payload_digest"], revisit["payload"]) == (12, digest, None)
+
+
 def test_seating_stays_consistent():
     customers = np.array([1, 2, 5, 1000])
     last, mean = seating.sample_tables(customers, np.full(4, 2.0), 0.5, 20, np.random.default_rng(0))
