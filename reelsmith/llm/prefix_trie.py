@@ -15,9 +15,7 @@ import hashlib
 from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +26,9 @@ PRIMES, BASES = (2147483647, 2147483629), (1103515245, 1566083941)
 
 _NODE = ["depth", "print"]
 
+#: Ids that agree in all but this many low bits are joined to one text.
+_ID_PART_BITS = 12
+
 
 def _power(base: int, prime: int, exponent: Column) -> Column:
     """``base ** exponent`` modulo ``prime`` for exponents below 2**32, by repeated squaring."""
@@ -106,26 +107,25 @@ _ENTRY = "struct<depth:bigint,print:bigint,parent:bigint,ref:binary,chars:bigint
 
 
 def _end_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 of each node's comma-joined ids, read as a stream of rows sorted by node and id."""
-    names = ["end_depth", "end_print", "ends_sha256"]
+    """SHA-256 of each node's comma-joined ids, read as a stream of parts sorted by node and id."""
     key, digest = None, None
     for batch in batches:
-        depth, prints = np.array(batch["depth"]), np.array(batch["print"])
-        ids = batch["conv_id"].cast(pa.string())
-        begins = np.flatnonzero(np.append(True, (depth[1:] != depth[:-1]) | (prints[1:] != prints[:-1]))[: len(depth)])
         done = []
-        for begin, end in zip(begins, np.append(begins[1:], len(depth))):
-            some = pc.binary_join(pa.array([ids[begin:end].to_pylist()], pa.list_(pa.string())), ",")[0].as_py().encode()
-            if key == (depth[begin], prints[begin]):
-                digest.update(b"," + some)
+        for depth, print_, ids in zip(*(batch[name].to_pylist() for name in (*_NODE, "ids"))):
+            if key == (depth, print_):
+                digest.update(b"," + ids.encode())
                 continue
             if key:
                 done.append((*key, digest.hexdigest()))
-            key, digest = (depth[begin], prints[begin]), hashlib.sha256(some)
-        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in done], pa.schema(
-            [("end_depth", pa.int64()), ("end_print", pa.int64()), ("ends_sha256", pa.string())]))
+            key, digest = (depth, print_), hashlib.sha256(ids.encode())
+        yield _digest_rows(done)
     if key:
-        yield pa.RecordBatch.from_pylist([dict(zip(names, (int(key[0]), int(key[1]), digest.hexdigest())))])
+        yield _digest_rows([(*key, digest.hexdigest())])
+
+
+def _digest_rows(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
+    kinds = {"end_depth": pa.int64(), "end_print": pa.int64(), "ends_sha256": pa.string()}
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
 
 def prefix_tree(conversations: DataFrame, base: Column, head: Column, longest_head: int) -> DataFrame:
@@ -164,7 +164,10 @@ def prefix_tree(conversations: DataFrame, base: Column, head: Column, longest_he
         F.min("conv_id").alias("conv_id"), F.max("parent").alias("parent"), F.count("*").alias("n_convs"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(alias) for name, alias in (("child", "n_children"), ("leaf", "n_leaves"), ("saved", "saved_tokens"))))
     parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("print").alias("parent"), F.col("owner").alias("parent_conv_id"))
-    ends = members.where("ends").select(*_NODE, "conv_id").repartition(*_NODE).sortWithinPartitions(*_NODE, "conv_id").mapInArrow(
+    # Ids are joined in parts of limited size first, so that a node where very many end is read in few rows.
+    ends = members.where("ends").groupBy(*_NODE, F.shiftright("conv_id", _ID_PART_BITS).alias("part")).agg(
+        F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    ends = ends.repartition(*_NODE).sortWithinPartitions(*_NODE, "part").mapInArrow(
         _end_digests, "end_depth long, end_print long, ends_sha256 string")
     return tree.join(parents, ["depth", "parent"], "left").join(
         ends, (F.col("depth") == F.col("end_depth")) & (F.col("print") == F.col("end_print")), "left").select(

@@ -75,6 +75,6 @@ def test_no_conversations_give_no_tree(spark):
 def test_ids_are_hashed_as_a_stream_over_batches():
     import pyarrow as pa
 
-    batches = [pa.record_batch({"depth": [1, 1], "print": [5, 5], "conv_id": [1, 20]}), pa.record_batch({"depth": [1, 2], "print": [5, 5], "conv_id": [300, 4]})]
+    batches = [pa.record_batch({"depth": [1, 1], "print": [5, 5], "ids": ["1", "20"]}), pa.record_batch({"depth": [1, 2], "print": [5, 5], "ids": ["300", "4"]})]
     got = [tuple(row.values()) for batch in prefix_trie._end_digests(iter(batches)) for row in batch.to_pylist()]
     assert got == [(1, 5, hashlib.sha256(b"1,20,300").hexdigest()), (2, 5, hashlib.sha256(b"4").hexdigest())]
