@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..operators.genres import sequential_ids
 from ..operators.joins import materialize, stored
-from .reports import per_movie
+
+#: Ratings count as no larger than this, so that predictions stay finite numbers.
+LARGEST_RATING = 1e100
 
 
 def recommendations(movies: DataFrame, ratings: DataFrame, k: int = 10, damping: int = 5) -> DataFrame:
@@ -22,10 +24,11 @@ def recommendations(movies: DataFrame, ratings: DataFrame, k: int = 10, damping:
     Only movies with a rating are recommended.  ``damping`` is the number of average ratings
     that every movie and user is taken to have besides their own.
     """
-    totals = materialize(per_movie(ratings))
+    ratings = ratings.withColumn("rating", F.greatest(F.least("rating", F.lit(LARGEST_RATING)), F.lit(-LARGEST_RATING)))
+    totals = materialize(ratings.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")))
     rating_sum, count = totals.agg(F.sum("rating_sum"), F.sum("rating_count")).first()
-    mean = float(rating_sum / count) if count else 0.0
-    quality = (F.col("rating_sum").cast("double") + damping * mean) / (F.col("rating_count") + damping)
+    mean = rating_sum / count if count else 0.0
+    quality = (F.col("rating_sum") + damping * mean) / (F.col("rating_count") + damping)
     ranked = stored(sequential_ids(totals.select("movie_id", quality.alias("quality")),
                                    [F.col("quality").desc(), F.col("movie_id")], "place"))
 

@@ -11,31 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.exact_mean import merged_sums, partial_sums, rounded_means
 from ..operators.joins import materialize, stored
 
 UNKNOWN_DIRECTOR = "(Unknown)"
 
 
-def _exact(rating: str = "rating") -> F.Column:
-    """The rating as a decimal, so that sums don't depend on the order of the rows."""
-    return F.col(rating).cast("decimal(38,18)")
-
-
-def _mean(total: str = "rating_sum", count: str = "rating_count") -> F.Column:
-    return F.round(F.col(total) / F.col(count), 3).cast("double")
+def per_movie(ratings: DataFrame) -> DataFrame:
+    """Sums and counts of the published ratings of each movie, for ``merged_sums`` and ``rounded_means``."""
+    return partial_sums(ratings, ["movie_id"], "rating")
 
 
-def per_movie(ratings: DataFrame) -> DataFrame:
-    """movie_id, rating_sum, rating_count of the published ratings."""
-    return ratings.groupBy("movie_id").agg(
-        F.sum(_exact()).alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
-    )
+def _means(sums: DataFrame, key: str) -> DataFrame:
+    """``key``, ``avg_rating`` (rounded) and ``rating_count``."""
+    return rounded_means(sums, [key]).select(key, F.col("mean").alias("avg_rating"), F.col("n").alias("rating_count"))
 
 
 def movie_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every rated movie: movie_id, title, avg_rating, rating_count."""
-    return per_movie(ratings).join(movies.select("movie_id", "title"), "movie_id").select(
-        "movie_id", "title", _mean().alias("avg_rating"), "rating_count"
+    return _means(per_movie(ratings), "movie_id").join(movies.select("movie_id", "title"), "movie_id").select(
+        "movie_id", "title", "avg_rating", "rating_count"
     )
 
 
@@ -43,10 +38,10 @@ def catalogue_overview(movies: DataFrame, ratings: DataFrame, movie_genres: Data
     """Every movie with its genre names in id order, its number of ratings and their rounded mean."""
     named = movie_genres.join(genres, "genre_id").groupBy("movie_id").agg(
         F.array_sort(F.collect_list(F.struct("genre_id", "name"))).alias("linked"))
-    return movies.join(named, "movie_id", "left").join(per_movie(ratings), "movie_id", "left").select(
+    return movies.join(named, "movie_id", "left").join(_means(per_movie(ratings), "movie_id"), "movie_id", "left").select(
         "movie_id", "title", "release_year", "omdb_director",
         F.coalesce(F.col("linked.name"), F.array().cast("array<string>")).alias("genres"),
-        F.coalesce("rating_count", F.lit(0)).cast("bigint").alias("rating_count"), _mean().alias("avg_rating"))
+        F.coalesce("rating_count", F.lit(0)).cast("bigint").alias("rating_count"), "avg_rating")
 
 
 def top_movie(movies: DataFrame, ratings: DataFrame, k: int = 1) -> DataFrame:
@@ -72,11 +67,7 @@ def genre_rating_stats(ratings: DataFrame, movie_genres: DataFrame, genres: Data
     linked = per_movie(ratings).join(movie_genres, "movie_id").join(
         genres.select("genre_id", "name"), "genre_id"
     )
-    return (
-        linked.groupBy(F.col("name").alias("genre"))
-        .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
-        .select("genre", _mean().alias("avg_rating"), "rating_count")
-    )
+    return _means(merged_sums(linked, [F.col("name").alias("genre")]), "genre")
 
 
 def top_genres(ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame,
@@ -107,9 +98,7 @@ def _rating_by(movies: DataFrame, ratings: DataFrame, column: str) -> DataFrame:
     per = per_movie(ratings).join(
         movies.where(F.col(column).isNotNull()).select("movie_id", column), "movie_id"
     )
-    return per.groupBy(column).agg(
-        F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count")
-    ).select(column, _mean().alias("avg_rating"), "rating_count")
+    return _means(merged_sums(per, [column]), column)
 
 
 def rating_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -153,12 +142,8 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 
 def rating_by_rated_year(ratings: DataFrame) -> DataFrame:
     """Mean stored rating per UTC calendar year of rated_at."""
-    return (
-        ratings.where(F.col("rated_at").isNotNull())
-        .groupBy(F.substring("rated_at", 1, 4).cast("bigint").alias("rated_year"))
-        .agg(F.sum(_exact()).alias("rating_sum"), F.count(F.lit(1)).alias("rating_count"))
-        .select("rated_year", _mean().alias("avg_rating"), "rating_count")
-    )
+    year = F.substring("rated_at", 1, 4).cast("bigint").alias("rated_year")
+    return _means(partial_sums(ratings.where(F.col("rated_at").isNotNull()), [year], "rating"), "rated_year")
 
 
 def runtime_by_decade(movies: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Report ordering, ties and rounding on tables built here."""
 
-from reelsmith.plans import reports
+from reelsmith.plans import recommend, reports
 
 MOVIES = "movie_id bigint, title string, release_year bigint, decade string, omdb_director string"
 RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at string"
@@ -41,3 +41,13 @@ def test_means_do_not_depend_on_row_order(spark):
     for order in (values, sorted(values), sorted(values, reverse=True)):
         ratings = spark.createDataFrame([(1, v) for v in order], "movie_id long, rating double").coalesce(1)
         assert reports.movie_rating_stats(movies, ratings).first().avg_rating == 2.888
+
+
+def test_ratings_of_any_size_are_reported(spark):
+    movies = spark.createDataFrame([(1, "Heat", 1995), (2, "Ran", 1985), (3, "M", 1931)], "movie_id long, title string, release_year long")
+    rows = [(1, 1, 1e21), (2, 1, -1e21), (3, 1, 4.5), (1, 2, float("inf")), (2, 2, 4.0), (1, 3, 1e21), (2, 3, 1.0)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    assert [tuple(r) for r in reports.rating_by_year(movies, ratings).collect()] == [(1931, 5e20, 2), (1985, float("inf"), 2), (1995, 1.5, 3)]
+    assert reports.top_movie(movies, ratings).first().movie_id == 2
+    scores = [r.score for r in recommend.recommendations(movies, ratings).collect()]
+    assert scores and all(abs(score) < float("inf") for score in scores)
