@@ -133,7 +133,7 @@ def merge_rating_run(spark: SparkSession, current: str, incoming: RatingLoad, so
     """
     base, pair = StoredTables(spark, current), ["user_id", "movie_id"]
     issues = S.read_table(spark, current, "issues")
-    new_issues = rating_issues(incoming, source).join(issues.select("source", "seq"), ["source", "seq"], "left_anti")
+    new_issues = rating_issues(incoming.tagged, source).join(issues.select("source", "seq"), ["source", "seq"], "left_anti")
     rows = stored(incoming.ratings)
     changes = rows.subtract(base.ratings.join(rows.select(*pair), pair, "left_semi").select(*rows.columns))
     if changes.isEmpty() and new_issues.isEmpty():
@@ -177,7 +177,7 @@ def incremental_refresh(spark: SparkSession, stored: str, movies: DataFrame, rat
     folder = S.snapshot_path(root, run_id or S.new_run_id())
     m = merge_movie_file(spark, stored, movies, responses, folder)
     r = merge_rating_file(spark, stored, ratings, folder)
-    S.write_table(movie_issues(m, "movies_delta").unionByName(rating_issues(r, "ratings_delta")), folder, "issues")
+    S.write_table(movie_issues(m, "movies_delta").unionByName(rating_issues(r.tagged, "ratings_delta")), folder, "issues")
     S.write_table(audit_tables(spark, folder), folder, "audit")
     gate(S.read_table(spark, folder, "audit"))
     base, rows = StoredTables(spark, stored), []

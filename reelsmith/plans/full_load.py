@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import metadata as M
@@ -59,10 +59,9 @@ def movie_issues(m: MovieLoad, source: str = "movies_raw") -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def rating_issues(r: RatingLoad, source: str = "ratings_raw") -> DataFrame:
-    """Invalid and orphan rating rows."""
-    t = r.tagged.where(F.col("status") != R.ACCEPTED)
-    return t.select(
+def rating_issues(lines: DataFrame, source: str = "ratings_raw") -> DataFrame:
+    """Invalid and orphan rows among rating lines with a ``status``."""
+    return lines.where(F.col("status") != R.ACCEPTED).select(
         F.lit(source).alias("source"), "seq",
         F.when(F.col("status") == R.ORPHAN, F.lit("SKIP")).otherwise(F.lit("ERROR")).alias("level"),
         F.when(F.col("status") == R.ORPHAN, F.lit("orphan_rating"))
@@ -88,40 +87,21 @@ def gate(audit: DataFrame) -> None:
             f"{r.table_name}.{r.rule}={r.violations}" for r in bad))
 
 
-def load_counters(spark: SparkSession, m: MovieLoad, ratings_raw: DataFrame, issues: DataFrame) -> DataFrame:
-    """The ten load counters, from row counts and the (small) issue table.
-
-    The rating feed is only counted, which Parquet answers from file footers, so the
-    counters cost no extra pass over the largest input.
-    """
-    per_reason = {
-        (r.source, r.reason, r.missing_id): r.n
-        for r in issues.groupBy(
-            "source", "reason",
-            (F.col("user_id").isNull() | F.col("movie_id").isNull()).alias("missing_id"),
-        ).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-
-    def issues_of(source, reason=None, missing_id=None):
-        return sum(n for (s, r, mi), n in per_reason.items()
-                   if s == source and (reason is None or r == reason)
-                   and (missing_id is None or mi == missing_id))
-
-    movies_total = m.raw.count()
-    movies_err = issues_of("movies_raw", "invalid_movie")
-    ratings_total = ratings_raw.count()
-    ratings_err = issues_of("ratings_raw")
+def load_counters(spark: SparkSession, m: MovieLoad, ratings: dict[str, int], issues: DataFrame) -> DataFrame:
+    """The ten load counters, from the counts taken while the ratings were written and the issues of the movies."""
+    per_reason = {r.reason: r.n for r in issues.where("source = 'movies_raw'").groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    movies_total, movies_err = m.raw.count(), per_reason.get("invalid_movie", 0)
     values = {
         "movies_total": movies_total,
-        "movies_ok": movies_total - movies_err - issues_of("movies_raw", "duplicate"),
+        "movies_ok": movies_total - movies_err - per_reason.get("duplicate", 0),
         "movies_err": movies_err,
         "genre_links_ok": m.tokens.count(),
         "genre_links_err": 0,
-        "ratings_total": ratings_total,
-        "ratings_ok": ratings_total - ratings_err,
-        "ratings_err": ratings_err,
-        "users_ok": ratings_total - issues_of("ratings_raw", "invalid_rating", True)
-        - issues_of("ratings_raw", "orphan_rating"),
+        "ratings_total": sum(ratings.values()),
+        "ratings_ok": ratings[R.ACCEPTED],
+        "ratings_err": sum(ratings.values()) - ratings[R.ACCEPTED],
+        "users_ok": ratings[R.ACCEPTED] + ratings[R.INVALID_RATING],
         "users_err": 0,
     }
     return spark.createDataFrame([(k, values[k]) for k in COUNTER_ORDER], "metric string, value bigint")
@@ -143,14 +123,23 @@ def write_catalogue(m: MovieLoad, folder: str) -> None:
     S.write_table(m.duplicate_map, folder, "duplicate_map")
 
 
-def write_ratings(spark: SparkSession, ratings_raw: DataFrame, folder: str) -> RatingLoad:
-    """Load a rating feed against the catalogue written in ``folder``; write ratings and users beside it."""
+def write_ratings(spark: SparkSession, ratings_raw: DataFrame, folder: str) -> dict[str, int]:
+    """Load a rating feed against the catalogue written in ``folder``; return its lines per status.
+
+    Ratings and rejected lines are written from one pass over the feed, users from the ratings.
+    The lines are counted in the tasks that write, which count once even if a lost executor makes
+    earlier ones run again.
+    """
     r = RatingLoad(ratings_raw, S.read_table(spark, folder, "movies").select("movie_id"),
                    S.read_table(spark, folder, "duplicate_map"))
-    S.write_table(r.ratings, folder, "ratings")
+    counted = Observation()
+    status, table = F.col("status"), F.when(F.col("status") == R.ACCEPTED, "ratings").otherwise("rejected_ratings")
+    lines = R.lines_by_outcome(r.tagged).observe(
+        counted, *[F.sum(F.when(status == name, F.col("lines"))).alias(name) for name in R.STATUSES])
+    S.write_tables(lines.withColumn("table", table).drop("lines"), folder, ["ratings", "rejected_ratings"])
     # Every accepted line leaves a pair in ratings, so its users are the accepted users.
     S.write_table(S.read_table(spark, folder, "ratings").select("user_id").distinct(), folder, "users")
-    return r
+    return {name: counted.get[name] or 0 for name in R.STATUSES}
 
 
 def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame, responses: DataFrame | None,
@@ -159,10 +148,11 @@ def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFr
     folder = S.snapshot_path(root, run_id or S.new_run_id())
     m = MovieLoad(movies_raw, responses)
     write_catalogue(m, folder)
-    r = write_ratings(spark, ratings_raw, folder)
-    S.write_table(movie_issues(m).unionByName(rating_issues(r)), folder, "issues")
+    lines = write_ratings(spark, ratings_raw, folder)
+    rejected = S.read_table(spark, folder, "rejected_ratings")
+    S.write_table(movie_issues(m).unionByName(rating_issues(rejected)), folder, "issues")
     issues = S.read_table(spark, folder, "issues")
-    S.write_table(load_counters(spark, m, ratings_raw, issues), folder, "counters")
+    S.write_table(load_counters(spark, m, lines, issues), folder, "counters")
 
     S.write_table(audit_tables(spark, folder), folder, "audit")
     audit = S.read_table(spark, folder, "audit")

@@ -56,6 +56,12 @@ def rating_load_of(spark: SparkSession, folder: str, movies: MovieLoad | None =
                       movies.duplicate_map)
 
 
+def _write_rating_load(spark: SparkSession, folder: str, target: str) -> None:
+    """Ratings, users and issues of the rating feed, beside the catalogue in ``target``."""
+    write_ratings(spark, ratings_raw(spark, folder), target)
+    S.write_table(rating_issues(S.read_table(spark, target, "rejected_ratings")), target, "issues")
+
+
 # ---------------------------------------------------------------- title transforms
 
 def release_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +281,7 @@ def rating_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the rating feed into the ratings, users and issue tables; return the ratings."""
     target = _new_load(spark)
     write_catalogue(movie_load(spark, folder, enriched=False), target)
-    S.write_table(rating_issues(write_ratings(spark, ratings_raw(spark, folder), target)), target, "issues")
+    _write_rating_load(spark, folder, target)
     return S.read_table(spark, target, "ratings")
 
 
@@ -433,7 +439,7 @@ def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Every skipped, warned or rejected row of a full load."""
     m = compute_once(movie_load(spark, folder))
-    return movie_issues(m).unionByName(rating_issues(rating_load_of(spark, folder, m)))
+    return movie_issues(m).unionByName(rating_issues(rating_load_of(spark, folder, m).tagged))
 
 
 def issue_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -503,7 +509,7 @@ def rating_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
     write_ratings(spark, ratings_raw(spark, folder), stored)
     delta.merge_movie_file(spark, stored, movies_delta(spark, folder), None, target)
     r = delta.merge_rating_file(spark, stored, ratings_delta(spark, folder), target)
-    S.write_table(rating_issues(r, "ratings_delta"), target, "issues")
+    S.write_table(rating_issues(r.tagged, "ratings_delta"), target, "issues")
     return S.read_table(spark, target, "ratings")
 
 
@@ -511,7 +517,7 @@ def upsert_ratings_across_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Merge several later rating files into the stored ratings, each file run three times; return the ratings."""
     loaded = _new_load(spark)
     write_catalogue(movie_load(spark, folder, enriched=False), loaded)
-    S.write_table(rating_issues(write_ratings(spark, ratings_raw(spark, folder), loaded)), loaded, "issues")
+    _write_rating_load(spark, folder, loaded)
     lines = feeds.read_rating_files(spark, table_path(folder, "rating_files"))
     return S.read_table(spark, delta.merge_rating_files(spark, loaded, lines, S.shared_root(spark), runs=3), "ratings")
 

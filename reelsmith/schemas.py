@@ -80,6 +80,13 @@ DUPLICATE_MAP = T.StructType([
     T.StructField("canonical_id", T.LongType(), False),
 ])
 
+REJECTED_RATINGS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("status", T.StringType(), False),
+])
+
 ISSUES = T.StructType([
     T.StructField("source", T.StringType(), False),
     T.StructField("seq", T.LongType()),
@@ -99,4 +106,5 @@ TABLES = {
     "movie_genres": MOVIE_GENRES,
     "users": USERS,
     "ratings": RATINGS,
+    "rejected_ratings": REJECTED_RATINGS,
 }

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..session import checkpoint_root
 
 MARKER = "_PUBLISHED"
@@ -62,8 +63,24 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
+def write_tables(df: DataFrame, folder: str, names: list[str]) -> None:
+    """Write several tables of a run in one pass; the column ``table`` names the one a row belongs to.
+
+    Each table keeps the columns of its schema when it is read; the others are null in its rows.
+    """
+    spark, together = df.sparkSession, f"{folder}/_{uuid.uuid4().hex}"
+    df.write.partitionBy("table").parquet(together)
+    for name in names:
+        fs, written = _fs(spark, f"{together}/table={name}")
+        if fs.exists(written):
+            fs.rename(written, _fs(spark, f"{folder}/{name}")[1])
+        else:
+            write_table(spark.createDataFrame([], schemas.TABLES[name]), folder, name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}")
+    reader = spark.read.schema(schemas.TABLES[name]) if name in schemas.TABLES else spark.read
+    return reader.parquet(f"{folder}/{name}")
 
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
