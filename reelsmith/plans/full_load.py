@@ -22,8 +22,10 @@ from ..functions import metadata as M
 from ..operators import ratings as R
 from ..operators.joins import materialize
 from ..operators.tables import check_constraints, delete_cascade
+from ..schemas import LOOKUP_RESPONSES
 from ..sources import snapshots as S
-from .catalogue import MovieLoad
+from ..sources.lookup_service import Lookup
+from .catalogue import MovieLoad, backfilled_load
 from .rating_load import RatingLoad
 
 class AuditFailed(RuntimeError):
@@ -143,10 +145,19 @@ def write_ratings(spark: SparkSession, ratings_raw: DataFrame, folder: str) -> d
 
 
 def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame, responses: DataFrame | None,
-                 root: str, run_id: str | None = None, inputs: str | None = None) -> LoadRun:
-    """Rebuild the five tables from the feeds, which lie in ``inputs``, and publish them as a new snapshot."""
+                 root: str, run_id: str | None = None, inputs: str | None = None,
+                 lookup: Lookup | None = None, answers_path: str | None = None) -> LoadRun:
+    """Rebuild the five tables from the feeds, which lie in ``inputs``, and publish them as a new snapshot.
+
+    With a ``lookup``, the metadata service is asked for everything that ``responses`` has no usable
+    answer to.  Its answers are kept under ``answers_path``, where a repeated load finds them.
+    """
     folder = S.snapshot_path(root, run_id or S.new_run_id())
-    m = MovieLoad(movies_raw, responses)
+    if lookup:
+        saved = spark.createDataFrame([], LOOKUP_RESPONSES) if responses is None else responses
+        m = backfilled_load(movies_raw, saved, lookup, answers_path or f"{root}/lookups")
+    else:
+        m = MovieLoad(movies_raw, responses)
     write_catalogue(m, folder)
     lines = write_ratings(spark, ratings_raw, folder)
     rejected = S.read_table(spark, folder, "rejected_ratings")

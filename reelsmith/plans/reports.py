@@ -44,6 +44,12 @@ def catalogue_overview(movies: DataFrame, ratings: DataFrame, movie_genres: Data
         F.coalesce("rating_count", F.lit(0)).cast("bigint").alias("rating_count"), "avg_rating")
 
 
+def enriched_catalogue(movies: DataFrame, ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
+    """The whole record of every movie, with its genre names and rating summary."""
+    overview = catalogue_overview(movies, ratings, movie_genres, genres)
+    return movies.join(overview.select("movie_id", "genres", "rating_count", "avg_rating"), "movie_id")
+
+
 def top_movie(movies: DataFrame, ratings: DataFrame, k: int = 1) -> DataFrame:
     """Highest rounded mean, then most ratings, then lowest id."""
     return movie_rating_stats(movies, ratings).orderBy(

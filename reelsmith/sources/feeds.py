@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.conform import SECONDS, conform
 from ..functions.text import parse_number
+from ..operators.joins import stored
 
 
 def read_parquet_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,8 +56,8 @@ def read_removals(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_feed(spark, path, schemas.REMOVAL_REQUESTS)
 
 
-#: A CSV file may have at most so many columns; a wider one fails instead of losing values.
-MAX_CSV_COLUMNS = 16
+#: Columns that CSV files are first read with; wider files are read again with more.
+CSV_COLUMNS = 64
 
 
 def _file_order(path: Column) -> Column:
@@ -67,17 +68,9 @@ def _file_order(path: Column) -> Column:
     return F.transform(F.regexp_extract_all(path, F.lit("([0-9]+|[^0-9]+)")), part)
 
 
-def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: str,
-                  multi_line: bool = False) -> DataFrame:
-    """Read CSV text as strings by each file's own header and number the lines in file order.
-
-    Files may have their columns in any order; a column that a file lacks becomes null.
-    The position of a line is its split's first-line number plus its rank within the
-    split.  Rows are staged once under ``staging`` so that the numbering is computed on
-    one fixed scan (monotonically_increasing_id is only stable within one scan).
-    ``multi_line`` allows quoted fields with line breaks; each file is then one split.
-    """
-    names = [f"c{i}" for i in range(MAX_CSV_COLUMNS + 1)]
+def _staged_fields(spark: SparkSession, path: str, width: int, staging: str, multi_line: bool) -> DataFrame:
+    """The first ``width`` fields of every CSV line, and one more if there is any, with the line's place."""
+    names = [f"c{i}" for i in range(width + 1)]
     text = (
         spark.read.schema(", ".join(f"{name} string" for name in names))
         .option("header", False).option("escape", '"').option("multiLine", multi_line)
@@ -91,7 +84,23 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     ).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    return spark.read.parquet(staged_path)
+
+
+def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: str,
+                  multi_line: bool = False) -> DataFrame:
+    """Read CSV text as strings by each file's own header and number the lines in file order.
+
+    Files may have their columns in any order; a column that a file lacks becomes null.
+    The position of a line is its split's first-line number plus its rank within the
+    split.  Rows are staged once under ``staging`` so that the numbering is computed on
+    one fixed scan (monotonically_increasing_id is only stable within one scan).
+    ``multi_line`` allows quoted fields with line breaks; each file is then one split.
+    """
+    staged, width = None, CSV_COLUMNS
+    while staged is None or not staged.where(f"_block = 0 AND _fields[{width}] IS NOT NULL").isEmpty():
+        width = width if staged is None else 4 * width
+        staged = _staged_fields(spark, path, width, staging, multi_line)
 
     # Splits are few (input bytes / split size); a running sum over them is cheap.
     header = (F.col("_block") == 0).cast("bigint")
@@ -101,12 +110,10 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
         "_file", "_block", "_top", (F.col("_top") + header).alias("_first_row"),
         F.coalesce(F.sum(F.col("_n") - header).over(order), F.lit(0)).alias("_offset"))
     tops = splits.where("_block = 0").select("_file", F.col("_top").alias("_row"))
-    too_wide = F.get("_fields", F.lit(MAX_CSV_COLUMNS)).isNotNull()
-    fields = F.when(too_wide, F.raise_error(F.concat(F.lit("too many columns in "), "_file"))).otherwise(F.col("_fields"))
-    places = staged.join(F.broadcast(tops), ["_file", "_row"]).select("_file", fields.alias("_names")).select(
-        "_file", *[(F.array_position("_names", F.lit(c)) - 1).cast("int").alias(f"_at_{c}") for c in columns])
+    places = staged.join(tops, ["_file", "_row"]).select(
+        "_file", *[(F.array_position("_fields", F.lit(c)) - 1).cast("int").alias(f"_at_{c}") for c in columns])
     return (
-        staged.join(F.broadcast(splits.drop("_top").join(places, "_file")), ["_file", "_block"])
+        staged.join(stored(splits.drop("_top").join(places, "_file")), ["_file", "_block"])
         .where("_row >= _first_row")
         .select(
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("seq"),

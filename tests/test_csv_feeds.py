@@ -100,3 +100,16 @@ def test_text_of_movie_files_is_unchanged(spark, tmp_path):
      .option("ignoreTrailingWhiteSpace", False).csv(out))
     got = feeds.read_movies_csv(spark, out, str(tmp_path / "staged")).orderBy("seq")
     assert [r.title for r in got.collect()] == titles
+
+
+def test_files_of_any_width(spark, tmp_path):
+    # Made-up columns that the feed doesn't know, with line breaks in names and values.
+    for number, width in enumerate((3, 70, 300)):
+        names = [f'"x{i}\n"' for i in range(width)]
+        values = ['"a\nb"'] * width
+        names.insert(width - 1, "title")
+        values.insert(width - 1, f"Film {width}")
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{number}.csv").write_text(",".join([*names, "movieId"]) + "\n" + ",".join([*values, str(width)]) + "\n")
+    got = feeds.read_movies_csv(spark, str(tmp_path / "in"), str(tmp_path / "staged")).orderBy("seq").collect()
+    assert [tuple(r) for r in got] == [(0, 3, "Film 3", None), (1, 70, "Film 70", None), (2, 300, "Film 300", None)]
