@@ -18,7 +18,7 @@ from ..operators.joins import stored
 from ..sources import feeds
 from ..sources import snapshots as S
 from ..streaming import ingest
-from . import recommend, reports
+from . import rating_runs, recommend, reports
 from .catalogue import MovieLoad
 from . import delta
 from .full_load import (
@@ -519,7 +519,17 @@ def upsert_ratings_across_runs(spark: SparkSession, folder: str) -> DataFrame:
     write_catalogue(movie_load(spark, folder, enriched=False), loaded)
     _write_rating_load(spark, folder, loaded)
     lines = feeds.read_rating_files(spark, table_path(folder, "rating_files"))
-    return S.read_table(spark, delta.merge_rating_files(spark, loaded, lines, S.shared_root(spark), runs=3), "ratings")
+    *_, last = rating_runs.merge_rating_files(spark, loaded, lines, S.shared_root(spark), runs=3)
+    return S.read_table(spark, last.folder, "ratings")
+
+
+def rating_reports_across_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge later rating files one after another; return the rating reports published after each."""
+    loaded = _new_load(spark)
+    write_catalogue(movie_load(spark, folder, enriched=False), loaded)
+    _write_rating_load(spark, folder, loaded)
+    lines = feeds.read_rating_files(spark, table_path(folder, "rating_files"))
+    return rating_runs.reports_across_runs(spark, loaded, lines, S.shared_root(spark))
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

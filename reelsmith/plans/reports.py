@@ -18,8 +18,11 @@ UNKNOWN_DIRECTOR = "(Unknown)"
 
 
 def per_movie(ratings: DataFrame) -> DataFrame:
-    """Sums and counts of the published ratings of each movie, for ``merged_sums`` and ``rounded_means``."""
-    return partial_sums(ratings, ["movie_id"], "rating")
+    """Sums and counts of the published ratings of each movie, for ``merged_sums`` and ``rounded_means``.
+
+    Reports take such sums, stored by an earlier run, in place of the ratings.
+    """
+    return ratings if "scale" in ratings.columns else partial_sums(ratings, ["movie_id"], "rating")
 
 
 def _means(sums: DataFrame, key: str) -> DataFrame:

@@ -107,4 +107,5 @@ TABLES = {
     "users": USERS,
     "ratings": RATINGS,
     "rejected_ratings": REJECTED_RATINGS,
+    "duplicate_map": DUPLICATE_MAP,
 }

@@ -13,9 +13,11 @@ stores and local disks.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import checkpoint_root
@@ -78,7 +80,59 @@ def write_tables(df: DataFrame, folder: str, names: list[str]) -> None:
             write_table(spark.createDataFrame([], schemas.TABLES[name]), folder, name)
 
 
+class PartedTable:
+    """A table dealt into parts by the hash of a column, so that an update rewrites only those it touches.
+
+    A small file lists the folder of every part.  Snapshots share the parts that stay the same.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, key: str, count: int, folders: dict[int, str]):
+        self.spark, self.name, self.key, self.count, self.folders = spark, name, key, count, folders
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, name: str) -> PartedTable:
+        """The parted table of a snapshot; one that is stored as a whole has a single part."""
+        if not exists(spark, f"{folder}/{name}.parts"):
+            return cls(spark, name, "", 1, {0: f"{folder}/{name}"})
+        listed = json.loads(_text(spark, f"{folder}/{name}.parts"))
+        return cls(spark, name, listed["key"], listed["count"], {int(part): where for part, where in listed["folders"].items()})
+
+    def rows(self, parts: list[int] | None = None) -> DataFrame:
+        """All rows, or those of some parts."""
+        wanted = [where for part, where in self.folders.items() if parts is None or part in parts]
+        if not wanted:
+            return self.spark.createDataFrame([], schemas.TABLES[self.name])
+        return self.spark.read.schema(schemas.TABLES[self.name]).parquet(*wanted)
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int") if self.count > 1 else F.lit(0)
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """Numbers of the parts that hold the keys of ``rows``."""
+        return sorted(r.part for r in rows.select(self.part().alias("part")).distinct().collect())
+
+    def dealt(self, key: str, count: int, folder: str) -> PartedTable:
+        """The same rows in ``count`` parts."""
+        return PartedTable(self.spark, self.name, key, count, {}).replaced(self.rows(), list(range(count)), folder)
+
+    def replaced(self, rows: DataFrame, parts: list[int], folder: str) -> PartedTable:
+        """Write ``rows``, all that some parts now hold, below ``folder``, and list the table there."""
+        target = f"{folder}/{self.name}.rows"
+        rows.withColumn("part", self.part()).repartition(len(parts), "part").write.partitionBy("part").parquet(target)
+        written = {int(name.removeprefix("part=")): f"{target}/{name}" for name in subfolders(self.spark, target) if name.startswith("part=")}
+        kept = {part: where for part, where in self.folders.items() if part not in parts}
+        table = PartedTable(self.spark, self.name, self.key, self.count, kept | written)
+        table.list_in(folder)
+        return table
+
+    def list_in(self, folder: str) -> None:
+        """Make the table part of the snapshot ``folder``."""
+        touch(self.spark, f"{folder}/{self.name}.parts", json.dumps({"key": self.key, "count": self.count, "folders": self.folders}))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if exists(spark, f"{folder}/{name}.parts"):
+        return PartedTable.open(spark, folder, name).rows()
     reader = spark.read.schema(schemas.TABLES[name]) if name in schemas.TABLES else spark.read
     return reader.parquet(f"{folder}/{name}")
 

@@ -2,8 +2,9 @@
 
 from reelsmith import schemas
 from reelsmith.plans import jobs
-from reelsmith.plans.delta import incremental_refresh, merge_rating_files
+from reelsmith.plans.delta import incremental_refresh
 from reelsmith.plans.full_load import full_refresh
+from reelsmith.plans.rating_runs import merge_rating_files
 from reelsmith.sources import snapshots as S
 
 
@@ -49,10 +50,11 @@ def test_rating_files_are_merged_one_after_another(spark, tmp_path):
     lines = spark.createDataFrame(
         [(0, 10, 10, 2, 2.5, None), (1, 9, 10, 1, 1.0, 60), (2, 9, 12, 3, 5.0, 0), (3, 9, 12, 3, None, 0), (4, 9, 13, 7, 1.0, 0)],
         "seq long, file_no long, userId long, movieId long, rating double, timestamp long")
-    once = merge_rating_files(spark, first.folder, lines, root)
-    thrice = merge_rating_files(spark, first.folder, lines, root, runs=3)
-    assert merge_rating_files(spark, first.folder, lines.limit(0), root) == first.folder
-    for folder in (once, thrice):
+    once = list(merge_rating_files(spark, first.folder, lines, root))
+    thrice = list(merge_rating_files(spark, first.folder, lines, root, runs=3, part_ratings=1))
+    assert len(list(merge_rating_files(spark, first.folder, lines.limit(0), root))) == 1
+    assert [run.folder == before.folder for run, before in zip(thrice[1:], thrice)] == [False, True, True] * 2
+    for folder in (once[-1].folder, thrice[-1].folder):
         tables = {name: S.read_table(spark, folder, name) for name in ("ratings", "users", "issues")}
         assert sorted(rows(tables["ratings"]), key=repr) == [
             (10, 1, 2.5, None), (11, 3, 3.0, "1970-01-01T00:00:00"), (12, 3, 5.0, "1970-01-01T00:00:00")]
