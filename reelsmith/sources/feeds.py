@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from .. import schemas
 from ..functions.conform import SECONDS, conform
 from ..functions.text import parse_number
 from ..operators.joins import stored
+from .csv_records import file_order, read_columns
 
 
 def read_parquet_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -60,20 +61,12 @@ def read_removals(spark: SparkSession, path: str) -> DataFrame:
 CSV_COLUMNS = 64
 
 
-def _file_order(path: Column) -> Column:
-    """Sort key of a file path in which numbers count by value, so file 10 follows file 9."""
-    def part(text: Column) -> Column:
-        digits = F.ltrim(text, F.lit("0"))
-        return F.when(text.rlike("^[0-9]"), F.concat(F.lpad(F.length(digits).cast("string"), 4, "0"), digits)).otherwise(text)
-    return F.transform(F.regexp_extract_all(path, F.lit("([0-9]+|[^0-9]+)")), part)
-
-
-def _staged_fields(spark: SparkSession, path: str, width: int, staging: str, multi_line: bool) -> DataFrame:
+def _staged_fields(spark: SparkSession, path: str, width: int, staging: str) -> DataFrame:
     """The first ``width`` fields of every CSV line, and one more if there is any, with the line's place."""
     names = [f"c{i}" for i in range(width + 1)]
     text = (
         spark.read.schema(", ".join(f"{name} string" for name in names))
-        .option("header", False).option("escape", '"').option("multiLine", multi_line)
+        .option("header", False).option("escape", '"')
         # Only a blank field is null; a value that no text holds keeps quoted empty text apart from it.
         .option("nullValue", "\uffff").csv(path)
     )
@@ -95,17 +88,19 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
     The position of a line is its split's first-line number plus its rank within the
     split.  Rows are staged once under ``staging`` so that the numbering is computed on
     one fixed scan (monotonically_increasing_id is only stable within one scan).
-    ``multi_line`` allows quoted fields with line breaks; each file is then one split.
+    ``multi_line`` allows quoted fields with line breaks, which takes another pass over the lines.
     """
+    if multi_line:
+        return read_columns(spark, path, columns, staging)
     staged, width = None, CSV_COLUMNS
     while staged is None or not staged.where(f"_block = 0 AND _fields[{width}] IS NOT NULL").isEmpty():
         width = width if staged is None else 4 * width
-        staged = _staged_fields(spark, path, width, staging, multi_line)
+        staged = _staged_fields(spark, path, width, staging)
 
     # Splits are few (input bytes / split size); a running sum over them is cheap.
     header = (F.col("_block") == 0).cast("bigint")
     splits = staged.groupBy("_file", "_block").agg(F.min("_row").alias("_top"), F.count(F.lit(1)).alias("_n"))
-    order = Window.orderBy(_file_order(F.col("_file")), "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.orderBy(file_order(F.col("_file")), "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
         "_file", "_block", "_top", (F.col("_top") + header).alias("_first_row"),
         F.coalesce(F.sum(F.col("_n") - header).over(order), F.lit(0)).alias("_offset"))
