@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
+from ..session import checkpoint_root
 
-#: Buckets of an index; each should stay small enough for one task to sort what is added to it.
-INDEX_BUCKETS = 64
+#: Texts per bucket of an index that is expected to stay as large as its first documents; one task sorts a bucket.
+BUCKET_TEXTS, LEAST_BUCKETS = 1 << 20, 16
 
 
 def normalized(text):
@@ -26,15 +27,18 @@ def normalized(text):
 class DigestIndex:
     """Digests of all texts seen so far, each with the id of the document that stays.
 
-    ``table`` names the index in the session's catalog.  With a ``path`` the table can be opened
-    again by later sessions, also where the catalog does not outlive a session.
+    ``table`` names the index in the session's catalog, and ``path`` is a folder that all executors
+    share.  Later sessions can open the index again, also where the catalog does not outlive one.
     """
 
-    def __init__(self, spark: SparkSession, table: str, path: str | None = None, buckets: int = INDEX_BUCKETS):
+    def __init__(self, spark: SparkSession, table: str, path: str, buckets: int):
         self.spark, self.table, self.buckets = spark, table, buckets
-        location = f" LOCATION '{path}'" if path else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (digest STRING, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS{location}")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+
+    def close(self) -> None:
+        """Take the index out of the catalog; its files stay and can be opened again."""
+        self.spark.sql(f"DROP TABLE {self.table}")
 
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -67,5 +71,8 @@ class DigestIndex:
 
 def unique_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the document with an equal text that stays; starts a new index."""
-    index = DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}")
-    return index.add(spark.read.parquet(f"{folder}/documents.parquet"))
+    docs, name = spark.read.parquet(f"{folder}/documents.parquet"), f"text_digests_{uuid.uuid4().hex}"
+    index = DigestIndex(spark, name, f"{checkpoint_root(spark)}/{name}", max(LEAST_BUCKETS, docs.count() // BUCKET_TEXTS))
+    found = index.add(docs)
+    index.close()
+    return found

@@ -10,6 +10,8 @@ import xxhash
 from corpora import documents, odd_texts
 
 from reelsmith.llm import exact_dedup, line_dedup, simhash, substring_dedup
+from reelsmith.session import checkpoint_root
+from reelsmith.sources.snapshots import subfolders
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -118,3 +120,14 @@ def test_all_lines_of_repeated_runs_are_deleted_whatever_surrounds_their_first_p
     substring_dedup.remove_repeated_passages, simhash.near_duplicates, line_dedup.remove_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(documents(spark, [])).count() == 0
+
+
+def test_the_index_lies_in_the_shared_folder(spark, tmp_path):
+    documents(spark, ["a  b", "c", "a b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    before = {t.name for t in spark.catalog.listTables()}
+    got = sorted(tuple(r)[:4] for r in exact_dedup.unique_documents(spark, str(tmp_path)).collect())
+    assert got == [(1, 1, 2, True), (2, 2, 1, True), (3, 1, 2, False)]
+    assert {t.name for t in spark.catalog.listTables()} == before
+    (name,) = {n for n in subfolders(spark, checkpoint_root(spark)) if n.startswith("text_digests_")}
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    assert name not in subfolders(spark, warehouse)
