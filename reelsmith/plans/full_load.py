@@ -89,16 +89,16 @@ def gate(audit: DataFrame) -> None:
             f"{r.table_name}.{r.rule}={r.violations}" for r in bad))
 
 
-def load_counters(spark: SparkSession, m: MovieLoad, ratings: dict[str, int], issues: DataFrame) -> DataFrame:
-    """The ten load counters, from the counts taken while the ratings were written and the issues of the movies."""
+def load_counters(spark: SparkSession, movies: dict[str, int], ratings: dict[str, int], issues: DataFrame) -> DataFrame:
+    """The ten load counters, from the counts taken while the tables were written and the issues of the movies."""
     per_reason = {r.reason: r.n for r in issues.where("source = 'movies_raw'").groupBy("reason").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    movies_total, movies_err = m.raw.count(), per_reason.get("invalid_movie", 0)
+    movies_total, movies_err = movies["movies_total"], per_reason.get("invalid_movie", 0)
     values = {
         "movies_total": movies_total,
         "movies_ok": movies_total - movies_err - per_reason.get("duplicate", 0),
         "movies_err": movies_err,
-        "genre_links_ok": m.tokens.count(),
+        "genre_links_ok": movies["genre_links_ok"],
         "genre_links_err": 0,
         "ratings_total": sum(ratings.values()),
         "ratings_ok": ratings[R.ACCEPTED],
@@ -116,6 +116,10 @@ def compute_once(m: MovieLoad) -> MovieLoad:
     return m
 
 
+#: Tables that a movie load writes.
+CATALOGUE = ("movies", "genres", "movie_genres", "duplicate_map")
+
+
 def write_catalogue(m: MovieLoad, folder: str) -> None:
     """Write movies, genres, their links and the duplicate map of a movie load."""
     compute_once(m)
@@ -149,21 +153,33 @@ def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFr
                  lookup: Lookup | None = None, answers_path: str | None = None) -> LoadRun:
     """Rebuild the five tables from the feeds, which lie in ``inputs``, and publish them as a new snapshot.
 
+    If an earlier load of the same files in ``inputs`` stopped before it was published, its finished
+    steps are taken over.  For that the feeds must be whole tables.
+
     With a ``lookup``, the metadata service is asked for everything that ``responses`` has no usable
     answer to.  Its answers are kept under ``answers_path``, where a repeated load finds them.
     """
     folder = S.snapshot_path(root, run_id or S.new_run_id())
-    if lookup:
-        saved = spark.createDataFrame([], LOOKUP_RESPONSES) if responses is None else responses
-        m = backfilled_load(movies_raw, saved, lookup, answers_path or f"{root}/lookups")
-    else:
-        m = MovieLoad(movies_raw, responses)
-    write_catalogue(m, folder)
-    lines = write_ratings(spark, ratings_raw, folder)
+    def load_catalogue() -> dict[str, int]:
+        if lookup:
+            saved = spark.createDataFrame([], LOOKUP_RESPONSES) if responses is None else responses
+            m = backfilled_load(movies_raw, saved, lookup, answers_path or f"{root}/lookups")
+        else:
+            m = MovieLoad(movies_raw, responses)
+        write_catalogue(m, folder)
+        S.write_table(movie_issues(m), folder, "movie_issues")
+        return {"movies_total": m.raw.count(), "genre_links_ok": m.tokens.count()}
+
+    # What a live service answers is no fixed input, but its answers are saved anyway.
+    seen = S.files_fingerprint(spark, movies_raw, responses) if inputs and not lookup else None
+    movies = S.finished_step(spark, folder, "CATALOGUE", seen, [*CATALOGUE, "movie_issues"], load_catalogue)
+    seen = seen and seen + S.files_fingerprint(spark, ratings_raw)
+    lines = S.finished_step(spark, folder, "RATINGS", seen, ["ratings", "rejected_ratings", "users"],
+                            lambda: write_ratings(spark, ratings_raw, folder))
     rejected = S.read_table(spark, folder, "rejected_ratings")
-    S.write_table(movie_issues(m).unionByName(rating_issues(rejected)), folder, "issues")
+    S.write_table(S.read_table(spark, folder, "movie_issues").unionByName(rating_issues(rejected)), folder, "issues")
     issues = S.read_table(spark, folder, "issues")
-    S.write_table(load_counters(spark, m, lines, issues), folder, "counters")
+    S.write_table(load_counters(spark, movies, lines, issues), folder, "counters")
 
     S.write_table(audit_tables(spark, folder), folder, "audit")
     audit = S.read_table(spark, folder, "audit")
@@ -172,6 +188,17 @@ def full_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFr
     return LoadRun(folder, S.read_table(spark, folder, "counters"), audit, issues)
 
 
+def latest_refresh(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame, responses: DataFrame | None,
+                   root: str, inputs: str) -> str | None:
+    """The newest published full refresh of exactly these files in ``inputs``, if there is one."""
+    seen = S.files_fingerprint(spark, movies_raw, responses) + S.files_fingerprint(spark, ratings_raw)
+    for folder in S.published_snapshots(spark, root, inputs):
+        record = S.step_record(spark, folder, "RATINGS")
+        if record and record["fingerprint"] == seen:
+            return folder
+    return None
+
+
 def apply_removals(spark: SparkSession, source_folder: str, requests: DataFrame, root: str,
                    run_id: str | None = None, inputs: str | None = None) -> tuple[str, DataFrame]:
     """Write a new snapshot without the requested rows; return it and per-table counts."""

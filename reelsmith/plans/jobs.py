@@ -22,7 +22,7 @@ from . import rating_runs, recommend, reports
 from .catalogue import MovieLoad
 from . import delta
 from .full_load import (
-    LoadRun, apply_removals, audit_tables, compute_once, full_refresh, movie_issues, rating_issues, write_catalogue,
+    LoadRun, apply_removals, audit_tables, compute_once, full_refresh, latest_refresh, movie_issues, rating_issues, write_catalogue,
     write_ratings,
 )
 from .rating_load import RatingLoad
@@ -533,8 +533,12 @@ def rating_reports_across_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the later movie and rating files into a stored snapshot; return what changed per table."""
-    stored = _full_refresh(spark, folder).folder
+    """Merge the later movie and rating files into a stored snapshot; return what changed per table.
+
+    The base is the latest full refresh of the folder's present files; only if there is none, they are loaded first.
+    """
+    stored = latest_refresh(spark, movies_raw(spark, folder), ratings_raw(spark, folder), lookup_responses(spark, folder),
+                            S.shared_root(spark), folder) or _full_refresh(spark, folder).folder
     return delta.incremental_refresh(
         spark, stored, movies_delta(spark, folder), ratings_delta(spark, folder),
         lookup_responses(spark, folder), S.shared_root(spark), inputs=folder)[1]

@@ -20,7 +20,7 @@ from ..operators.ratings import insert_missing, rating_targets, upsert
 from ..sources import snapshots as S
 from . import reports
 from .delta import StoredTables
-from .full_load import rating_issues
+from .full_load import CATALOGUE, rating_issues
 from .rating_load import RatingLoad
 
 #: Ratings in a part, about; small enough to rewrite quickly and large enough to read well.
@@ -48,7 +48,7 @@ def deal_ratings(spark: SparkSession, folder: str, target: str, part_ratings: in
 
 def share_catalogue(spark: SparkSession, folder: str, target: str) -> None:
     """Make the movie tables of ``folder`` part of the snapshot ``target`` too, without copying them."""
-    for name in ("movies", "genres", "movie_genres", "duplicate_map"):
+    for name in CATALOGUE:
         S.PartedTable.open(spark, folder, name).list_in(target)
 
 

@@ -108,4 +108,5 @@ TABLES = {
     "ratings": RATINGS,
     "rejected_ratings": REJECTED_RATINGS,
     "duplicate_map": DUPLICATE_MAP,
+    "movie_issues": ISSUES,
 }

@@ -13,8 +13,11 @@ stores and local disks.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import re
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,19 +170,70 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()]
 
 
+def files_fingerprint(spark: SparkSession, *tables: DataFrame | None) -> str:
+    """Digest of the names, sizes and times of all files that some tables are read from."""
+    found = []
+    for table in tables:
+        files = sorted(table.inputFiles()) if table is not None else []
+        status = {}
+        for parent in {file.rpartition("/")[0] for file in files}:
+            fs, p = _fs(spark, parent)
+            status |= {s.getPath().toUri().toString(): (s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)}
+        found.append([(file, status.get(_plain(file))) for file in files])
+    return hashlib.sha256(json.dumps(found).encode()).hexdigest()
+
+
+def _plain(file: str) -> str:
+    return re.sub(r"^file:/+", "file:/", file)
+
+
+def step_record(spark: SparkSession, folder: str, step: str) -> dict | None:
+    """What a snapshot notes about a finished step of its load."""
+    return json.loads(_text(spark, f"{folder}/_{step}")) if exists(spark, f"{folder}/_{step}") else None
+
+
+def finished_step(spark: SparkSession, folder: str, step: str, fingerprint: str | None, names: list[str],
+                  run: Callable[[], dict[str, int]]) -> dict[str, int]:
+    """Do one step of a load, which writes the tables ``names``, or take over what a stopped load did.
+
+    The step's record in ``folder`` holds the counts that ``run`` returns and the fingerprint of its
+    inputs.  If a snapshot beside this one was never audited and its record has the same
+    fingerprint, its tables become part of this snapshot.  Without a fingerprint every step runs.
+    """
+    root, _, own = folder.rpartition("/")
+    for name in sorted(subfolders(spark, root), reverse=True) if fingerprint else []:
+        earlier = f"{root}/{name}"
+        # An audited snapshot was not stopped; if it stayed unpublished, its tables are at fault.
+        if name == own or exists(spark, f"{earlier}/audit"):
+            continue
+        record = step_record(spark, earlier, step)
+        if record and record["fingerprint"] == fingerprint:
+            for table in names:
+                PartedTable.open(spark, earlier, table).list_in(folder)
+            break
+    else:
+        record = {"fingerprint": fingerprint, "counts": run()}
+    touch(spark, f"{folder}/_{step}", json.dumps(record))
+    return record["counts"]
+
+
 def publish(spark: SparkSession, folder: str, inputs: str | None = None) -> None:
     """Mark a fully written and audited snapshot, built from the folder ``inputs``, as readable."""
     touch(spark, f"{folder}/{MARKER}", _full_path(spark, inputs) if inputs else "")
 
 
-def latest_snapshot(spark: SparkSession, root: str, inputs: str | None = None) -> str | None:
-    """The newest published snapshot folder under ``root``, of those built from ``inputs`` if given, or None."""
+def published_snapshots(spark: SparkSession, root: str, inputs: str | None = None) -> Iterator[str]:
+    """Published snapshot folders under ``root``, newest first; only those built from ``inputs`` if given."""
     wanted = _full_path(spark, inputs) if inputs else None
     for name in sorted(subfolders(spark, f"{root.rstrip('/')}/snapshots"), reverse=True):
         folder = f"{root.rstrip('/')}/snapshots/{name}"
         if exists(spark, f"{folder}/{MARKER}") and wanted in (None, _text(spark, f"{folder}/{MARKER}")):
-            return folder
-    return None
+            yield folder
+
+
+def latest_snapshot(spark: SparkSession, root: str, inputs: str | None = None) -> str | None:
+    """The newest published snapshot folder under ``root``, of those built from ``inputs`` if given, or None."""
+    return next(published_snapshots(spark, root, inputs), None)
 
 
 def open_tables(spark: SparkSession, root: str, names=TABLE_NAMES, inputs: str | None = None) -> dict[str, DataFrame]:
