@@ -79,8 +79,8 @@ class MovieLoad:
         return enrichment.enrich(self.kept, self.outcomes)
 
     @cached_property
-    def movies(self) -> DataFrame:
-        """Published movies: per movie id the kept line with the highest seq."""
+    def numbered_movies(self) -> DataFrame:
+        """Published movies, per movie id the kept line with the highest seq, with that ``seq``."""
         last = Window.partitionBy("movieId").orderBy(F.col("seq").desc())
         return (
             self.enriched.withColumn("_rank", F.row_number().over(last))
@@ -91,10 +91,15 @@ class MovieLoad:
                 "release_year",
                 decade("release_year").alias("decade"),
                 "omdb_imdb_id", "omdb_director", "omdb_plot",
-                "omdb_box_office", "omdb_runtime_minutes",
+                "omdb_box_office", "omdb_runtime_minutes", "seq",
             )
         )
 
+    @cached_property
+    def movies(self) -> DataFrame:
+        """Published movies."""
+        return self.numbered_movies.drop("seq")
+
     @cached_property
     def tokens(self) -> DataFrame:
         """Genre tokens of kept rows: seq, movieId, pos, name."""

@@ -123,7 +123,7 @@ CATALOGUE = ("movies", "genres", "movie_genres", "duplicate_map")
 def write_catalogue(m: MovieLoad, folder: str) -> None:
     """Write movies, genres, their links and the duplicate map of a movie load."""
     compute_once(m)
-    S.write_table(m.movies, folder, "movies")
+    S.write_table(m.numbered_movies, folder, "movies")
     S.write_table(m.genre_table, folder, "genres")
     S.write_table(m.movie_genres, folder, "movie_genres")
     S.write_table(m.duplicate_map, folder, "duplicate_map")

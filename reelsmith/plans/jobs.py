@@ -18,7 +18,7 @@ from ..operators.joins import stored
 from ..sources import feeds
 from ..sources import snapshots as S
 from ..streaming import ingest
-from . import rating_runs, recommend, reports
+from . import film_merge, rating_runs, recommend, reports
 from .catalogue import MovieLoad
 from . import delta
 from .full_load import (
@@ -532,15 +532,22 @@ def rating_reports_across_runs(spark: SparkSession, folder: str) -> DataFrame:
     return rating_runs.reports_across_runs(spark, loaded, lines, S.shared_root(spark))
 
 
-def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the later movie and rating files into a stored snapshot; return what changed per table.
+def _refreshed(spark: SparkSession, folder: str) -> str:
+    """The latest full refresh of the folder's present files, or a new one if there is none."""
+    found = latest_refresh(spark, movies_raw(spark, folder), ratings_raw(spark, folder), lookup_responses(spark, folder),
+                           S.shared_root(spark), folder)
+    return found or _full_refresh(spark, folder).folder
+
+
+def merge_movies_by_external_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge published movies that are the same film for the lookup service; return every film."""
+    return film_merge.merge_films(spark, _refreshed(spark, folder), S.shared_root(spark), inputs=folder)
 
-    The base is the latest full refresh of the folder's present files; only if there is none, they are loaded first.
-    """
-    stored = latest_refresh(spark, movies_raw(spark, folder), ratings_raw(spark, folder), lookup_responses(spark, folder),
-                            S.shared_root(spark), folder) or _full_refresh(spark, folder).folder
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the later movie and rating files into a stored snapshot; return what changed per table."""
     return delta.incremental_refresh(
-        spark, stored, movies_delta(spark, folder), ratings_delta(spark, folder),
+        spark, _refreshed(spark, folder), movies_delta(spark, folder), ratings_delta(spark, folder),
         lookup_responses(spark, folder), S.shared_root(spark), inputs=folder)[1]
 
 

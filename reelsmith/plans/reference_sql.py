@@ -198,9 +198,18 @@ movie_issues AS (
 load_issues AS (SELECT * FROM movie_issues UNION ALL SELECT * FROM issues)"""
 
 
+# The movie that stands for each movie's film: the first in the feed with the same external id.
+FILMS = """
+films AS (
+  SELECT movie_id, CASE WHEN omdb_imdb_id IS NULL THEN movie_id
+                        ELSE first_value(movie_id) OVER (PARTITION BY omdb_imdb_id ORDER BY seq) END AS film
+  FROM t_movies JOIN (SELECT movieId AS movie_id, max(seq) AS seq FROM kept GROUP BY movieId) USING (movie_id)
+)"""
+
+
 def prelude(with_delta: bool = False) -> str:
     parts = [RESPONSES, movie_chain("movies_raw", ""), rating_chain("ratings_raw", "", "t_movies", "dup_map"),
-             MOVIE_ISSUES]
+             MOVIE_ISSUES, FILMS]
     if with_delta:
         parts.append(movie_chain("movies_delta", "d_"))
         parts.append(DELTA_MERGE)
@@ -291,6 +300,14 @@ RESULT_SQL = {
         UNION ALL SELECT 'users_err', 0""",
     "top_movie": _mean_cols("t_ratings JOIN t_movies USING (movie_id)", "movie_id, title")
     + " GROUP BY movie_id, title ORDER BY avg_rating DESC, rating_count DESC, movie_id LIMIT 1",
+    "merge_movies_by_external_id": f"""SELECT m.movie_id, m.title,
+        coalesce((SELECT list(f.movie_id ORDER BY f.movie_id) FROM films f WHERE f.film = m.movie_id AND f.movie_id <> f.film), []) AS merged_ids,
+        coalesce(r.n, 0) AS rating_count, r.avg_rating
+      FROM t_movies m JOIN films USING (movie_id)
+      LEFT JOIN (SELECT film, count(*) AS n, {rounded_mean_sql('CAST(sum(rating * 4) AS BIGINT)', 'count(*)')} AS avg_rating
+        FROM (SELECT film, user_id, arg_max(rating, seq) AS rating FROM r_pairs JOIN films USING (movie_id) GROUP BY film, user_id)
+        GROUP BY film) r ON r.film = m.movie_id
+      WHERE films.film = m.movie_id""",
     "movie_rating_stats": _mean_cols("t_ratings JOIN t_movies USING (movie_id)", "movie_id, title")
     + " GROUP BY movie_id, title",
     "top_movies_min_support": _mean_cols("t_ratings JOIN t_movies USING (movie_id)", "movie_id, title")

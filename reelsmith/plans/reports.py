@@ -37,14 +37,20 @@ def movie_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``movies`` with ``rating_count`` (0 if none) and ``avg_rating``."""
+    return movies.join(_means(per_movie(ratings), "movie_id"), "movie_id", "left").withColumn(
+        "rating_count", F.coalesce("rating_count", F.lit(0)).cast("bigint"))
+
+
 def catalogue_overview(movies: DataFrame, ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Every movie with its genre names in id order, its number of ratings and their rounded mean."""
     named = movie_genres.join(genres, "genre_id").groupBy("movie_id").agg(
         F.array_sort(F.collect_list(F.struct("genre_id", "name"))).alias("linked"))
-    return movies.join(named, "movie_id", "left").join(_means(per_movie(ratings), "movie_id"), "movie_id", "left").select(
+    return rating_summary(movies, ratings).join(named, "movie_id", "left").select(
         "movie_id", "title", "release_year", "omdb_director",
         F.coalesce(F.col("linked.name"), F.array().cast("array<string>")).alias("genres"),
-        F.coalesce("rating_count", F.lit(0)).cast("bigint").alias("rating_count"), "avg_rating")
+        "rating_count", "avg_rating")
 
 
 def enriched_catalogue(movies: DataFrame, ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:

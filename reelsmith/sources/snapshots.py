@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..session import checkpoint_root
@@ -100,12 +101,12 @@ class PartedTable:
         listed = json.loads(_text(spark, f"{folder}/{name}.parts"))
         return cls(spark, name, listed["key"], listed["count"], {int(part): where for part, where in listed["folders"].items()})
 
-    def rows(self, parts: list[int] | None = None) -> DataFrame:
+    def rows(self, parts: list[int] | None = None, line_numbers: bool = False) -> DataFrame:
         """All rows, or those of some parts."""
         wanted = [where for part, where in self.folders.items() if parts is None or part in parts]
         if not wanted:
             return self.spark.createDataFrame([], schemas.TABLES[self.name])
-        return self.spark.read.schema(schemas.TABLES[self.name]).parquet(*wanted)
+        return self.spark.read.schema(_columns(self.name, line_numbers)).parquet(*wanted)
 
     def part(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int") if self.count > 1 else F.lit(0)
@@ -133,10 +134,15 @@ class PartedTable:
         touch(self.spark, f"{folder}/{self.name}.parts", json.dumps({"key": self.key, "count": self.count, "folders": self.folders}))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _columns(name: str, line_numbers: bool) -> T.StructType:
+    return T.StructType([*schemas.TABLES[name], *([T.StructField("seq", T.LongType())] if line_numbers else [])])
+
+
+def read_table(spark: SparkSession, folder: str, name: str, line_numbers: bool = False) -> DataFrame:
+    """A table of a snapshot; with ``line_numbers`` also ``seq``, the feed line of each movie or rating of a full refresh."""
     if exists(spark, f"{folder}/{name}.parts"):
-        return PartedTable.open(spark, folder, name).rows()
-    reader = spark.read.schema(schemas.TABLES[name]) if name in schemas.TABLES else spark.read
+        return PartedTable.open(spark, folder, name).rows(line_numbers=line_numbers)
+    reader = spark.read.schema(_columns(name, line_numbers)) if name in schemas.TABLES else spark.read
     return reader.parquet(f"{folder}/{name}")
 
 
