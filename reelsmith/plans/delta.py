@@ -82,6 +82,10 @@ class MovieDelta:
         )
 
 
+#: Ratings in a part, about; small enough to rewrite quickly and large enough to read well.
+PART_RATINGS = 1 << 20
+
+
 class RatingDelta:
     """Published ratings merged with the accepted pairs of a later rating file."""
 
@@ -111,17 +115,26 @@ def merge_movie_file(spark: SparkSession, stored: str, feed: DataFrame, response
     return incoming
 
 
-def merge_rating_file(spark: SparkSession, stored: str, feed: DataFrame, folder: str) -> RatingLoad:
+def merge_rating_file(spark: SparkSession, stored: str, feed: DataFrame, folder: str,
+                      part_ratings: int = PART_RATINGS) -> RatingLoad:
     """Merge a later rating file into the ratings in ``stored``; write ratings and users to ``folder``.
 
+    The first file deals the ratings into parts by user; later ones rewrite only the parts they touch.
+
     The file is checked against the movies and the duplicate map that ``folder`` already holds.
     """
     catalogue = StoredTables(spark, folder)
     incoming = RatingLoad(feed, catalogue.movies.select("movie_id"), catalogue.duplicate_map)
     incoming.tagged = materialize(incoming.tagged)
-    delta = RatingDelta(StoredTables(spark, stored), incoming)
-    S.write_table(delta.ratings, folder, "ratings")
-    S.write_table(delta.users, folder, "users")
+    rows, table = materialize(incoming.ratings), S.PartedTable.open(spark, stored, "ratings")
+    if table.key:
+        parts = table.touched_by(rows)
+    else:  # stored as a whole so far
+        count = 1 + table.rows().count() // part_ratings
+        table, parts = S.PartedTable(spark, "ratings", "user_id", count, {0: table.folders[0]}), None
+    merged = upsert(table.rows(parts), rows, ["user_id", "movie_id"])
+    table.replaced(merged, list(range(table.count)) if parts is None else parts, folder)
+    S.write_table(RatingDelta(StoredTables(spark, stored), incoming).users, folder, "users")
     return incoming
 
 

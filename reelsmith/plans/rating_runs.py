@@ -19,13 +19,10 @@ from ..operators.joins import stored
 from ..operators.ratings import insert_missing, rating_targets, upsert
 from ..sources import snapshots as S
 from . import reports
-from .delta import StoredTables
+from .delta import PART_RATINGS, StoredTables
 from .full_load import CATALOGUE, rating_issues
 from .rating_load import RatingLoad
 
-#: Ratings in a part, about; small enough to rewrite quickly and large enough to read well.
-PART_RATINGS = 1 << 20
-
 PAIR = ["user_id", "movie_id"]
 
 

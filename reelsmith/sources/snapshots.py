@@ -122,7 +122,7 @@ class PartedTable:
     def replaced(self, rows: DataFrame, parts: list[int], folder: str) -> PartedTable:
         """Write ``rows``, all that some parts now hold, below ``folder``, and list the table there."""
         target = f"{folder}/{self.name}.rows"
-        rows.withColumn("part", self.part()).repartition(len(parts), "part").write.partitionBy("part").parquet(target)
+        rows.withColumn("part", self.part()).repartition(max(1, len(parts)), "part").write.partitionBy("part").parquet(target)
         written = {int(name.removeprefix("part=")): f"{target}/{name}" for name in subfolders(self.spark, target) if name.startswith("part=")}
         kept = {part: where for part, where in self.folders.items() if part not in parts}
         table = PartedTable(self.spark, self.name, self.key, self.count, kept | written)

@@ -6,9 +6,9 @@ import pytest
 
 from reelsmith import schemas
 from reelsmith.plans import reports
-from reelsmith.plans.delta import StoredTables
+from reelsmith.plans.delta import StoredTables, merge_rating_file
 from reelsmith.plans.full_load import full_refresh
-from reelsmith.plans.rating_runs import merge_rating_files, rating_reports, reports_across_runs
+from reelsmith.plans.rating_runs import merge_rating_files, rating_reports, reports_across_runs, share_catalogue
 from reelsmith.sources import snapshots as S
 
 LINES = "seq long, file_no long, userId long, movieId long, rating double, timestamp long"
@@ -55,3 +55,16 @@ def test_reports_of_every_run_equal_a_recount(spark, first, tmp_path):
     assert max(avg for _, _, avg, _ in found[0]) == float("inf") and max(avg for _, _, avg, _ in found[1]) < 10
     opened = S.open_tables(spark, root)
     assert opened["movies"].count() == 8 and opened["ratings"].where("movie_id = 7").count() == 2
+
+
+def test_a_later_file_rewrites_the_parts_it_touches(spark, first, tmp_path):
+    folders = [first.folder, str(tmp_path / "a"), str(tmp_path / "b"), str(tmp_path / "c")]
+    files = [later_lines(spark).where(f"file_no = {number}").drop("file_no") for number in (1, 2, 4)]
+    for before, after, lines in zip(folders, folders[1:], files):
+        share_catalogue(spark, first.folder, after)
+        merge_rating_file(spark, before, lines, after, part_ratings=40)
+    dealt, small, none = (S.PartedTable.open(spark, folder, "ratings") for folder in folders[1:])
+    assert sum(small.folders[part] != where for part, where in dealt.folders.items()) <= 3 and none.folders == small.folders
+    assert small.rows().count() == first.counters.where("metric = 'ratings_ok'").first().value + 3
+    assert small.rows().where("user_id IN (5, 900) AND movie_id IN (1, 7)").select("user_id", "movie_id", "rating").orderBy("user_id", "movie_id").collect()[1:] == [
+        (5, 7, -1e300), (900, 1, 2.0)]
