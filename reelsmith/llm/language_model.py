@@ -1,19 +1,20 @@
 """Perplexity scores from a hierarchical Pitman-Yor model that is trained on the corpus itself.
 
-The model predicts a token from the one before it.  Each frequent token is a context with a
-restaurant of its own; all of them share one parent restaurant, which also serves the tokens
-that follow a rare one.  Words are dealt out by hash, so that one task seats all customers of a
-word, in every restaurant; only the restaurants' totals are shared between tasks.
-
-Tokens that make up at least ``FREQUENT`` of the corpus number at most ``1 / FREQUENT``.  Their
-part of the model is therefore small enough for every task, and no task has to gather all
-places of a common word.
+The model predicts a token from the one before it.  Every preceding token is a context with a
+restaurant of its own; all of them share one parent restaurant.
+
+Pairs of context and word are dealt out over a square of cells: the context's hash chooses the
+row and the word's hash the column.  So the pairs of a very frequent context are spread over a
+row by word, and those of a very frequent word over a column by context.  A cell seats the
+customers of its pairs.  The totals of contexts and words are summed per row and per column, and
+sent back to the cells for the next round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,48 +22,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
-from .packed import bucket_count, bucket_slices, expand, expand_all, squeeze
-from .seating import sample_tables
+from .packed import bucket_slices, expand, expand_all, squeeze
+from .seating import draw_tables, expected_tables
 from .words import hash_words, pieces, split_words
 
-#: Share of all tokens from which on a token counts as frequent.
-FREQUENT = 0.001
-
 DISCOUNT, STRENGTH = 0.75, 1.0
 
-#: Gibbs sweeps per round, and rounds after which tasks learn each other's totals.
-SWEEPS, ROUNDS = 6, 2
+#: Gibbs rounds; in each, all customers of all restaurants are seated anew.
+ROUNDS = 2
 
-#: Text of the tokens that one task seats or scores at once.
-BUCKET_TEXT_BYTES = 32 << 20
+#: Text of the tokens that one cell holds, and the least number of rows and columns.
+CELL_TEXT_BYTES, LEAST_SIDE = 16 << 20, 4
 
 #: Hash of the token that ends every text; the first word of a text follows it.
 END = np.uint64(0xE4D0F7E87)
 
-#: Stands for a null id in packed rows.
-NO_ID = -(1 << 63)
+#: Contexts are told apart by this many bits of their hashes, words by all 64.
+CONTEXT_BITS = np.uint64((1 << 48) - 1)
 
-_COUNT_ROWS = "bucket int, word binary, context binary, n binary"
-_STATISTIC_ROWS = "word long, n long, types long"
-_MODEL_ROWS = "bucket int, word binary, n binary, root binary, entry_word binary, entry_context binary, entry_mass binary, totals binary"
-_TOKEN_ROWS = "bucket int, word binary, context binary, row_key binary, tokens binary, doc_id binary, sums binary"
-_SCORE_ROWS = "row_key long, doc_id long, n_tokens long, n_known long, base double, score double, own int"
+_PIECE_ROWS = "cell int, word binary, pairs binary, context binary, tokens binary, doc binary, row_key binary, training binary"
+_CELL_ROWS = "cell int, word binary, pairs binary, context binary, pair_context binary, n binary, tokens binary, doc binary, row_key binary"
+_TOTAL_ROWS = "line int, cell int, name binary, n binary, tables binary"
+_SHARE_ROWS = "line int, cell int, mass binary, n binary, customers long, tables long, tokens long, types long"
+_SCORE_ROWS = "bucket int, row_key binary, n_tokens binary, n_known binary, base binary, score binary"
+_DOCUMENT_ROWS = "row_key long, n_tokens long, n_known long, base double, score double"
 
 
 @dataclass
-class Corpus:
-    """Number of training tokens and of different ones, and the frequent ones in the order of their hashes."""
+class Parent:
+    """Totals of the parent restaurant: its customers and tables, and all training tokens and different ones."""
 
+    customers: int
+    tables: int
     tokens: int
     types: int
-    frequent: np.ndarray
-    counts: np.ndarray
 
-    def place(self, hashes: np.ndarray) -> np.ndarray:
-        """Index of each frequent token, and the number of frequent ones for any other."""
-        at = np.searchsorted(self.frequent, hashes)
-        found = np.append(self.frequent, np.uint64(0))[at] == hashes
-        return np.where(found & (at < len(self.frequent)), at, len(self.frequent))
+    def opening(self) -> float:
+        """Weight of a new table for any one word."""
+        return (STRENGTH + DISCOUNT * self.tables) / (self.types + 1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,176 +69,166 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
 
 
-def _packed(bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[tuple]:
-    order, bounds = bucket_slices(bucket, buckets)
-    for number, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        if lo < hi:
-            yield number, *(squeeze(column[order[lo:hi]]) for column in columns)
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
 
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
-    fields = [field.split() for field in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)],
-                                      [name for name, _ in fields])
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.table([pa.array([row[i] for row in rows], kinds[field.split()[1]]) for i, field in enumerate(schema.split(", "))],
+                    _names(schema))
 
 
-def _summed(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Different combinations of ``keys``, sorted by the first, with the sum of ``n`` over each."""
-    order = np.lexsort(keys[::-1])
-    keys, n = [key[order] for key in keys], n[order]
-    new = np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))[: len(n)])
-    return [key[new] for key in keys], np.add.reduceat(n, new) if len(new) else n
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of ``keys`` begins."""
+    changes = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(np.append(True, changes)[: len(keys[0])])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_pairs(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    """Send each pair of context and word to its cell, once for a piece of text, with the documents that hold it."""
     for piece in pieces(batches, "text"):
-        words, n = np.unique(_tokens(piece["text"])[0], return_counts=True)
-        yield _batch([(bucket, word, b"", n) for bucket, word, n in _packed(words % np.uint64(buckets), buckets, words, n)], _COUNT_ROWS)
-
-
-def _statistics(table: pa.Table) -> pa.Table:
-    """Totals of one bucket, and the tokens in it that may be frequent."""
-    (words,), n = _summed([expand_all(table["word"], np.uint64)], expand_all(table["n"], np.int64))
-    often = n >= FREQUENT * n.sum()
-    rows = [(None, int(n.sum()), len(n)), *zip(words[often].view(np.int64).tolist(), n[often].tolist(), [0] * int(often.sum()))]
-    return pa.Table.from_batches([_batch(rows, _STATISTIC_ROWS)])
-
-
-def survey(docs: DataFrame, buckets: int) -> Corpus:
-    """Count all tokens of ``docs`` and find the frequent ones."""
-    counts = docs.select("text").mapInArrow(lambda batches: _word_counts(batches, buckets), _COUNT_ROWS)
-    found = materialize(counts.groupBy("bucket").applyInArrow(_statistics, _STATISTIC_ROWS))
-    tokens, types = found.where("word IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
-    rows = found.where(F.col("word").isNotNull() & (F.col("n") >= FREQUENT * tokens)).collect()  # at most 1 / FREQUENT
-    words, n = np.array([row.word for row in rows], np.int64).view(np.uint64), np.array([row.n for row in rows], np.int64)
-    order = np.argsort(words)
-    return Corpus(tokens, types, words[order], n[order])
-
-
-def _pair_counts(batches: Iterator[pa.RecordBatch], corpus: Corpus, buckets: int) -> Iterator[pa.RecordBatch]:
-    """How often each token follows each context; frequent tokens go to a bucket of their own."""
-    for piece in pieces(batches, "text"):
-        words, _ = _tokens(piece["text"])
-        contexts = corpus.place(np.append(END, words[:-1])[: len(words)]).astype(np.int32)
-        (words, contexts), n = _summed([words, contexts], np.ones(len(words), np.int64))
-        bucket = np.where(corpus.place(words) < len(corpus.frequent), buckets, (words % np.uint64(buckets)).astype(np.int64))
-        yield _batch(list(_packed(bucket, buckets + 1, words, contexts, n)), _COUNT_ROWS)
-
-
-def _seat(table: pa.Table, corpus: Corpus, totals: np.ndarray, seed: int) -> pa.Table:
-    """Seat the customers of one bucket's words in the context restaurants and then in their parent.
-
-    ``totals`` has the tables of each context and, last, customers and tables of the parent.
-    """
-    bucket, own = table["bucket"][0].as_py(), len(corpus.frequent)
-    (words, contexts), n = _summed([expand_all(table["word"], np.uint64), expand_all(table["context"], np.int32)],
-                                   expand_all(table["n"], np.int64))
-    names, word = np.unique(words, return_inverse=True)
-    counts = np.bincount(word, n).astype(np.int64)
-    rng, below = np.random.default_rng([seed, bucket]), contexts < own
-    leaf_word, leaf_context, leaf_n = word[below], contexts[below], n[below]
-    opening = (STRENGTH + DISCOUNT * totals[leaf_context]) * counts[leaf_word] / corpus.tokens
-    last, mean = sample_tables(leaf_n, opening, DISCOUNT, SWEEPS, rng)
-    # Each table of a context is a customer of the parent, as are tokens after a rare one.
-    sent = (np.bincount(leaf_word, last, len(names)) + np.bincount(word[~below], n[~below], len(names))).astype(np.int64)
-    opening = np.full(len(names), (STRENGTH + DISCOUNT * totals[-1]) / (corpus.types + 1))
-    _, mean_root = sample_tables(sent, opening, DISCOUNT, SWEEPS, rng)
-    parts = np.append(np.bincount(leaf_context, mean, own), [sent.sum(), mean_root.sum()])
-    return pa.Table.from_batches([_batch([(bucket, *map(squeeze, (
-        names, counts, sent - DISCOUNT * mean_root, leaf_word, leaf_context, leaf_n - DISCOUNT * mean, parts)))], _MODEL_ROWS)])
+        keys, training = np.array(piece["row_key"]), np.array(piece["training"].cast(pa.int8()))
+        words, text = _tokens(piece["text"])
+        contexts = np.append(END, words[:-1])[: len(words)] & CONTEXT_BITS
+        order = np.lexsort((contexts, words))
+        words, contexts, text = words[order], contexts[order], text[order]
+        cells = (contexts % np.uint64(side)) * np.uint64(side) + words % np.uint64(side)
+        order, bounds = bucket_slices(cells, side * side)
+        rows = []
+        for cell, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+            if lo < hi:
+                word, context = words[order[lo:hi]], contexts[order[lo:hi]]
+                docs, doc = np.unique(text[order[lo:hi]], return_inverse=True)
+                pair = _starts(word, context)
+                name = _starts(word[pair])
+                rows.append((cell, *map(squeeze, (
+                    word[pair][name], np.diff(name, append=len(pair)), context[pair], np.diff(pair, append=hi - lo),
+                    doc.astype(np.int32), keys[docs], training[docs]))))
+        yield from _table(rows, _PIECE_ROWS).to_batches()
+
+
+def _merge_pairs(table: pa.Table) -> pa.Table:
+    """One row with all pairs of a cell, how often each occurs in training texts, and the documents of its tokens."""
+    words = np.repeat(expand_all(table["word"], np.uint64), expand_all(table["pairs"], np.int64))
+    contexts, tokens = expand_all(table["context"], np.uint64), expand_all(table["tokens"], np.int64)
+    keys = [expand(blob.as_py(), np.int64) for blob in table["row_key"]]
+    docs = np.concatenate([expand(blob.as_py(), np.int32) + first for blob, first in zip(
+        table["doc"], np.cumsum([0, *map(len, keys)]))])
+    training = expand_all(table["training"], np.int8)[docs]
+    keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    context_names, contexts = np.unique(contexts, return_inverse=True)
+    order = np.lexsort((contexts, words))
+    pair = _starts(words[order], contexts[order])
+    number = np.empty(len(order), np.int64)
+    number[order] = np.repeat(np.arange(len(pair)), np.diff(pair, append=len(order)))
+    words, contexts = words[order[pair]], contexts[order[pair]]
+    number = np.repeat(number, tokens)
+    name, by_pair = _starts(words), np.argsort(number, kind="stable")
+    return _table([(table["cell"][0].as_py(), *map(squeeze, (
+        words[name], np.diff(name, append=len(words)), context_names, contexts.astype(np.int32),
+        np.bincount(number, training, len(words)).astype(np.int64), np.bincount(number, minlength=len(words)),
+        place[docs][by_pair].astype(np.int32), keys)))], _CELL_ROWS)
 
 
 @dataclass
-class Predictor:
-    """What every task knows of a trained model: the totals of all restaurants and the frequent tokens' part."""
-
-    corpus: Corpus
-    totals: np.ndarray
-    frequent_log10: np.ndarray | None = None
-
-    def log10(self, root: np.ndarray, context: np.ndarray, mass: np.ndarray) -> np.ndarray:
-        """Probability of tokens with the discounted counts ``root`` in the parent and ``mass`` in their context."""
-        customers, tables = self.totals[-2:]
-        parent = (root + (STRENGTH + DISCOUNT * tables) / (self.corpus.types + 1)) / (STRENGTH + customers)
-        # Tokens after a rare one are drawn from the parent itself.
-        eaters, tables = np.append(self.corpus.counts, 0), np.append(self.totals[:-2], 0)
-        return np.log10((mass + (STRENGTH + DISCOUNT * tables[context]) * parent) / (STRENGTH + eaters[context]))
-
-
-def train(docs: DataFrame) -> tuple[DataFrame, Predictor, int]:
-    """Seat all tokens of ``docs``; returns the words' part of the model, the shared part and the number of buckets."""
-    buckets = bucket_count(docs, "text", BUCKET_TEXT_BYTES)
-    corpus = survey(docs, buckets)
-    pairs = materialize(docs.select("text").mapInArrow(lambda batches: _pair_counts(batches, corpus, buckets), _COUNT_ROWS))
-    totals = np.append(corpus.counts**DISCOUNT, [corpus.tokens, corpus.types])
-    for seed in range(ROUNDS):
-        model = materialize(pairs.groupBy("bucket").applyInArrow(
-            lambda table: _seat(table, corpus, totals, seed), _MODEL_ROWS))
-        parts = [expand(row.totals, np.float64) for row in model.select("totals").toLocalIterator()]
-        totals = np.sum([np.zeros(len(corpus.counts) + 2), *parts], axis=0)
-    predictor = Predictor(corpus, totals)
-    own = len(corpus.frequent)
-    root, mass = np.zeros(own), np.zeros((own, own + 1))
-    for row in model.where(F.col("bucket") == buckets).collect():  # one row, of bounded size
-        at = corpus.place(expand(row.word, np.uint64))
-        root[at] = expand(row.root, np.float64)
-        mass[at[expand(row.entry_word, np.int64)], expand(row.entry_context, np.int32)] = expand(row.entry_mass, np.float64)
-    predictor.frequent_log10 = predictor.log10(root[:, None], np.arange(own + 1)[None, :], mass)
-    return model.where(F.col("bucket") < buckets), predictor, buckets
-
-
-def _ask(batches: Iterator[pa.RecordBatch], predictor: Predictor, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Score frequent tokens at once and send the others to the buckets that know them."""
-    corpus = predictor.corpus
-    own = len(corpus.frequent)
-    for number, piece in enumerate(pieces(batches, "text")):
-        keys, ids = np.array(piece["row_key"]), np.array(piece["doc_id"].fill_null(NO_ID))
-        words, text = _tokens(piece["text"])
-        contexts = corpus.place(np.append(END, words[:-1])[: len(words)]).astype(np.int32)
-        at = corpus.place(words)
-        known = at < own
-        sums = np.stack([np.bincount(text[known], weights, len(keys)) for weights in (
-            np.ones(known.sum()), np.log10(corpus.counts[at[known]] + 1), predictor.frequent_log10[at[known], contexts[known]])])
-        tokens = np.bincount(text, minlength=len(keys))
-        # These rows need no model; they are spread over groups with negative numbers.
-        rows = [(-1 - int(keys[0] % buckets), b"", b"", squeeze(keys), squeeze(tokens), squeeze(ids), squeeze(sums.ravel()))]
-        words, contexts, text = words[~known], contexts[~known], text[~known]
-        order, bounds = bucket_slices((words % np.uint64(buckets)).astype(np.int64), buckets)
-        for bucket, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-            if lo < hi:
-                texts, n = np.unique(text[order[lo:hi]], return_counts=True)
-                rows.append((bucket, squeeze(words[order[lo:hi]]), squeeze(contexts[order[lo:hi]]), squeeze(keys[texts]), squeeze(n), b"", b""))
-        yield _batch(rows, _TOKEN_ROWS)
-
-
-def _answer(asked: pa.Table, model: pa.Table, predictor: Predictor) -> pa.Table:
-    """Sums over each document's tokens in one bucket."""
-    columns = [name.split()[0] for name in _SCORE_ROWS.split(", ")]
-    if asked.num_rows and asked["bucket"][0].as_py() < 0:
-        sums = np.concatenate([expand(blob.as_py(), np.float64).reshape(3, -1) for blob in asked["sums"]], axis=1)
-        keys, tokens, ids = (expand_all(asked[name], np.int64) for name in ("row_key", "tokens", "doc_id"))
-        return pa.table([keys, ids, tokens, sums[0].astype(np.int64), sums[1], sums[2], np.ones(len(keys), np.int32)], columns)
-    words, contexts = expand_all(asked["word"], np.uint64), expand_all(asked["context"], np.int32)
-    keys, text = np.unique(np.repeat(expand_all(asked["row_key"], np.int64), expand_all(asked["tokens"], np.int64)), return_inverse=True)
-    names, counts, root = (expand_all(model[name], kind) for name, kind in (("word", np.uint64), ("n", np.int64), ("root", np.float64)))
-    at = np.searchsorted(names, words)
-    known = np.append(names, np.uint64(0))[at] == words
-    known &= at < len(names)
-    at = np.where(known, at, len(names))
-    width = len(predictor.totals)
-    entries = expand_all(model["entry_word"], np.int64) * width + expand_all(model["entry_context"], np.int32)
-    wanted = at * width + contexts
-    entry = np.searchsorted(entries, wanted)
-    mass = np.where(np.append(entries, -1)[entry] == wanted, np.append(expand_all(model["entry_mass"], np.float64), 0)[entry], 0)
-    score = predictor.log10(np.append(root, 0)[at], contexts, mass)
-    base = np.log10(np.append(counts, 0)[at] + 1)
-    none = np.zeros(len(keys), np.int64)
-    return pa.table([keys, none, none, np.bincount(text, known, len(keys)).astype(np.int64), np.bincount(text, base, len(keys)),
-                     np.bincount(text, score, len(keys)), none.astype(np.int32)], columns)
-
-
-def score_texts(docs: DataFrame, held_out) -> DataFrame:
+class Cell:
+    """Pairs of one cell: the places of word and context among the cell's names, and the number of customers."""
+
+    number: int
+    names: tuple[np.ndarray, np.ndarray]
+    word: np.ndarray
+    context: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict) -> Cell:
+        names = expand(row["word"], np.uint64), expand(row["context"], np.uint64)
+        return cls(row["cell"], names, np.repeat(np.arange(len(names[0])), expand(row["pairs"], np.int64)),
+                   expand(row["pair_context"], np.int32), expand(row["n"], np.int64))
+
+    def totals(self, tables: np.ndarray, side: int) -> pa.Table:
+        """Customers and tables of each word, for the cell's column, and of each context, for its row."""
+        lines = self.number % side, side + self.number // side
+        return _table([(line, self.number, squeeze(names), *(squeeze(np.bincount(at, x, len(names)).astype(np.int64)) for x in (self.n, tables)))
+                       for line, names, at in zip(lines, self.names, (self.word, self.context))], _TOTAL_ROWS)
+
+    def weights(self, shares: pa.Table, parent: Parent, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair the weight of a new table and the customers in its context; for each word its training tokens."""
+        words, contexts = sorted(shares.to_pylist(), key=lambda row: row["line"])
+        likely = (expand(words["mass"], np.float64) + parent.opening()) / (STRENGTH + parent.customers)
+        opening = (STRENGTH + DISCOUNT * expand(contexts["mass"], np.float64))[self.context] * likely[self.word]
+        return opening, expand(contexts["n"], np.int64)[self.context], expand(words["n"], np.int64)
+
+
+def _first_totals(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    """Totals when all customers of a pair share one table."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            cell = Cell.read(row)
+            yield from cell.totals(np.minimum(cell.n, 1), side).to_batches()
+
+
+def _seat(pairs: pa.Table, shares: pa.Table, parent: Parent, side: int, seed: int) -> pa.Table:
+    """Seat all customers of a cell anew."""
+    cell = Cell.read(pairs.to_pylist()[0])
+    opening, _, _ = cell.weights(shares, parent, side)
+    return cell.totals(draw_tables(cell.n, opening, DISCOUNT, np.random.default_rng([seed, cell.number])), side)
+
+
+def _share(table: pa.Table, parent: Parent | None, side: int, seed: int) -> pa.Table:
+    """Sum the totals of one line of cells and tell each of its cells those of its own names.
+
+    Tables of the contexts are the customers of the parent, who are seated here.
+    """
+    line = table["line"][0].as_py()
+    names = [expand(blob.as_py(), np.uint64) for blob in table["name"]]
+    known, place = np.unique(np.concatenate(names), return_inverse=True)
+    n, mass = (np.bincount(place, expand_all(table[column], np.int64), len(known)).astype(np.int64) for column in ("n", "tables"))
+    sums = (0, 0, 0, 0)
+    if line < side:
+        tables = np.minimum(mass, 1) if parent is None else draw_tables(
+            mass, np.full(len(mass), parent.opening()), DISCOUNT, np.random.default_rng([seed, line]))
+        sums = tuple(int(x) for x in (mass.sum(), tables.sum(), n.sum(), (n > 0).sum()))
+        mass = mass - DISCOUNT * tables
+    places = np.split(place, np.cumsum([len(some) for some in names])[:-1])
+    return _table([(line, cell, squeeze(mass[at].astype(np.float64)), squeeze(n[at]), *(sums if i == 0 else (0, 0, 0, 0)))
+                   for i, (cell, at) in enumerate(zip(table["cell"].to_pylist(), places))], _SHARE_ROWS)
+
+
+def _score(pairs: pa.Table, shares: pa.Table, parent: Parent, side: int, buckets: int) -> pa.Table:
+    """Sums over each document's tokens in one cell, packed by the documents' keys.
+
+    A pair's probability is the mean over all seatings of its customers.
+    """
+    row = pairs.to_pylist()[0]
+    cell = Cell.read(row)
+    opening, eaters, counts = cell.weights(shares, parent, side)
+    score = np.log10((cell.n - DISCOUNT * expected_tables(cell.n, opening, DISCOUNT) + opening) / (STRENGTH + eaters))
+    keys, docs = expand(row["row_key"], np.int64), expand(row["doc"], np.int32)
+    tokens, count = expand(row["tokens"], np.int64), counts[cell.word]
+    sums = [np.bincount(docs, np.repeat(x, tokens), len(keys)) for x in (np.ones(len(count)), count > 0, np.log10(count + 1), score)]
+    order, bounds = bucket_slices(keys % buckets, buckets)
+    kinds = np.int32, np.int32, np.float64, np.float32
+    return _table([(bucket, squeeze(keys[order[lo:hi]]), *(squeeze(x[order[lo:hi]].astype(kind)) for x, kind in zip(sums, kinds)))
+                   for bucket, (lo, hi) in enumerate(zip(bounds, bounds[1:])) if lo < hi], _SCORE_ROWS)
+
+
+def _sum_documents(table: pa.Table) -> pa.Table:
+    keys, place = np.unique(expand_all(table["row_key"], np.int64), return_inverse=True)
+    kinds = {"n_tokens": np.int32, "n_known": np.int32, "base": np.float64, "score": np.float32}
+    sums = {name: np.bincount(place, expand_all(table[name], kind), len(keys)) for name, kind in kinds.items()}
+    return pa.table([keys, *(x.astype(np.int64) if name.startswith("n_") else x for name, x in sums.items())], _names(_DOCUMENT_ROWS))
+
+
+def _agree(totals: DataFrame, parent: Parent | None, side: int, seed: int) -> tuple[DataFrame, Parent]:
+    """Shares of all cells after one round, and the parent's new totals."""
+    shares = materialize(totals.groupBy("line").applyInArrow(lambda table: _share(table, parent, side, seed), _SHARE_ROWS))
+    sums = shares.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("customers", "tables", "tokens", "types"))).first()
+    return shares.select("line", "cell", "mass", "n"), Parent(*sums)
+
+
+def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS) -> DataFrame:
     """Train on the rows of ``docs`` for which the column ``held_out`` is not true, and score all rows.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -252,21 +239,29 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     each text.  A null or empty text is just an end.  Rows repeated as a whole are all returned,
     with one score.  Without any training text every token is unknown.
     """
-    key = F.xxhash64("doc_id", "text")
-    docs = docs.select("doc_id", "text", key.alias("row_key"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, predictor, buckets = train(docs.where("NOT held_out"))
-    asked = docs.select("row_key", "doc_id", "text").mapInArrow(lambda batches: _ask(batches, predictor, buckets), _TOKEN_ROWS)
-    parts = asked.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(
-        lambda some, known: _answer(some, known, predictor), _SCORE_ROWS)
-    rows = F.sum("own")
-    sums = parts.groupBy("row_key").agg(
-        F.max(F.when(F.col("own") == 1, F.col("doc_id"))).alias("doc_id"), rows.alias("rows"),
-        *((F.sum(name) / rows).alias(name) for name in ("n_tokens", "n_known", "base", "score")))
-    corpus = predictor.corpus
-    return sums.select(
-        F.explode(F.sequence(F.lit(1), "rows")), F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n_tokens").cast("long").alias("n_tokens"),
-        F.col("n_known").cast("long").alias("n_known"), F.lit(corpus.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(corpus.tokens + corpus.types + 1))).alias("base_score"), "score").drop("col")
+    held_out = F.coalesce(held_out, F.lit(False))
+    docs = docs.select("doc_id", "text", held_out.alias("held_out"), F.xxhash64("doc_id", "text", held_out).alias("row_key"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    side = max(LEAST_SIDE, ceil(sqrt(size / CELL_TEXT_BYTES)))
+    dealt = docs.select("row_key", (~F.col("held_out")).alias("training"), "text").mapInArrow(
+        lambda batches: _deal_pairs(batches, side), _PIECE_ROWS)
+    cells = materialize(dealt.groupBy("cell").applyInArrow(_merge_pairs, _CELL_ROWS))
+    pairs = cells.select("cell", "word", "pairs", "context", "pair_context", "n")
+    shares, parent = _agree(pairs.mapInArrow(lambda batches: _first_totals(batches, side), _TOTAL_ROWS), None, side, 0)
+    for seed in range(1, rounds + 1):
+        totals = pairs.groupBy("cell").cogroup(shares.groupBy("cell")).applyInArrow(
+            lambda some, known: _seat(some, known, parent, side, seed), _TOTAL_ROWS)
+        shares, parent = _agree(totals, parent, side, seed)
+    parts = cells.groupBy("cell").cogroup(shares.groupBy("cell")).applyInArrow(
+        lambda some, known: _score(some, known, parent, side, side * side), _SCORE_ROWS)
+    sums = parts.groupBy("bucket").applyInArrow(_sum_documents, _DOCUMENT_ROWS)
+    rows = docs.groupBy("row_key").agg(F.first("doc_id").alias("doc_id"), F.first("held_out").alias("held_out"), F.count("*").alias("rows"))
+    scale = float(np.log10(parent.tokens + parent.types + 1))
+    tokens = F.expr("n_tokens div rows")
+    return rows.join(sums, "row_key").select(
+        F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))), "doc_id", "held_out", tokens.alias("n_tokens"),
+        F.expr("n_known div rows").alias("n_known"), F.lit(parent.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") / F.col("rows") - tokens * scale).alias("base_score"), (F.col("score") / F.col("rows")).alias("score")).drop("col")
 
 
 def in_test_fold(doc_id):
@@ -276,6 +271,4 @@ def in_test_fold(doc_id):
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Model and baseline log-probabilities of every document."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    scores = score_texts(docs, in_test_fold(F.col("doc_id")))
-    return scores.select("doc_id", in_test_fold(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return score_texts(spark.read.parquet(f"{folder}/documents.parquet"), in_test_fold(F.col("doc_id")))

@@ -11,7 +11,7 @@ from corpora import documents, odd_texts
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelsmith.llm import bpe, language_model, license_scan, line_crf, mixture, quality_rules, seating, warc
+from reelsmith.llm import bpe, language_model, license_scan, line_crf, mixture, quality_rules, warc
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -107,12 +107,6 @@ def test_size_and_digest_are_those_of_the_payload_read():
     assert (revisit["payload_bytes"], revisit["payload_digest"], revisit["payload"]) == (12, digest, None)
 
 
-def test_seating_stays_consistent():
-    customers = np.array([1, 2, 5, 1000])
-    last, mean = seating.sample_tables(customers, np.full(4, 2.0), 0.5, 20, np.random.default_rng(0))
-    assert ((1 <= last) & (last <= customers)).all() and ((1 <= mean) & (mean <= customers)).all() and last[0] == 1
-
-
 def test_the_language_model_beats_word_frequencies(spark):
     # Each word leads to one of two others, which word frequencies cannot tell.
     rng, words, texts = np.random.default_rng(1), [f"w{i}" for i in range(20)], []
