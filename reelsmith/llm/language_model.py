@@ -12,6 +12,7 @@ sent back to the cells for the next round.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, sqrt
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
+from ..session import checkpoint_root
 from .packed import bucket_slices, expand, expand_all, squeeze
 from .seating import draw_tables, expected_tables
 from .words import hash_words, pieces, split_words
@@ -34,6 +36,9 @@ ROUNDS = 2
 #: Text of the tokens that one cell holds, and the least number of rows and columns.
 CELL_TEXT_BYTES, LEAST_SIDE = 16 << 20, 4
 
+#: Text whose pairs are sent together; the more, the fewer pairs are sent twice.
+PIECE_TEXT_BYTES = 8 << 20
+
 #: Hash of the token that ends every text; the first word of a text follows it.
 END = np.uint64(0xE4D0F7E87)
 
@@ -87,13 +92,15 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
 
 def _deal_pairs(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
     """Send each pair of context and word to its cell, once for a piece of text, with the documents that hold it."""
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", PIECE_TEXT_BYTES):
         keys, training = np.array(piece["row_key"]), np.array(piece["training"].cast(pa.int8()))
         words, text = _tokens(piece["text"])
         contexts = np.append(END, words[:-1])[: len(words)] & CONTEXT_BITS
         order = np.lexsort((contexts, words))
         words, contexts, text = words[order], contexts[order], text[order]
         cells = (contexts % np.uint64(side)) * np.uint64(side) + words % np.uint64(side)
+        # All names in a cell leave the same remainder, so the quotients tell them apart in fewer bits.
+        words, contexts = words // np.uint64(side), contexts // np.uint64(side)
         order, bounds = bucket_slices(cells, side * side)
         rows = []
         for cell, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
@@ -221,6 +228,13 @@ def _sum_documents(table: pa.Table) -> pa.Table:
     return pa.table([keys, *(x.astype(np.int64) if name.startswith("n_") else x for name, x in sums.items())], _names(_DOCUMENT_ROWS))
 
 
+def _store_cells(cells: DataFrame, count: int) -> str:
+    """Name of a new table of ``cells`` in the shared folder, bucketed so that no later step has to shuffle them."""
+    name = f"token_pairs_{uuid.uuid4().hex}"
+    cells.write.bucketBy(count, "cell").option("path", f"{checkpoint_root(cells.sparkSession)}/{name}").saveAsTable(name, format="parquet")
+    return name
+
+
 def _agree(totals: DataFrame, parent: Parent | None, side: int, seed: int) -> tuple[DataFrame, Parent]:
     """Shares of all cells after one round, and the parent's new totals."""
     shares = materialize(totals.groupBy("line").applyInArrow(lambda table: _share(table, parent, side, seed), _SHARE_ROWS))
@@ -245,7 +259,8 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS) -> DataFrame:
     side = max(LEAST_SIDE, ceil(sqrt(size / CELL_TEXT_BYTES)))
     dealt = docs.select("row_key", (~F.col("held_out")).alias("training"), "text").mapInArrow(
         lambda batches: _deal_pairs(batches, side), _PIECE_ROWS)
-    cells = materialize(dealt.groupBy("cell").applyInArrow(_merge_pairs, _CELL_ROWS))
+    table = _store_cells(dealt.groupBy("cell").applyInArrow(_merge_pairs, _CELL_ROWS), side * side)
+    cells = docs.sparkSession.table(table)
     pairs = cells.select("cell", "word", "pairs", "context", "pair_context", "n")
     shares, parent = _agree(pairs.mapInArrow(lambda batches: _first_totals(batches, side), _TOTAL_ROWS), None, side, 0)
     for seed in range(1, rounds + 1):
@@ -254,7 +269,8 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS) -> DataFrame:
         shares, parent = _agree(totals, parent, side, seed)
     parts = cells.groupBy("cell").cogroup(shares.groupBy("cell")).applyInArrow(
         lambda some, known: _score(some, known, parent, side, side * side), _SCORE_ROWS)
-    sums = parts.groupBy("bucket").applyInArrow(_sum_documents, _DOCUMENT_ROWS)
+    sums = materialize(parts.groupBy("bucket").applyInArrow(_sum_documents, _DOCUMENT_ROWS))
+    docs.sparkSession.sql(f"DROP TABLE {table}")  # leaves the files, as it does for any table with a path of its own
     rows = docs.groupBy("row_key").agg(F.first("doc_id").alias("doc_id"), F.first("held_out").alias("held_out"), F.count("*").alias("rows"))
     scale = float(np.log10(parent.tokens + parent.types + 1))
     tokens = F.expr("n_tokens div rows")
