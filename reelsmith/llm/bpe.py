@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import math
 import os
-import unicodedata
 from functools import lru_cache
 from itertools import chain
 
@@ -23,12 +22,20 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 WORD_END = "</w>"
 
 #: Encoded words, and runs of text between white space, that a Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
 
+#: Longer words (in characters) and runs (in bytes) are rarely met again and are not remembered.
+REMEMBERED_LENGTH = 64
+
+#: Pairs of tokens that a Python worker remembers before it starts anew.
+REMEMBERED_PAIRS = 1 << 20
+
 #: Tokens whose bytes are looked up at once, which bounds the memory that takes.
 DECODED_TOKENS = 1 << 18
 
@@ -36,7 +43,7 @@ DECODED_TOKENS = 1 << 18
 class PairTable(dict):
     """Whether merging the symbols of two adjacent tokens gives just these two again.
 
-    Pairs are worked out when they are first asked for.  Any token fits after None.
+    Pairs are worked out when they are asked for, and remembered.  Any token fits after None.
     """
 
     def __init__(self, ranks: dict[tuple[int, int], int], halves: dict[int, tuple[int, int]]):
@@ -50,6 +57,8 @@ class PairTable(dict):
         fits = pair[0] is None or not any(
             (rank := self._ranks.get((a, b))) is not None and rank < a_until and rank <= b_until
             for a, a_until in self._edge(pair[0], 1) for b, b_until in self._edge(pair[1], 0))
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
         self[pair] = fits
         return fits
 
@@ -100,8 +109,12 @@ class BytePairEncoder:
     def __init__(self, specification: str):
         spec = json.loads(specification)
         vocabulary = spec["model"]["vocab"]
-        self._normalizers = [_normalizer(step) for step in spec["normalizer"]["normalizers"]]
-        self._word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # What counts as a letter depends on the Unicode version, so the library's own steps decide it outside ASCII.
+        self._normalizer = Tokenizer.from_str(specification).normalizer
+        split = spec["pre_tokenizer"]["pretokenizers"][0]
+        self._lowers = any(step["type"] == "Lowercase" for step in spec["normalizer"]["normalizers"])
+        self._ascii_word = regex.compile(split["pattern"]["Regex"])
+        self._split = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_text = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -135,7 +148,8 @@ class BytePairEncoder:
 
         No token holds white space, so the runs between it are encoded one by one.
         """
-        return list(chain.from_iterable(map(self.encode_run, text.encode().split())))
+        return list(chain.from_iterable(
+            self.encode_run(run) if len(run) <= REMEMBERED_LENGTH else self._encode_run(run) for run in text.encode().split()))
 
     def _encode_run(self, run: bytes) -> tuple[int, ...]:
         ids: list[int] = []
@@ -143,12 +157,15 @@ class BytePairEncoder:
             if i % 2:
                 ids.append(self._special[part])
                 continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            for word in self._word.findall(part):
-                ids += self.encode_word(word)
+            for word in self._words(part):
+                ids += self.encode_word(word) if len(word) <= REMEMBERED_LENGTH else self._encode_word(word)
         return tuple(ids)
 
+    def _words(self, part: str) -> list[str]:
+        if part.isascii() and part.isprintable():
+            return self._ascii_word.findall(part.lower() if self._lowers else part)
+        return [word for word, _ in self._split.pre_tokenize_str(self._normalizer.normalize_str(part))]
+
     def _encode_word(self, word: str) -> tuple[int, ...]:
         symbols = word.encode().decode("latin-1")
         symbols = symbols[:-1] + chr(ord(symbols[-1]) + 256)
@@ -181,17 +198,6 @@ def _byte_characters() -> list[str]:
     return [chr(byte if byte in shown else next(hidden)) for byte in range(256)]
 
 
-def _normalizer(step: dict):
-    if step["type"] == "NFC":
-        return lambda text: unicodedata.normalize("NFC", text)
-    if step["type"] == "Replace":
-        pattern = regex.compile(step["pattern"]["Regex"])
-        return lambda text: pattern.sub(step["content"], text)
-    if step["type"] == "Lowercase":
-        return lambda text: text.replace("Σ", "σ").lower()  # each character by itself, without a final sigma
-    raise ValueError(f"unknown normalizer {step['type']}")
-
-
 @lru_cache(1)
 def encoder_of(specification: str) -> BytePairEncoder:
     """The encoder for a file's text, built once in each Python worker."""

@@ -26,6 +26,27 @@ def test_tokens_are_those_of_the_tokenizers_library(spark):
         assert row.decoded_text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_with_any_character_have_the_tokens_of_the_tokenizers_library():
+    with open(bpe.word_tokenizer_file(), encoding="utf-8") as file:
+        specification = file.read()
+    encoder, library = bpe.BytePairEncoder(specification), Tokenizer.from_str(specification)
+    library.no_truncation()
+    library.no_padding()
+    # All characters but surrogates; of private use and of the large ideograph and syllable blocks, every 97th.
+    large = [(0x3400, 0xA000), (0xAC00, 0xD7A4), (0xE000, 0xF900), (0x17000, 0x18D00), (0x20000, 0x110000)]
+    codes = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c % 97 == 0 or not any(a <= c < b for a, b in large))]
+    texts = [f"a{chr(c)}b {chr(c)}" for c in codes]
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert [hex(c) for c, text, ids in zip(codes, texts, expected) if encoder.encode(text) != ids] == []
+
+
+def test_long_runs_are_not_remembered():
+    with open(bpe.word_tokenizer_file(), encoding="utf-8") as file:
+        encoder = bpe.BytePairEncoder(file.read())
+    assert encoder.encode("映" * 2000)
+    assert encoder.encode_run.cache_info().currsize == encoder.encode_word.cache_info().currsize == 0
+
+
 def test_quality_counts(spark):
     model = line_crf.LineModel(np.zeros(9), np.zeros((2, 2)))
     texts = [*odd_texts(), "a b\na b\n\n \na b c", "| x | y #"]
