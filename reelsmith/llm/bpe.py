@@ -33,6 +33,9 @@ REMEMBERED_WORDS = 1 << 18
 #: Longer words (in characters) and runs (in bytes) are rarely met again and are not remembered.
 REMEMBERED_LENGTH = 64
 
+#: The first combining character.  Unicode versions agree on the printable ones before it, which are all in normal form.
+COMBINING = "\u0300"
+
 #: Pairs of tokens that a Python worker remembers before it starts anew.
 REMEMBERED_PAIRS = 1 << 20
 
@@ -109,11 +112,11 @@ class BytePairEncoder:
     def __init__(self, specification: str):
         spec = json.loads(specification)
         vocabulary = spec["model"]["vocab"]
-        # What counts as a letter depends on the Unicode version, so the library's own steps decide it outside ASCII.
+        # What counts as a letter depends on the Unicode version, so the library's own steps decide it beyond Latin.
         self._normalizer = Tokenizer.from_str(specification).normalizer
         split = spec["pre_tokenizer"]["pretokenizers"][0]
         self._lowers = any(step["type"] == "Lowercase" for step in spec["normalizer"]["normalizers"])
-        self._ascii_word = regex.compile(split["pattern"]["Regex"])
+        self._latin_word = regex.compile(split["pattern"]["Regex"])
         self._split = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -162,8 +165,8 @@ class BytePairEncoder:
         return tuple(ids)
 
     def _words(self, part: str) -> list[str]:
-        if part.isascii() and part.isprintable():
-            return self._ascii_word.findall(part.lower() if self._lowers else part)
+        if part.isprintable() and (part.isascii() or max(part) < COMBINING):
+            return self._latin_word.findall(part.lower() if self._lowers else part)
         return [word for word, _ in self._split.pre_tokenize_str(self._normalizer.normalize_str(part))]
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
