@@ -33,3 +33,23 @@ def test_many_tasks_read_the_rows_of_the_csv_module(spark, tmp_path, small_split
     assert spark.read.text(str(tmp_path / "in")).rdd.getNumPartitions() > 10
     got = feeds.read_movies_csv(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def stored_bytes(folder):
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_only_the_columns_asked_for_are_stored(spark, tmp_path, small_splits):
+    rng = random.Random(7)
+    (tmp_path / "in").mkdir()
+    with open(tmp_path / "in" / "movies.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(["note", "movieId", "title"])
+        writer.writerows([f"{rng.getrandbits(6000):x}\n{rng.getrandbits(6000):x}", i, "Film"] for i in range(200))
+    got = feeds.read_movies_csv(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
+    assert [tuple(r) for r in got.orderBy("seq").collect()] == [(i, i, "Film", None) for i in range(200)]
+    # Records cut by a split are stored as text; with ordinary splits they are few.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    whole = feeds.read_movies_csv(spark, str(tmp_path / "in"), str(tmp_path / "large"))
+    assert whole.count() == 200
+    assert stored_bytes(tmp_path / "large") < (tmp_path / "in" / "movies.csv").stat().st_size / 5
