@@ -57,10 +57,6 @@ def read_removals(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_feed(spark, path, schemas.REMOVAL_REQUESTS)
 
 
-#: Columns that CSV files are first read with; wider files are read again with more.
-CSV_COLUMNS = 64
-
-
 def _staged_fields(spark: SparkSession, path: str, width: int, staging: str) -> DataFrame:
     """The first ``width`` fields of every CSV line, and one more if there is any, with the line's place."""
     names = [f"c{i}" for i in range(width + 1)]
@@ -92,7 +88,8 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
     """
     if multi_line:
         return read_columns(spark, path, columns, staging)
-    staged, width = None, CSV_COLUMNS
+    # One header gives the width; if other files are wider, all are read again with more columns.
+    staged, width = None, max(1, len(spark.read.option("header", True).option("escape", '"').csv(path).columns))
     while staged is None or not staged.where(f"_block = 0 AND _fields[{width}] IS NOT NULL").isEmpty():
         width = width if staged is None else 4 * width
         staged = _staged_fields(spark, path, width, staging)

@@ -113,3 +113,16 @@ def test_files_of_any_width(spark, tmp_path):
         (tmp_path / "in" / f"{number}.csv").write_text(",".join([*names, "movieId"]) + "\n" + ",".join([*values, str(width)]) + "\n")
     got = feeds.read_movies_csv(spark, str(tmp_path / "in"), str(tmp_path / "staged")).orderBy("seq").collect()
     assert [tuple(r) for r in got] == [(0, 3, "Film 3", None), (1, 70, "Film 70", None), (2, 300, "Film 300", None)]
+
+
+def test_lines_are_read_with_as_many_fields_as_the_header_has(spark, tmp_path):
+    # Made-up feed lines for the test; the second file is wider than the first.
+    source = tmp_path / "ratings"
+    source.mkdir()
+    (source / "r-1.csv").write_text("userId,movieId,rating\n10,1,4.0\n", encoding="utf-8")
+    assert [tuple(r) for r in feeds.read_ratings_csv(spark, str(source), str(tmp_path / "narrow")).collect()] == [(0, 10, 1, 4.0, None)]
+    staged = spark.read.parquet(*[str(p) for p in (tmp_path / "narrow").iterdir()])
+    assert {len(r["_fields"]) for r in staged.collect()} == {4}
+    (source / "r-2.csv").write_text("a,b,c,d,timestamp,rating,movieId,userId\n,,,,60,1.5,2,11\n", encoding="utf-8")
+    got = feeds.read_ratings_csv(spark, str(source), str(tmp_path / "wide")).orderBy("seq")
+    assert [tuple(r) for r in got.collect()] == [(0, 10, 1, 4.0, None), (1, 11, 2, 1.5, 60)]
