@@ -74,15 +74,15 @@ def last_per_pair(accepted: DataFrame) -> DataFrame:
 def lines_by_outcome(tagged: DataFrame) -> DataFrame:
     """The last accepted line per user and movie, and every rejected line, from one aggregation.
 
-    Returns ``status``, ``user_id``, ``movie_id``, ``seq``, ``rating``, ``rated_at`` and ``lines``,
-    the number of feed lines behind a row.
+    Returns ``status``, ``user_id``, ``movie_id``, ``seq``, ``rating``, ``timestamp``, ``rated_at`` and
+    ``lines``, the number of feed lines behind a row.
     """
     alone = F.when(F.col("status") != ACCEPTED, F.col("seq"))
     return (
         tagged.groupBy("status", "user_id", "movie_id", alone.alias("alone"))
         .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"),
              F.max_by("timestamp", "seq").alias("timestamp"), F.count(F.lit(1)).alias("lines"))
-        .select("status", "user_id", "movie_id", "seq", "rating", epoch_to_iso("timestamp").alias("rated_at"), "lines")
+        .select("status", "user_id", "movie_id", "seq", "rating", "timestamp", epoch_to_iso("timestamp").alias("rated_at"), "lines")
     )
 
 

@@ -570,7 +570,7 @@ def rating_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     m = movie_load(spark, folder, enriched=False)
     state = _stream_state(spark, "ratings")
     source, pattern = _stream_source(spark, folder, "ratings_raw")
-    query = ingest.start_rating_ingest(spark, source, state, m.movies, m.duplicate_map, pattern=pattern)
+    query = ingest.start_rating_ingest(spark, source, state, m.movies, m.duplicate_map, pattern=pattern, files_per_batch=None)
     query.awaitTermination()
     return ingest.current_ratings(spark, state)
 

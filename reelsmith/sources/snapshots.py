@@ -17,7 +17,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
-def write_tables(df: DataFrame, folder: str, names: list[str]) -> None:
+def write_tables(df: DataFrame, folder: str, names: list[str], schemas: Mapping[str, T.StructType | str] = schemas.TABLES) -> None:
     """Write several tables of a run in one pass; the column ``table`` names the one a row belongs to.
 
     Each table keeps the columns of its schema when it is read; the others are null in its rows.
@@ -81,7 +81,7 @@ def write_tables(df: DataFrame, folder: str, names: list[str]) -> None:
         if fs.exists(written):
             fs.rename(written, _fs(spark, f"{folder}/{name}")[1])
         else:
-            write_table(spark.createDataFrame([], schemas.TABLES[name]), folder, name)
+            write_table(spark.createDataFrame([], schemas[name]), folder, name)
 
 
 class PartedTable:

@@ -92,10 +92,13 @@ def _latest_by_seq(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def _stream(spark: SparkSession, folder: str, pattern: str | None, schema, files_per_batch: int | None):
+def _stream(spark: SparkSession, folder: str, pattern: str | None, schema, files_per_batch: int | None,
+            bytes_per_batch: int | None = None):
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -104,6 +107,8 @@ def _stream(spark: SparkSession, folder: str, pattern: str | None, schema, files
 # ---------------------------------------------------------------- ratings
 
 RATING_LOG = "user_id bigint, movie_id bigint, seq bigint, rating double, timestamp bigint"
+#: Feed files taken in one batch, about; each batch has a fixed cost besides its rows.
+BATCH_BYTES = 1 << 29
 ISSUE_LOG = "source string, seq bigint, level string, reason string, movie_id bigint, user_id bigint"
 
 
@@ -115,24 +120,16 @@ def rating_batch(batch: DataFrame, batch_id: int, state: str, targets: DataFrame
     """
     spark = batch.sparkSession
     folder = _attempt_folder(state, batch_id)
-    tagged = R.tag_ratings(batch, targets).persist()
-    accepted = R.accepted_lines(tagged)
-    winners = accepted.groupBy("user_id", "movie_id").agg(
-        F.max("seq").alias("seq"),
-        F.max_by("rating", "seq").alias("rating"),
-        F.max_by("timestamp", "seq").alias("timestamp"),
-    )
-    _write_log(winners, folder, "ratings_log")
-    _write_log(accepted.select("user_id").distinct(), folder, "users_log")
-    issues = tagged.where(F.col("status") != R.ACCEPTED).select(
-        F.lit("ratings_raw").alias("source"), "seq",
-        F.when(F.col("status") == R.ORPHAN, F.lit("SKIP")).otherwise(F.lit("ERROR")).alias("level"),
-        F.when(F.col("status") == R.ORPHAN, F.lit("orphan_rating"))
-        .otherwise(F.lit("invalid_rating")).alias("reason"),
-        "movie_id", "user_id",
-    )
-    _write_log(issues, folder, "issues_log")
-    tagged.unpersist()
+    status = F.col("status")
+    # Winners and issues are written from one pass over the batch; every accepted line leaves a winner with its user.
+    lines = R.lines_by_outcome(R.tag_ratings(batch, targets)).select(
+        "user_id", "movie_id", "seq", "rating", "timestamp", F.lit("ratings_raw").alias("source"),
+        F.when(status == R.ORPHAN, "SKIP").otherwise("ERROR").alias("level"),
+        F.when(status == R.ORPHAN, "orphan_rating").otherwise("invalid_rating").alias("reason"),
+        F.when(status == R.ACCEPTED, "ratings_log").otherwise("issues_log").alias("table"))
+    S.write_tables(lines, folder, ["ratings_log", "issues_log"], {"ratings_log": RATING_LOG, "issues_log": ISSUE_LOG})
+    winners = spark.read.schema(RATING_LOG).parquet(f"{folder}/ratings_log")
+    _write_log(winners.select("user_id").distinct(), folder, "users_log")
     _finish(spark, folder)
     if _compact_due(batch_id, compact_every):
         compact(spark, state, batch_id, RATING_LOGS)
@@ -140,14 +137,16 @@ def rating_batch(batch: DataFrame, batch_id: int, state: str, targets: DataFrame
 
 def start_rating_ingest(spark: SparkSession, source_folder: str, state: str, movies: DataFrame,
                         mapping: DataFrame, pattern: str | None = None, files_per_batch: int | None = 1,
-                        available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int = 50,
+                        bytes_per_batch: int = BATCH_BYTES) -> StreamingQuery:
     """Start (or resume) the rating stream; ``movies`` and ``mapping`` are fixed inputs.
 
+    A batch takes ``files_per_batch`` files; if that is None, waiting files up to ``bytes_per_batch``.
     Every ``compact_every`` batches the finished batches are compacted (0 turns it off).
     """
     targets = R.rating_targets(mapping, movies)
     writer = (
-        _stream(spark, source_folder, pattern, schemas.RATINGS_FEED, files_per_batch)
+        _stream(spark, source_folder, pattern, schemas.RATINGS_FEED, files_per_batch, bytes_per_batch)
         .writeStream.foreachBatch(
             lambda df, bid: rating_batch(df, bid, state, targets, compact_every))
         .option("checkpointLocation", f"{state}/_checkpoint")
@@ -159,8 +158,9 @@ def start_rating_ingest(spark: SparkSession, source_folder: str, state: str, mov
 def current_ratings(spark: SparkSession, state: str) -> DataFrame:
     """The ratings table: per (user_id, movie_id) the accepted line with the highest seq."""
     log = _read_log(spark, state, "ratings_log", RATING_LOG)
-    return _latest_by_seq(log, ["user_id", "movie_id"]).select(
-        "user_id", "movie_id", "rating", epoch_to_iso("timestamp").alias("rated_at"))
+    # A single folder has every pair once.
+    last = R.last_per_pair(log) if len(finished_batches(spark, state)) > 1 else log
+    return last.select("user_id", "movie_id", "rating", epoch_to_iso("timestamp").alias("rated_at"))
 
 
 def current_users(spark: SparkSession, state: str) -> DataFrame:

@@ -59,6 +59,20 @@ def test_rating_stream_any_order_and_restart(spark, small, tmp_path):
     assert len(ingest.finished_batches(spark, state)) == 2
 
 
+def test_waiting_files_share_batches(spark, small, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    split_feed(os.path.join(small, "ratings_raw.parquet"), str(feed), 4, range(4))
+    m = jobs.movie_load(spark, small, enriched=False)
+    counts = []
+    for limit in (ingest.BATCH_BYTES, 1):
+        state = str(tmp_path / f"state-{limit}")
+        ingest.start_rating_ingest(spark, str(feed), state, m.movies, m.duplicate_map, files_per_batch=None, bytes_per_batch=limit).awaitTermination()
+        counts.append(len(ingest.finished_batches(spark, state)))
+        assert sorted(spark_rows(ingest.current_ratings(spark, state))) == sorted(spark_rows(jobs.rating_load(spark, small)))
+    assert counts == [1, 4]
+
+
 def test_rating_batch_replay_is_idempotent(spark, small, tmp_path):
     m = jobs.movie_load(spark, small, enriched=False)
     feed = jobs.ratings_raw(spark, small)
