@@ -3,7 +3,8 @@
 Skew: one movie can hold a tenth of all ratings.  Lines meet the movies in a single join
 with a table of movie ids, after which they are dealt out anew by user and movie, so Spark
 may split a hot movie's lines over many tasks.  The last-line-wins upsert is a hash aggregate
-on (user_id, movie_id) with map-side combining.
+on (user_id, movie_id) after that.  Few pairs repeat, so combining lines before the shuffle would
+hold nearly every line of a task in memory and save little.
 """
 
 from __future__ import annotations
@@ -57,10 +58,15 @@ def accepted_lines(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("user_id").isNotNull() & F.col("sent_movie_id").isNotNull() & (F.col("status") == ACCEPTED))
 
 
+def by_pair(lines: DataFrame, *others: str) -> DataFrame:
+    """Lines dealt to tasks by user and movie, so that later steps per pair need no shuffle."""
+    return lines.repartition("user_id", "movie_id", *others)
+
+
 def last_per_pair(accepted: DataFrame) -> DataFrame:
     """Per (user_id, movie_id): rating and rated_at of the highest seq, seq and lines."""
     return (
-        accepted.groupBy("user_id", "movie_id")
+        by_pair(accepted).groupBy("user_id", "movie_id")
         .agg(
             F.max("seq").alias("seq"),
             F.max_by("rating", "seq").alias("rating"),
@@ -79,7 +85,7 @@ def lines_by_outcome(tagged: DataFrame) -> DataFrame:
     """
     alone = F.when(F.col("status") != ACCEPTED, F.col("seq"))
     return (
-        tagged.groupBy("status", "user_id", "movie_id", alone.alias("alone"))
+        by_pair(tagged.withColumn("alone", alone), "alone").groupBy("status", "user_id", "movie_id", "alone")
         .agg(F.max("seq").alias("seq"), F.max_by("rating", "seq").alias("rating"),
              F.max_by("timestamp", "seq").alias("timestamp"), F.count(F.lit(1)).alias("lines"))
         .select("status", "user_id", "movie_id", "seq", "rating", "timestamp", epoch_to_iso("timestamp").alias("rated_at"), "lines")

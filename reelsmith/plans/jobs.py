@@ -267,7 +267,7 @@ def upsert_ratings_in_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def remap_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """User-movie pairs merged from ratings sent for different movie ids."""
-    acc = rating_load_of(spark, folder).accepted
+    acc = R.by_pair(rating_load_of(spark, folder).accepted)
     per_sent = acc.groupBy("user_id", "movie_id", "sent_movie_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_sent.groupBy("user_id", "movie_id")

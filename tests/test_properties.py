@@ -97,3 +97,10 @@ def test_snapshot_query_covers_all_genres_with_movies(spark, folder):
     links = jobs.movie_load(spark, folder, enriched=False)
     named = links.movie_genres.join(links.genre_table, "genre_id").groupBy("name").count()
     assert sorted(found) == sorted(spark_rows(named))
+
+
+def test_lines_are_counted_after_a_single_shuffle_by_pair(spark, folder):
+    # Counting before the shuffle would hold nearly every line of a task in memory.
+    plan = jobs.remap_collisions(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    by_pair = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert len(by_pair) == 1 and "Aggregate" not in plan[plan.index(by_pair[0]):].split("Join")[0]
