@@ -1,9 +1,9 @@
 """Later rating files merged one after another into stored ratings, and reports that follow them.
 
-The ratings are stored in parts by user.  A run reads only the parts that hold users of its file,
-and rewrites only those in which a rating changes.  Sums and counts per movie are stored beside
-them; a run corrects them by the old and the new value of each changed rating, so that reports
-need no recount of all ratings.
+The ratings are stored in parts by user.  A run keeps its new ratings beside them, and readers see
+the latest one of each user and movie; after a number of runs the parts are rewritten.  Sums and
+counts per movie are stored as well; a run corrects them by the old and the new value of each
+changed rating, so that reports need no recount of all ratings.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exact_mean import merged_sums, partial_sums
 from ..operators.joins import stored
-from ..operators.ratings import insert_missing, rating_targets, upsert
+from ..operators.ratings import insert_missing, rating_targets
 from ..sources import snapshots as S
 from . import reports
 from .delta import PART_RATINGS, StoredTables
@@ -28,10 +28,22 @@ PAIR = ["user_id", "movie_id"]
 
 @dataclass
 class RatingRun:
-    """Snapshot after a run, and the ratings it changed: ``old`` (null if new) and ``rating`` per user and movie."""
+    """Snapshot after a run.
+
+    ``rows`` are the ratings of its file, ``new`` those that the run stored and ``before`` the table that it updated.
+    """
 
     folder: str
-    changes: DataFrame | None
+    rows: DataFrame | None = None
+    new: DataFrame | None = None
+    before: S.PartedTable | None = None
+
+    def changes(self) -> DataFrame | None:
+        """The ratings that the run changed: ``old`` (null if new) and ``rating`` per user and movie."""
+        if self.new is None:
+            return None
+        old = self.before.rows(self.before.touched_by(self.new), pairs=self.new).select(*PAIR, F.col("rating").alias("old"))
+        return stored(self.new.join(old, PAIR, "left").where("NOT old <=> rating"))
 
 
 def deal_ratings(spark: SparkSession, folder: str, target: str, part_ratings: int = PART_RATINGS) -> None:
@@ -49,31 +61,31 @@ def share_catalogue(spark: SparkSession, folder: str, target: str) -> None:
         S.PartedTable.open(spark, folder, name).list_in(target)
 
 
-def merge_rating_run(spark: SparkSession, current: str, incoming: RatingLoad, source: str, folder: str) -> RatingRun:
-    """One run of a later rating file over the ratings, users and issues in ``current``.
+def merge_rating_run(spark: SparkSession, last: RatingRun, incoming: RatingLoad, source: str, folder: str) -> RatingRun:
+    """One run of a later rating file over the ratings, users and issues that the run ``last`` left.
 
-    The merged tables go to ``folder``.  A run that changes nothing, such as a repeated one, writes
-    no tables and stays at ``current``.
+    The merged tables go to ``folder``.  A repeated run finds its ratings and issues stored, writes
+    no tables and stays where the last one was.
     """
+    current = last.folder
     issues = S.read_table(spark, current, "issues")
     new_issues = rating_issues(incoming.tagged, source).join(issues.select("source", "seq"), ["source", "seq"], "left_anti")
     ratings, rows = S.PartedTable.open(spark, current, "ratings"), stored(incoming.ratings)
-    before = ratings.rows(ratings.touched_by(rows)).select(*PAIR, F.struct("rating", "rated_at").alias("before"))
-    changes = stored(rows.join(before, PAIR, "left").where("NOT before <=> struct(rating, rated_at)").select(
-        *rows.columns, F.col("before.rating").alias("old")))
-    unchanged = changes.isEmpty()
+    new = rows
+    if last.rows is not None:  # they are stored as they were sent
+        held = last.rows.select(*PAIR, F.struct("rating", "rated_at").alias("held"))
+        new = stored(rows.join(held, PAIR, "left").where("NOT held <=> struct(rating, rated_at)").select(*rows.columns))
+    unchanged = new.isEmpty()
     if unchanged and new_issues.isEmpty():
-        return RatingRun(current, None)
-    new = changes.drop("old")
+        return RatingRun(current, rows)
     if unchanged:
         ratings.list_in(folder)
     else:
-        parts = ratings.touched_by(new)
-        ratings.replaced(upsert(ratings.rows(parts), new, PAIR), parts, folder)
+        ratings.updated(new, folder)
     share_catalogue(spark, current, folder)
     S.write_table(insert_missing(S.read_table(spark, current, "users"), new, ["user_id"]), folder, "users")
     S.write_table(issues.unionByName(new_issues.select(*issues.columns)), folder, "issues")
-    return RatingRun(folder, None if unchanged else changes)
+    return RatingRun(folder, rows, None if unchanged else new, ratings)
 
 
 def merge_rating_files(spark: SparkSession, catalogue: str, lines: DataFrame, root: str, runs: int = 1,
@@ -83,16 +95,15 @@ def merge_rating_files(spark: SparkSession, catalogue: str, lines: DataFrame, ro
     ``catalogue`` holds the movies and the duplicate map, and the ratings, users and issues to start from.
     The first run yielded is that start.
     """
-    base, current = StoredTables(spark, catalogue), S.snapshot_path(root, S.new_run_id())
-    deal_ratings(spark, catalogue, current, part_ratings)
-    yield RatingRun(current, None)
+    base, run = StoredTables(spark, catalogue), RatingRun(S.snapshot_path(root, S.new_run_id()))
+    deal_ratings(spark, catalogue, run.folder, part_ratings)
+    yield run
     targets = rating_targets(base.duplicate_map, base.movies)
     for (number,) in lines.select("file_no").distinct().orderBy("file_no").collect():
         for _ in range(runs):
             incoming = RatingLoad(lines.where(F.col("file_no") == number), base.movies, base.duplicate_map)
             incoming.targets = targets
-            run = merge_rating_run(spark, current, incoming, f"rating_file_{number}", S.snapshot_path(root, S.new_run_id()))
-            current = run.folder
+            run = merge_rating_run(spark, run, incoming, f"rating_file_{number}", S.snapshot_path(root, S.new_run_id()))
             yield run
 
 
@@ -124,8 +135,9 @@ def reports_across_runs(spark: SparkSession, catalogue: str, lines: DataFrame, r
     sums = reports.per_movie(tables.ratings)
     for number, run in enumerate(merge_rating_files(spark, catalogue, lines, root, part_ratings=part_ratings)):
         folder = f"{run.folder}/reports/{number}"
-        if run.changes is not None:
-            sums = corrected_sums(sums, run.changes)
+        changes = run.changes()
+        if changes is not None:
+            sums = corrected_sums(sums, changes)
         S.write_table(sums, folder, "sums")
         sums = S.read_table(spark, folder, "sums")
         S.write_table(rating_reports(tables, sums).withColumn("run", F.lit(number).cast("long")), folder, "reports")

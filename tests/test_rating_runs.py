@@ -68,3 +68,14 @@ def test_a_later_file_rewrites_the_parts_it_touches(spark, first, tmp_path):
     assert small.rows().count() == first.counters.where("metric = 'ratings_ok'").first().value + 3
     assert small.rows().where("user_id IN (5, 900) AND movie_id IN (1, 7)").select("user_id", "movie_id", "rating").orderBy("user_id", "movie_id").collect()[1:] == [
         (5, 7, -1e300), (900, 1, 2.0)]
+
+
+def test_a_rating_file_is_added_without_rewriting_and_compacted_later(spark, first, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "MOST_LATER", 1)
+    runs = list(merge_rating_files(spark, first.folder, later_lines(spark), str(tmp_path), part_ratings=40))
+    start, added, compacted, same = (S.PartedTable.open(spark, run.folder, "ratings") for run in runs)
+    assert added.folders == start.folders and len(added.later) == 1
+    assert not compacted.later and same.folders == compacted.folders
+    expected = {(900, 1): 2.0, (901, 2): 3.5, (5, 7): -1e300, (6, 7): 1.0, (950, 8): 5.0}
+    got = {(r.user_id, r.movie_id): r.rating for r in compacted.rows().collect()}
+    assert expected.items() <= got.items() and len(got) == start.rows().count() + 3
