@@ -520,7 +520,9 @@ def upsert_ratings_across_runs(spark: SparkSession, folder: str) -> DataFrame:
     _write_rating_load(spark, folder, loaded)
     lines = feeds.read_rating_files(spark, table_path(folder, "rating_files"))
     *_, last = rating_runs.merge_rating_files(spark, loaded, lines, S.shared_root(spark), runs=3)
-    return S.read_table(spark, last.folder, "ratings")
+    merged = _new_load(spark)
+    S.write_table(S.read_table(spark, last.folder, "ratings"), merged, "ratings")
+    return S.read_table(spark, merged, "ratings")
 
 
 def rating_reports_across_runs(spark: SparkSession, folder: str) -> DataFrame:
