@@ -127,13 +127,13 @@ def merge_rating_file(spark: SparkSession, stored: str, feed: DataFrame, folder:
     incoming = RatingLoad(feed, catalogue.movies.select("movie_id"), catalogue.duplicate_map)
     incoming.tagged = materialize(incoming.tagged)
     rows, table = materialize(incoming.ratings), S.PartedTable.open(spark, stored, "ratings")
-    if table.key:
+    if table.key and not table.later:
         parts = table.touched_by(rows)
-    else:  # stored as a whole so far
+    else:  # stored as a whole so far, or with updates beside the parts
         count = 1 + table.rows().count() // part_ratings
-        table, parts = S.PartedTable(spark, "ratings", "user_id", count, {0: table.folders[0]}), None
-    merged = upsert(table.rows(parts), rows, ["user_id", "movie_id"])
-    table.replaced(merged, list(range(table.count)) if parts is None else parts, folder)
+        table, parts = S.PartedTable(spark, "ratings", "user_id", count, table.folders, table.later), None
+    dealt = S.PartedTable(spark, "ratings", table.key, table.count, {} if parts is None else table.folders)
+    dealt.replaced(table.rows(parts), list(range(table.count)) if parts is None else parts, folder, updates=rows)
     S.write_table(RatingDelta(StoredTables(spark, stored), incoming).users, folder, "users")
     return incoming
 
