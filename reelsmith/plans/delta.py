@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import genres as G
-from ..operators.joins import materialize
+from ..operators.enrichment import REQUEST_KEYS
+from ..operators.joins import materialize, null_safe_on
+from ..operators.joins import stored as stored_table
 from ..operators.ratings import insert_missing, upsert
 from ..sources import snapshots as S
 from .catalogue import MovieLoad
@@ -105,7 +107,11 @@ class RatingDelta:
 def merge_movie_file(spark: SparkSession, stored: str, feed: DataFrame, responses: DataFrame | None,
                      folder: str) -> MovieLoad:
     """Merge a later movie file into the catalogue in ``stored``; write all its tables to ``folder``."""
-    incoming = compute_once(MovieLoad(feed, responses))
+    incoming = MovieLoad(feed, responses)
+    if responses is not None:  # few of the saved answers concern a later file
+        asked = stored_table(incoming.requests)
+        incoming.responses = responses.join(asked, null_safe_on(responses, asked, [(c, c) for c in REQUEST_KEYS]), "left_semi")
+    compute_once(incoming)
     delta = MovieDelta(StoredTables(spark, stored), incoming)
     S.write_table(delta.movies, folder, "movies")
     S.write_table(delta.genres, folder, "genres")
@@ -116,12 +122,13 @@ def merge_movie_file(spark: SparkSession, stored: str, feed: DataFrame, response
 
 
 def merge_rating_file(spark: SparkSession, stored: str, feed: DataFrame, folder: str,
-                      part_ratings: int = PART_RATINGS) -> RatingLoad:
+                      part_ratings: int = PART_RATINGS, counted: Observation | None = None) -> RatingLoad:
     """Merge a later rating file into the ratings in ``stored``; write ratings and users to ``folder``.
 
     The first file deals the ratings into parts by user; later ones rewrite only the parts they touch.
 
     The file is checked against the movies and the duplicate map that ``folder`` already holds.
+    ``counted`` gets ``changed``, the number of stored ratings that the file replaces with other values.
     """
     catalogue = StoredTables(spark, folder)
     incoming = RatingLoad(feed, catalogue.movies.select("movie_id"), catalogue.duplicate_map)
@@ -133,7 +140,7 @@ def merge_rating_file(spark: SparkSession, stored: str, feed: DataFrame, folder:
         count = 1 + table.rows().count() // part_ratings
         table, parts = S.PartedTable(spark, "ratings", "user_id", count, table.folders, table.later), None
     dealt = S.PartedTable(spark, "ratings", table.key, table.count, {} if parts is None else table.folders)
-    dealt.replaced(table.rows(parts), list(range(table.count)) if parts is None else parts, folder, updates=rows)
+    dealt.replaced(table.rows(parts), list(range(table.count)) if parts is None else parts, folder, updates=rows, counted=counted)
     S.write_table(RatingDelta(StoredTables(spark, stored), incoming).users, folder, "users")
     return incoming
 
@@ -155,14 +162,15 @@ def incremental_refresh(spark: SparkSession, stored: str, movies: DataFrame, rat
     """
     folder = S.snapshot_path(root, run_id or S.new_run_id())
     m = merge_movie_file(spark, stored, movies, responses, folder)
-    r = merge_rating_file(spark, stored, ratings, folder)
+    counted = Observation()
+    r = merge_rating_file(spark, stored, ratings, folder, counted=counted)
     S.write_table(movie_issues(m, "movies_delta").unionByName(rating_issues(r.tagged, "ratings_delta")), folder, "issues")
     S.write_table(audit_tables(spark, folder), folder, "audit")
     gate(S.read_table(spark, folder, "audit"))
     base, rows = StoredTables(spark, stored), []
     # Rows of the other tables are only ever added.
     changed = {"movies": changed_rows(base.movies, m.movies, ["movie_id"]),
-               "ratings": changed_rows(base.ratings, r.ratings, ["user_id", "movie_id"])}
+               "ratings": counted.get["changed"] or 0}
     for name in S.TABLE_NAMES:
         before, after = (S.read_table(spark, where, name).count() for where in (stored, folder))
         rows.append((name, before, after - before, changed.get(name, 0), after))

@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,18 +146,28 @@ class PartedTable:
         """The same rows in ``count`` parts."""
         return PartedTable(self.spark, self.name, key, count, {}).replaced(self.rows(), list(range(count)), folder)
 
-    def replaced(self, rows: DataFrame, parts: list[int], folder: str, updates: DataFrame | None = None) -> PartedTable:
+    def replaced(self, rows: DataFrame, parts: list[int], folder: str, updates: DataFrame | None = None,
+                 counted: Observation | None = None) -> PartedTable:
         """Write ``rows``, all that some parts now hold, below ``folder``, and list the table there.
 
         ``updates`` come in the place of rows with the same user and movie, in the same shuffle.
+        ``counted`` gets ``changed``, the number of rows that an update replaces with other values.
         """
         target = f"{folder}/{self.name}.rows"
+        values = F.struct(*[name for name in rows.columns if name not in _PAIR])
         if updates is not None:
             rows = rows.withColumn("_update", F.lit(0)).unionByName(updates.withColumn("_update", F.lit(1)))
-        rows = rows.withColumn("part", self.part()).repartition(max(1, len(parts)), "part")
+        # With tasks to spare, few of them get several parts.
+        rows = rows.withColumn("part", self.part()).repartition(max(1, 4 * len(parts)), "part")
         if updates is not None:
             latest = Window.partitionBy("part", *_PAIR).orderBy(F.col("_update").desc())
-            rows = rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "_update")
+            rank = F.row_number().over(latest)
+            if counted is None:
+                rows = rows.withColumn("_rank", rank).where("_rank = 1")
+            else:
+                rows = rows.withColumns({"_rank": rank, "_old": F.lead(values).over(latest)}).where("_rank = 1").observe(
+                    counted, F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(values)).alias("changed")).drop("_old")
+            rows = rows.drop("_rank", "_update")
         rows.write.partitionBy("part").parquet(target)
         written = {int(name.removeprefix("part=")): f"{target}/{name}" for name in subfolders(self.spark, target) if name.startswith("part=")}
         kept = {part: where for part, where in self.folders.items() if part not in parts}

@@ -1,8 +1,10 @@
 """Later files merged into stored tables; every row is made up for the test."""
 
+from pyspark.sql import Observation
+
 from reelsmith import schemas
 from reelsmith.plans import jobs
-from reelsmith.plans.delta import incremental_refresh
+from reelsmith.plans.delta import incremental_refresh, merge_rating_file
 from reelsmith.plans.full_load import full_refresh
 from reelsmith.plans.rating_runs import merge_rating_files
 from reelsmith.sources import snapshots as S
@@ -42,6 +44,25 @@ def test_later_files_update_the_stored_snapshot(spark, tmp_path):
     assert all(r.rows_added == r.rows_changed == 0 for r in changes.collect())
 
 
+def test_a_merge_counts_the_ratings_it_changes(spark, tmp_path):
+    root = str(tmp_path)
+    movies = [(0, 1, "Alpha (1995)", "Drama"), (1, 2, "Beta (2001)", "Comedy")]
+    ratings = [(0, 10, 1, 4.0, 0), (1, 11, 2, 3.0, 0), (2, 12, 2, 3.0, None)]
+    first = full_refresh(spark, spark.createDataFrame(movies, schemas.MOVIES_FEED),
+                         spark.createDataFrame(ratings, schemas.RATINGS_FEED), None, root)
+    # The same rating, another time, another rating without a time, and a new user.
+    later = [(0, 10, 1, 4.0, 0), (1, 11, 2, 3.0, 60), (2, 12, 2, 1.0, None), (3, 13, 1, 5.0, 0)]
+    stored = first.folder
+    for number, (lines, changed) in enumerate([(later, 2), (later, 0), ([], 0)]):
+        folder, counted = f"{root}/merged/{number}", Observation()
+        for name in ("movies", "duplicate_map"):
+            S.write_table(S.read_table(spark, stored, name), folder, name)
+        merge_rating_file(spark, stored, spark.createDataFrame(lines, schemas.RATINGS_FEED), folder, counted=counted)
+        assert (counted.get["changed"] or 0) == changed
+        assert S.read_table(spark, folder, "ratings").count() == 4
+        stored = folder
+
+
 def test_rating_files_are_merged_one_after_another(spark, tmp_path):
     root = str(tmp_path)
     first = full_refresh(
