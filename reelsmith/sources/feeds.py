@@ -89,23 +89,24 @@ def _csv_with_seq(spark: SparkSession, path: str, columns: list[str], staging: s
     if multi_line:
         return read_columns(spark, path, columns, staging)
     # One header gives the width; if other files are wider, all are read again with more columns.
-    staged, width = None, max(1, len(spark.read.option("header", True).option("escape", '"').csv(path).columns))
-    while staged is None or not staged.where(f"_block = 0 AND _fields[{width}] IS NOT NULL").isEmpty():
-        width = width if staged is None else 4 * width
+    headers, width = None, max(1, len(spark.read.option("header", True).option("escape", '"').csv(path).columns))
+    while headers is None or not headers.where(f"_fields[{width}] IS NOT NULL").isEmpty():
+        width = width if headers is None else 4 * width
         staged = _staged_fields(spark, path, width, staging)
+        # Splits are few (input bytes / split size), so joining the lines with them moves no lines.
+        splits = stored(staged.groupBy("_file", "_block").agg(F.min("_row").alias("_top"), F.count(F.lit(1)).alias("_n")))
+        tops = splits.where("_block = 0").select("_file", F.col("_top").alias("_row"))
+        headers = stored(staged.where("_block = 0").join(F.broadcast(tops), ["_file", "_row"]).select("_file", "_fields"))
 
-    # Splits are few (input bytes / split size); a running sum over them is cheap.
     header = (F.col("_block") == 0).cast("bigint")
-    splits = staged.groupBy("_file", "_block").agg(F.min("_row").alias("_top"), F.count(F.lit(1)).alias("_n"))
     order = Window.orderBy(file_order(F.col("_file")), "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        "_file", "_block", "_top", (F.col("_top") + header).alias("_first_row"),
+        "_file", "_block", (F.col("_top") + header).alias("_first_row"),
         F.coalesce(F.sum(F.col("_n") - header).over(order), F.lit(0)).alias("_offset"))
-    tops = splits.where("_block = 0").select("_file", F.col("_top").alias("_row"))
-    places = staged.join(tops, ["_file", "_row"]).select(
+    places = headers.select(
         "_file", *[(F.array_position("_fields", F.lit(c)) - 1).cast("int").alias(f"_at_{c}") for c in columns])
     return (
-        staged.join(stored(splits.drop("_top").join(places, "_file")), ["_file", "_block"])
+        staged.join(F.broadcast(stored(splits.join(places, "_file"))), ["_file", "_block"])
         .where("_row >= _first_row")
         .select(
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("seq"),

@@ -126,3 +126,15 @@ def test_lines_are_read_with_as_many_fields_as_the_header_has(spark, tmp_path):
     (source / "r-2.csv").write_text("a,b,c,d,timestamp,rating,movieId,userId\n,,,,60,1.5,2,11\n", encoding="utf-8")
     got = feeds.read_ratings_csv(spark, str(source), str(tmp_path / "wide")).orderBy("seq")
     assert [tuple(r) for r in got.collect()] == [(0, 10, 1, 4.0, None), (1, 11, 2, 1.5, 60)]
+
+
+def test_lines_are_numbered_where_they_lie(spark, tmp_path):
+    (tmp_path / "r.csv").write_text(RATINGS, encoding="utf-8")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = feeds.read_ratings_csv(spark, str(tmp_path / "r.csv"), str(tmp_path / "staged"))
+        assert [r.seq for r in df.orderBy("seq").collect()] == [0, 1, 2, 3, 4]
+        assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
