@@ -83,20 +83,19 @@ def lookup_year(year: Column | str) -> Column:
 def epoch_to_iso(seconds: Column | str) -> Column:
     """UTC 'YYYY-MM-DDTHH:MM:SS' text of epoch seconds, independent of any time zone.
 
-    Pure integer arithmetic: whole days become a date, the rest the time of day.
+    Pure integer arithmetic: whole days become a date, the rest the time of day.  The digits are
+    padded one by one, as ``format_string`` takes several times as long.
     """
-    s = _col(seconds)
-    in_range = s.between(EPOCH_SECONDS_MIN, EPOCH_SECONDS_MAX)
+    s = F.when(_col(seconds).between(EPOCH_SECONDS_MIN, EPOCH_SECONDS_MAX), _col(seconds))
     second_of_day = F.pmod(s, F.lit(86400))
     days = ((s - second_of_day) / F.lit(86400)).cast("int")
-    text = F.format_string(
-        "%sT%02d:%02d:%02d",
-        F.date_from_unix_date(days).cast("string"),
-        (second_of_day / 3600).cast("int"),
-        ((second_of_day % 3600) / 60).cast("int"),
-        (second_of_day % 60).cast("int"),
-    )
-    return F.when(in_range, text)
+
+    def two_digits(number: Column) -> Column:
+        return F.lpad(number.cast("int").cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(days).cast("string"), F.lit("T"), two_digits(second_of_day / 3600),
+        F.lit(":"), two_digits(second_of_day % 3600 / 60), F.lit(":"), two_digits(second_of_day % 60))
 
 
 def is_missing_number(c: Column | str) -> Column:
