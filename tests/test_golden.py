@@ -172,3 +172,13 @@ def test_audit_counts_broken_rows(spark):
         ("ratings", "pk"): 3, ("ratings", "rating_not_null"): 1,
         ("ratings", "fk_user"): 2, ("ratings", "fk_movie"): 1,
     }
+
+
+def test_audit_deals_out_ratings_by_user_alone(spark):
+    from reelsmith.operators.tables import check_constraints
+    from reelsmith.schemas import TABLES
+
+    plan = check_constraints({name: spark.createDataFrame([], TABLES[name]).union(spark.range(1).selectExpr(
+        *[f"CAST(id AS {field.dataType.simpleString()}) AS {field.name}" for field in TABLES[name]]))
+        for name in ("movies", "genres", "movie_genres", "users", "ratings")})._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(movie_id" in plan
